@@ -25,6 +25,14 @@ FLEET_RATES = ("yesterdays_all_device_activation_rate", "last_weeks_all_device_a
 HISTORY_FEATURES = (*LAG_FEATURES, *SEASONAL_RATES, *DEVICE_RATES, *FLEET_RATES)
 MODELLING_COLUMNS = (*KEYS, *SLOT_FIELDS, "type", LABEL, *HISTORY_FEATURES)
 
+# How many hours each lag and seasonal rate steps back.
+PERIODS = {
+    "is_active_yesterday": HOURS_PER_DAY,
+    "is_active_last_week": HOURS_PER_WEEK,
+    "daily_activation_rate": HOURS_PER_DAY,
+    "weekly_activation_rate": HOURS_PER_WEEK,
+}
+
 
 def modelling_table(readings: DataFrame, cutoff: Moment, features: Sequence[str] = HISTORY_FEATURES) -> DataFrame:
     """The labelled hours up to ``cutoff`` and the 24 hours to forecast, by default with all eight features."""
@@ -39,17 +47,16 @@ def feature_rows(
     The columns are those of the modelling table, with only the history features named in ``features``, and ``time``,
     the start of the hour. Features that are not asked for are not computed.
     """
-    calendar = activity.calendar(horizon)
-    days = _with_device_history(calendar)
+    days = _with_device_history(activity.calendar(horizon), features)
     if set(features) & set(FLEET_RATES):
         # One row per calendar day, whatever the size of the fleet.
-        days = days.join(F.broadcast(_fleet_history(calendar)), "day", "left")
+        days = days.join(F.broadcast(_fleet_history(activity)), "day", "left")
     return _hourly_rows(days, horizon, features)
 
 
 def device_feature_rows(calendar: DataFrame, horizon: Span, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """As :func:`feature_rows` without the fleet's rates, for a calendar whose devices have different spans."""
-    return _hourly_rows(_with_device_history(calendar), horizon, features, keep)
+    return _hourly_rows(_with_device_history(calendar, features), horizon, features, keep)
 
 
 def horizon_features(activity: Activity, horizon: Span, features: Sequence[str] = HISTORY_FEATURES) -> DataFrame:
@@ -72,7 +79,7 @@ def daily_device_rates(activity: Activity) -> DataFrame:
 
 def daily_fleet_rates(activity: Activity) -> DataFrame:
     """The active share of all device hours per day, and its unweighted mean over that and the six days before."""
-    return _fleet_days(activity.calendar()).select(
+    return _fleet_days(activity).select(
         (F.col("day") - activity.span.first_day).alias("day_num"),
         "device_hours",
         "active_hours",
@@ -137,26 +144,31 @@ def _full_week_mean(rate: str, ending: int) -> Column:
     return F.when(F.count(rate).over(week) == DAYS_PER_WEEK, F.avg(rate).over(week))
 
 
-def _with_device_history(calendar: DataFrame) -> DataFrame:
+def _with_device_history(calendar: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add, under each feature's name, what the day's 24 values are read from: a mask, 24 counts or a rate."""
     earlier = (Window.unboundedPreceding, -1)
     same_weekday = Window.partitionBy("device", "weekday").orderBy("day")
-    return calendar.withColumns({"day_rate": _day_rate(), "weekday": clock.weekday("day")}).withColumns(
-        {
-            "yesterday_mask": days_ago("active_mask", 1),
-            "last_week_mask": days_ago("active_mask", DAYS_PER_WEEK),
-            "yesterdays_device_activation_rate": days_ago("day_rate", 1),
-            "last_weeks_device_activation_rate": _full_week_mean("day_rate", ending=-1),
-            "daily_counts": masks.hour_counts("active_mask", device_days().rowsBetween(*earlier)),
-            "weekly_counts": masks.hour_counts("active_mask", same_weekday.rowsBetween(*earlier)),
-        }
-    )
-
-
-def _fleet_days(calendar: DataFrame) -> DataFrame:
-    totals = calendar.groupBy("day").agg(
-        F.sum(F.bit_count("observed_mask")).alias("device_hours"),
-        F.sum(F.bit_count("active_mask")).alias("active_hours"),
-    )
+    sources = {
+        "is_active_yesterday": lambda: days_ago("active_mask", 1),
+        "is_active_last_week": lambda: days_ago("active_mask", DAYS_PER_WEEK),
+        "daily_activation_rate": lambda: masks.hour_counts("active_mask", device_days().rowsBetween(*earlier)),
+        "weekly_activation_rate": lambda: masks.hour_counts("active_mask", same_weekday.rowsBetween(*earlier)),
+        "yesterdays_device_activation_rate": lambda: days_ago("day_rate", 1),
+        "last_weeks_device_activation_rate": lambda: _full_week_mean("day_rate", ending=-1),
+    }
+    days = calendar.withColumns({"day_rate": _day_rate(), "weekday": clock.weekday("day")})
+    return days.select("*", *(source().alias(name) for name, source in sources.items() if name in features))
+
+
+def _fleet_days(activity: Activity) -> DataFrame:
+    """The fleet's totals and rates per day. Every device has the same hours, so silent ones need only be counted."""
+    span = activity.span
+    every_day = activity.days.sparkSession.range(span.first_day, span.last_day + 1, numPartitions=1)
+    days = activity.days.select("day", "active_mask").union(every_day.selectExpr("int(id)", "0"))
+    devices = activity.days.agg(F.count_distinct("device")).scalar()
+    hours = F.bit_count(masks.span_mask("day", span.first_hour, span.last_hour))
+    totals = days.groupBy("day").agg(F.sum(F.bit_count("active_mask")).alias("active_hours"))
+    totals = totals.withColumn("device_hours", devices * hours)
     totals = totals.withColumn("activation_rate", F.try_divide("active_hours", "device_hours"))
     # Each day is sent to the seven weeks that hold it; sorting them makes the sum the same in every run.
     week_end = F.explode(F.sequence("day", F.col("day") + DAYS_PER_WEEK - 1))
@@ -174,35 +186,35 @@ def _fleet_days(calendar: DataFrame) -> DataFrame:
     )
 
 
-def _fleet_history(calendar: DataFrame) -> DataFrame:
-    return _fleet_days(calendar).select(
+def _fleet_history(activity: Activity) -> DataFrame:
+    return _fleet_days(activity).select(
         (F.col("day") + 1).alias("day"),
         F.col("activation_rate").alias("yesterdays_all_device_activation_rate"),
         F.col("weeks_activation_rate").alias("last_weeks_all_device_activation_rate"),
     )
 
 
-def _seasonal_rate(counts: str, period: int) -> Column:
-    observed = clock.count_earlier_in_phase("hour", period, "first_hour", "last_hour")
-    return F.try_divide(F.col(counts)[F.col("hour_of_day")], observed)
+def _hourly_value(feature: str) -> Column:
+    """A feature of one hour, from the column of its day."""
+    if feature in LAG_FEATURES:
+        return earlier_label(feature, PERIODS[feature])
+    if feature in SEASONAL_RATES:
+        observed = clock.count_earlier_in_phase("hour", PERIODS[feature], "first_hour", "last_hour")
+        return F.try_divide(F.col(feature)[F.col("hour_of_day")], observed)
+    return F.col(feature)
 
 
 def _hourly_rows(days: DataFrame, horizon: Span | None, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     in_history = masks.bit_at("observed_mask", "hour_of_day") == 1
-    hours = each_hour(days).where(in_history | (horizon or Span()).contains("hour"))
-    hours = hours.withColumns(
-        {
-            "time": clock.hour_start("hour"),
-            "hour_slot": F.col("hour") - clock.midnight(clock.day_of_hour("first_hour")),
-            "type": F.when(in_history, "train").otherwise("predict"),
-            LABEL: F.when(in_history, masks.bit_at("active_mask", "hour_of_day")),
-            "is_active_last_week": earlier_label("last_week_mask", HOURS_PER_WEEK),
-            "is_active_yesterday": earlier_label("yesterday_mask", HOURS_PER_DAY),
-            "daily_activation_rate": _seasonal_rate("daily_counts", HOURS_PER_DAY),
-            "weekly_activation_rate": _seasonal_rate("weekly_counts", HOURS_PER_WEEK),
-        }
-    )
-    wanted = [name for name in HISTORY_FEATURES if name in features]
-    return hours.withColumns(clock.slot_fields()).select(
-        *KEYS, *SLOT_FIELDS, "type", LABEL, *wanted, "day", "time", *keep
+    slot = F.col("hour") - clock.midnight(clock.day_of_hour("first_hour"))
+    hours = each_hour(days).where(in_history | (horizon or Span()).contains("hour")).withColumn("hour_slot", slot)
+    return hours.select(
+        *KEYS,
+        *(field.alias(name) for name, field in clock.slot_fields().items()),
+        F.when(in_history, "train").otherwise("predict").alias("type"),
+        F.when(in_history, masks.bit_at("active_mask", "hour_of_day")).alias(LABEL),
+        *(_hourly_value(name).alias(name) for name in HISTORY_FEATURES if name in features),
+        "day",
+        clock.hour_start("hour").alias("time"),
+        *keep,
     )
