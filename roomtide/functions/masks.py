@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.clock import HOURS_PER_DAY, ColumnLike, as_column, midnight
 
+COUNTERS_PER_WORD = 3
+COUNTER_BITS = 21
+
 
 def hour_bit(hour_of_day: ColumnLike) -> Column:
     """The mask that holds one hour."""
@@ -47,10 +50,27 @@ def each_hour_of_day() -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1)))
 
 
-def hour_counts(mask: str, window: WindowSpec | None = None) -> Column:
-    """Aggregate masks, per group or over a window, to an array that counts each of the 24 hours.
+def hour_counts(mask: str) -> Column:
+    """Aggregate a group's masks to an array that counts each of the 24 hours."""
+    return F.expr(f"array({', '.join(f'sum(getbit(`{mask}`, {hour}))' for hour in range(HOURS_PER_DAY))})")
+
 
-    The elements are null where there is no mask to count.
+def running_counts(mask: str, window: WindowSpec) -> Column:
+    """Count each of the 24 hours over a window of days, to be read with :func:`count_at`.
+
+    A window carries each of its sums through a sort, so three counters share one integer. Each has room for more than
+    5,000 years of days.
     """
-    counts = (F.expr(f"sum(getbit(`{mask}`, {hour}))") for hour in range(HOURS_PER_DAY))
-    return F.array(*(count if window is None else count.over(window) for count in counts))
+
+    def counters(first_hour: int) -> Column:
+        lanes = range(COUNTERS_PER_WORD)
+        terms = (f"getbit(`{mask}`, {first_hour + lane}) * {1 << lane * COUNTER_BITS}L" for lane in lanes)
+        return F.expr(f"sum({' + '.join(terms)})").over(window)
+
+    return F.array(*map(counters, range(0, HOURS_PER_DAY, COUNTERS_PER_WORD)))
+
+
+def count_at(counts: str, hour_of_day: str) -> Column:
+    """One hour's count from :func:`running_counts`; null if the window was empty."""
+    word, lane = f"`{counts}`[{hour_of_day} div {COUNTERS_PER_WORD}]", f"{hour_of_day} % {COUNTERS_PER_WORD}"
+    return F.expr(f"shiftright({word}, {lane} * {COUNTER_BITS}) & {(1 << COUNTER_BITS) - 1}")

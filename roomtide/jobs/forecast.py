@@ -17,11 +17,11 @@ from roomtide.sources.versioned import VersionedTable, publish
 from roomtide.sources.workspace import materialize
 
 
-def read_readings(spark: SparkSession, path: str) -> DataFrame:
-    """Readings from Parquet if the path ends in ``.parquet``, else from CSV."""
+def read_readings(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """Readings from Parquet if the path ends in ``.parquet``, else from CSV; see :func:`read_readings_csv`."""
     if path.rstrip("/").endswith(".parquet"):
         return read_parquet(spark, path, "device_activations")
-    return read_readings_csv(spark, path)
+    return read_readings_csv(spark, path, multiline)
 
 
 def run_forecast(
@@ -30,16 +30,19 @@ def run_forecast(
     input_path: str,
     output_path: str,
     classifier: ProbabilisticClassifier | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Train on the readings up to the cut-off and replace the CSV forecast at ``output_path``. Returns its rows."""
     # The sort ahead of the writer reads its input twice, and the forest should score it only once.
-    rows = materialize(forecaster.forecast(read_readings(spark, input_path), cutoff, classifier))
+    rows = materialize(forecaster.forecast(read_readings(spark, input_path, multiline), cutoff, classifier))
     return write_forecast_csv(rows, output_path).read()
 
 
-def run_random_baseline(spark: SparkSession, cutoff: Moment, input_path: str, output_path: str) -> DataFrame:
+def run_random_baseline(
+    spark: SparkSession, cutoff: Moment, input_path: str, output_path: str, multiline: bool = False
+) -> DataFrame:
     """As :func:`run_forecast`, with the coin flips that every model must beat."""
-    return write_forecast_csv(random_baseline(read_readings(spark, input_path), cutoff), output_path).read()
+    return write_forecast_csv(random_baseline(read_readings(spark, input_path, multiline), cutoff), output_path).read()
 
 
 def run_building_forecasts(readings: DataFrame, places: DataFrame, cutoff: Moment, output_path: str) -> DataFrame:

@@ -11,8 +11,11 @@ from roomtide.functions import clock
 from roomtide.functions.clock import DAYS_PER_WEEK, Moment
 from roomtide.models.rules import weekly_rate_forecasts
 from roomtide.operators.activity import Activity
-from roomtide.operators.submissions import csv_lines, latest_forecasts
+from roomtide.operators.gaps import spread
+from roomtide.operators.submissions import csv_lines, latest_forecasts, run_predictions
+from roomtide.sources.csv_files import forecast_csv
 from roomtide.sources.versioned import VersionedTable
+from roomtide.sources.workspace import materialize
 
 
 def forecasts_by_date(spark: SparkSession, path: str) -> VersionedTable:
@@ -33,10 +36,10 @@ def export_runs(forecasts: DataFrame, path: str) -> DataFrame:
 
     Returns the numbered lines. Everything but the writing of a single file is spread over the cluster.
     """
-    lines = csv_lines(forecasts)
-    in_file_order = lines.repartition("run_id").sortWithinPartitions("run_id", "line_no").drop("line_no")
-    VersionedTable(forecasts.sparkSession, path, file_format="text").replace(in_file_order, split_by=["run_id"])
-    return lines
+    predictions = materialize(run_predictions(forecasts))
+    in_file_order = spread(predictions, "run_id").sortWithinPartitions("run_id", "time", "device")
+    forecast_csv(forecasts.sparkSession, path).replace(in_file_order, split_by=["run_id"])
+    return csv_lines(predictions)
 
 
 def backfill_daily_forecasts(

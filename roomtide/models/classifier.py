@@ -42,7 +42,6 @@ MLLIB_MAX_DEPTH = 30
 # A leaf holds at least this share of the rows, which bounds a tree at 2,000 leaves for any fleet.
 SMALLEST_LEAF_SHARE = 0.0005
 
-CELLS_PER_PARTITION = 8_000
 # Declaring both classes keeps the probability of class 1 defined even if no training row has it.
 LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -109,8 +108,12 @@ def assemble(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def in_fixed_order(cells: DataFrame, count: int, keys: Sequence[str]) -> DataFrame:
-    """Lay out ``count`` rows by their content alone. MLlib draws by position, so this makes a fit repeatable."""
-    return cells.repartition(math.ceil(count / CELLS_PER_PARTITION), *keys).sortWithinPartitions(*keys)
+    """Lay out ``count`` rows by their content alone. MLlib draws by position, so this makes a fit repeatable.
+
+    Every partition sends statistics for every tree node, so the best number of them grows with the root of the rows.
+    """
+    partitions = 2 ** (math.isqrt(count) // 64).bit_length()
+    return cells.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
 @dataclass(frozen=True)

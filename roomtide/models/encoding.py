@@ -15,7 +15,8 @@ from roomtide.sources.workspace import materialize
 # Into how many steps each rate from 0 to 1 is cut. Rates that stay in a narrow band get finer steps.
 RATE_STEPS = {
     **dict.fromkeys(SEASONAL_RATES, 12),
-    **dict.fromkeys(("device", *DEVICE_RATES, *FLEET_RATES), 31),
+    **dict.fromkeys(DEVICE_RATES, 16),
+    **dict.fromkeys(("device", *FLEET_RATES), 31),
 }
 
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,16 +59,22 @@ def activity_level_forecast(readings: DataFrame, cutoff: Moment) -> DataFrame:
     rollup = materialize(hourly_rollup(kept_readings(readings, cutoff)).select("device", "hour", "readings"))
     first_hour, last_hour = rollup.agg(F.min("hour"), F.max("hour")).first()
     span = Span() if first_hour is None else Span(first_hour, min(last_hour, horizon.first_hour - 1))
-    rows = _level_features(rollup, span, horizon)
+    rows = _level_features(rollup, span, horizon).where(
+        (F.col("hour") >= span.first_hour + HOURS_PER_WEEK) | horizon.contains("hour")
+    )
+
+    # One pass does it all: the history collapses into the sums of the normal equations, the horizon keeps its rows.
+    terms = ["1D", *LEVEL_FEATURES]
+    products = F.array(*(F.expr(f"sum({a} * {b})") for a in terms for b in [*terms, "level"]))
+    own_row = [F.when(horizon.contains("hour"), F.col(name)).alias(name) for name in ("device", "hour", *LEVEL_FEATURES)]
+    summary = materialize(rows.groupBy(*own_row).agg(products.alias("products")))
 
     predicted = F.col("baseline_level")
-    if span.hours > HOURS_PER_WEEK:
-        history = rows.where(Span(span.first_hour + HOURS_PER_WEEK, span.last_hour).contains("hour"))
-        model = LinearRegression(labelCol="level", solver="normal", regParam=1e-6).fit(assemble(history, LEVEL_FEATURES))
-        weights = model.coefficients.toArray().round(COEFFICIENT_DECIMALS).tolist()
-        blend = sum(weight * F.col(name) for weight, name in zip(weights, LEVEL_FEATURES))
-        predicted = F.greatest(blend + round(model.intercept, COEFFICIENT_DECIMALS), F.lit(0.0))
-    return rows.where(horizon.contains("hour")).select(
+    if history := summary.where(F.col("device").isNull()).first():
+        equations = np.reshape(history.products, (len(terms), -1))
+        weights = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-9)[0].round(COEFFICIENT_DECIMALS)
+        predicted = F.greatest(sum(weight * F.expr(term) for weight, term in zip(weights.tolist(), terms)), F.lit(0.0))
+    return summary.where(F.col("device").isNotNull()).select(
         clock.hour_start("hour").alias("time"), "device", "baseline_level", predicted.alias("predicted_level")
     )
 

@@ -138,7 +138,8 @@ def smoothed_rate_forecast(activity: Activity, alphas: Sequence[float] = (0.125,
     smallest, and the smaller one if two are within 1e-9.
     """
     week = F.sort_array(F.collect_list(F.struct("day", "active_mask", "observed_mask")))
-    weekdays = activity.calendar().groupBy("device", F.pmod("day", DAYS_PER_WEEK).alias("day")).agg(week.alias("weeks"))
+    calendar = activity.calendar(activity.span.following())
+    weekdays = calendar.groupBy("device", F.pmod("day", DAYS_PER_WEEK).alias("day")).agg(week.alias("weeks"))
     observed = F.filter("weeks", lambda day: masks.bit_at(day["observed_mask"], "hour_of_day") == 1)
     states = F.transform(observed, lambda day: masks.bit_at(day["active_mask"], "hour_of_day"))
     lead = F.pmod(F.col("hour") - activity.span.last_hour - 1, HOURS_PER_WEEK)

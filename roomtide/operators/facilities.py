@@ -9,6 +9,7 @@ from roomtide.functions import clock, masks
 from roomtide.functions.clock import DAYS_PER_WEEK, EPOCH_WEEKDAY, HOURS_PER_DAY, HOURS_PER_WEEK, Moment
 from roomtide.operators.activity import Activity, active_days, combine_days, each_hour
 from roomtide.operators.visits import longest_pause, room_visits
+from roomtide.sources.workspace import materialize
 
 # Office hours start from 08:00 to 17:00, Monday to Friday.
 OFFICE_HOURS = range(8, 18)
@@ -139,14 +140,15 @@ def meeting_room_utilisation(readings: DataFrame, places: DataFrame) -> DataFram
     sensors = places.where(F.lower(F.trim("room_kind")) == "meeting room")
     workdays = activity.days.where(clock.weekday("day") < OFFICE_WEEKDAYS)
     office_mask = sum(1 << hour for hour in OFFICE_HOURS)
-    rooms = (
-        combine_days(sensors.join(workdays, "device", "left"), *room)
-        .groupBy(*room)
-        .agg(F.sum(F.bit_count(F.col("active_mask").bitwiseAND(office_mask))).alias("occupied_hours"))
-    )
-
-    floors = rooms.groupBy("building_id", "floor_no").agg(
-        F.count("*").alias("meeting_rooms"), F.sum("occupied_hours").alias("occupied_hours")
+    # The sensors' own rows, without a day, keep the rooms that were never used.
+    days = workdays.join(sensors, "device").unionByName(sensors, allowMissingColumns=True)
+    floors = materialize(
+        combine_days(days, *room)
+        .groupBy("building_id", "floor_no")
+        .agg(
+            F.count_if(F.col("day").isNull()).alias("meeting_rooms"),
+            F.sum(F.bit_count(F.col("active_mask").bitwiseAND(office_mask))).alias("occupied_hours"),
+        )
     )
     totals = [F.sum(name).alias(name) for name in ("meeting_rooms", "occupied_hours")]
     # Unlike a rollup, a plain aggregate gives the overall row even when there is no meeting room.

@@ -42,11 +42,12 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's correlation of every two columns, each over the rows in which neither is null.
 
     Rows are summarised by which of their columns are null. There are few such patterns, and a pair adds up those in
-    which both its columns are filled. Values are centred first, so that a small variance is not lost in large sums.
+    which both its columns are filled. Values are measured from those of one complete row, so that a small variance is
+    not lost in large sums.
     """
     columns = sorted(columns)
-    means = rows.agg(*(F.avg(name) for name in columns)).first()
-    centred = rows.select(*((F.col(name) - (mean or 0.0)).alias(name) for name, mean in zip(columns, means)))
+    typical = rows.select(*columns).dropna().first() or [0] * len(columns)
+    centred = rows.select(*((F.col(name) - float(value)).alias(name) for name, value in zip(columns, typical)))
     pattern = " + ".join(f"if({name} IS NULL, {1 << index}, 0)" for index, name in enumerate(columns))
     moments = centred.groupBy(F.expr(pattern)).agg(
         F.count("*").alias("n"),

@@ -151,8 +151,8 @@ def _with_device_history(calendar: DataFrame, features: Sequence[str]) -> DataFr
     sources = {
         "is_active_yesterday": lambda: days_ago("active_mask", 1),
         "is_active_last_week": lambda: days_ago("active_mask", DAYS_PER_WEEK),
-        "daily_activation_rate": lambda: masks.hour_counts("active_mask", device_days().rowsBetween(*earlier)),
-        "weekly_activation_rate": lambda: masks.hour_counts("active_mask", same_weekday.rowsBetween(*earlier)),
+        "daily_activation_rate": lambda: masks.running_counts("active_mask", device_days().rowsBetween(*earlier)),
+        "weekly_activation_rate": lambda: masks.running_counts("active_mask", same_weekday.rowsBetween(*earlier)),
         "yesterdays_device_activation_rate": lambda: days_ago("day_rate", 1),
         "last_weeks_device_activation_rate": lambda: _full_week_mean("day_rate", ending=-1),
     }
@@ -200,7 +200,7 @@ def _hourly_value(feature: str) -> Column:
         return earlier_label(feature, PERIODS[feature])
     if feature in SEASONAL_RATES:
         observed = clock.count_earlier_in_phase("hour", PERIODS[feature], "first_hour", "last_hour")
-        return F.try_divide(F.col(feature)[F.col("hour_of_day")], observed)
+        return F.try_divide(masks.count_at(feature, "hour_of_day"), observed)
     return F.col(feature)
 
 

@@ -100,23 +100,19 @@ def accuracy_intervals(
     Errors cluster by device, so whole devices are resampled. Each enters a resample a Poisson number of times, which
     needs no coordination between tasks and only the device's two totals.
     """
-    devices = spread(_device_scores(forecasts, readings), "predictor", "device")
+    devices = _device_scores(forecasts, readings).withColumn("stream", random_long(seed, "predictor", "device"))
     drawn = (
-        devices.withColumns({"stream": random_long(seed, "predictor", "device")})
+        spread(devices, "stream")
         .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
         .withColumn("share", random_share("stream", "resample"))
     )
     # Resample 0 holds every device once and gives the exact figures.
     original = F.col("resample") == 0
+    correct, rows = (F.sum(F.col("copies") * F.col(name)) for name in ("correct", "forecasts"))
     totals = (
         drawn.withColumn("copies", F.when(original, 1).otherwise(poisson_count("share")))
         .groupBy("predictor", "resample")
-        .agg(
-            F.count("*").alias("devices"),
-            F.try_divide(F.sum(F.col("copies") * F.col("correct")), F.sum(F.col("copies") * F.col("forecasts"))).alias(
-                "accuracy"
-            ),
-        )
+        .agg(F.count("*").alias("devices"), F.try_divide(correct, rows).alias("accuracy"))
     )
     resampled = F.when(~original, F.col("accuracy"))
     return totals.groupBy("predictor").agg(

@@ -52,13 +52,17 @@ def latest_forecasts(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def csv_lines(forecasts: DataFrame) -> DataFrame:
-    """The numbered lines of each run's CSV file: the header, then the usable predictions by time and device."""
-    predictions = (
+def run_predictions(forecasts: DataFrame) -> DataFrame:
+    """One usable prediction per run, time and device; where a run contradicts itself, the higher one."""
+    return (
         forecasts.where(has_prediction())
         .groupBy("run_id", "time", "device")
         .agg(F.max("activation_predicted").alias("activation_predicted"))
     )
+
+
+def csv_lines(predictions: DataFrame) -> DataFrame:
+    """The numbered lines of each run's CSV file: the header, then its :func:`run_predictions` by time and device."""
     numbered = number_rows(predictions, ["run_id"], ["time", "device"], "row_no")
     text = F.concat_ws(",", clock.format_hour("time"), quote_field("device"), "activation_predicted")
     line = F.struct((F.col("row_no") + 1).alias("line_no"), text.alias("line_text"))

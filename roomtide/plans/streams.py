@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomtide.sources.tables import load_places, load_readings, load_table
+from roomtide.sources.tables import load_places, load_readings, table_path
 from roomtide.sources.workspace import fresh_folder
 from roomtide.streaming import forecasts, hourly, live, retraining
 from roomtide.streaming.feeds import replay
@@ -64,4 +64,4 @@ def stream_model_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay(spark: SparkSession, data_dir: str, name: str = "device_activations") -> DataFrame:
-    return replay(load_table(spark, data_dir, name), name, fresh_folder(spark, "feed"))
+    return replay(spark, table_path(data_dir, name), name)

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from roomtide.functions import clock
 from roomtide.sources.versioned import VersionedTable
 
-READING_TYPES = {"time": "string", "device": "string", "device_activated": "int"}
-READING_COLUMNS = tuple(READING_TYPES)
+READING_COLUMNS = ("time", "device", "device_activated")
 FORECAST_COLUMNS = ("time", "device", "activation_predicted")
 
 # Standard CSV: a header, quotes doubled inside quoted fields, and no trimming, since blanks are part of a name.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# With a null marker that no file contains, an empty field is read as null and a quoted empty one as the empty name.
+KEEP_EMPTY_NAMES = {"nullValue": "\uffff"}
 FORECAST_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
 
@@ -25,12 +26,14 @@ def read_readings_csv(spark: SparkSession, path: str, multiline: bool = False) -
     The header gives the order of the three columns; their types are fixed. Any other header, or a time that cannot be
     parsed, fails the job. ``multiline`` allows line breaks inside quoted names, at the price of one task per file.
     """
-    options = {**DIALECT, "mode": "FAILFAST", "enforceSchema": False, "multiLine": multiline}
+    options = {**DIALECT, **KEEP_EMPTY_NAMES, "mode": "FAILFAST", "enforceSchema": False, "multiLine": multiline}
     header = spark.read.csv(path, **options).columns
     if sorted(header) != sorted(READING_COLUMNS):
         raise ValueError(f"{path} must have the columns {', '.join(READING_COLUMNS)}; its header is {header}")
-    rows = spark.read.csv(path, ", ".join(f"{name} {READING_TYPES[name]}" for name in header), **options)
-    return rows.withColumn("time", clock.parse_time("time")).select(*READING_COLUMNS)
+    time, value = (F.nullif(F.col(name), F.lit("")) for name in ("time", "device_activated"))
+    return spark.read.csv(path, ", ".join(f"{name} string" for name in header), **options).select(
+        clock.parse_time(time).alias("time"), "device", value.cast("int").alias("device_activated")
+    )
 
 
 def write_readings_csv(readings: DataFrame, path: str) -> None:
@@ -40,7 +43,8 @@ def write_readings_csv(readings: DataFrame, path: str) -> None:
 
 def forecast_csv(spark: SparkSession, path: str) -> VersionedTable:
     """The published CSV forecast at ``path``: ``read()`` gives its rows and ``folders()`` the place of its files."""
-    return VersionedTable(spark, path, file_format="csv", options={**DIALECT, **FORECAST_TIMES, "multiLine": True})
+    options, read_options = {**DIALECT, **FORECAST_TIMES}, {**KEEP_EMPTY_NAMES, "multiLine": True}
+    return VersionedTable(spark, path, file_format="csv", options=options, read_options=read_options)
 
 
 def write_forecast_csv(forecast: DataFrame, path: str, order: Sequence[str] = ("time", "device")) -> VersionedTable:

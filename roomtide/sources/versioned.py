@@ -43,6 +43,7 @@ class VersionedTable:
         partition: Column | None = None,
         file_format: str = "parquet",
         options: Mapping[str, Any] | None = None,
+        read_options: Mapping[str, Any] | None = None,
         rebalance: bool = True,
     ):
         self.spark = spark
@@ -50,6 +51,7 @@ class VersionedTable:
         self._partition = partition
         self._format = file_format
         self._options = dict(options or {})
+        self._read_options = {**self._options, **(read_options or {})}
         self._rebalance = rebalance
         self._own_versions: set[str] = set()
         commits = [name for name in self._folder.names(COMMITS) if name.endswith(".json")]
@@ -88,7 +90,7 @@ class VersionedTable:
         folders = self.folders(partitions)
         if not folders:
             return small_table(self.spark, [], schema)
-        return self.spark.read.load(folders, self._format, schema, **self._options)
+        return self.spark.read.load(folders, self._format, schema, **self._read_options)
 
     def replace(self, rows: DataFrame, split_by: Sequence[str] = (), **properties: Any) -> VersionedTable:
         """Make ``rows`` the whole table. ``split_by`` names columns that get a subfolder per value."""

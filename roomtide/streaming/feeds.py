@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from roomtide.functions import clock
 from roomtide.sources.batches import in_batches
-from roomtide.sources.tables import SCHEMAS
+from roomtide.sources.tables import SCHEMAS, read_parquet
+from roomtide.sources.workspace import fresh_folder
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -18,15 +19,18 @@ def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: in
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
-def replay(rows: DataFrame, name: str, folder: str, batches: int = 3) -> DataFrame:
-    """Land all rows of the input table ``name`` in a new folder, in order of arrival, and stream them in batches.
+def replay(spark: SparkSession, path: str, name: str, batches: int = 3) -> DataFrame:
+    """Stream all rows of a stored input table in about ``batches`` batches, to give a new job its history.
 
-    This is how a streaming job is given the history from before it existed.
+    A table of enough files is streamed where it lies. One of fewer is first cut by arrival into the shared folder.
     """
-    for batch in in_batches(rows, _arrival(name), batches):
-        batch.write.mode("append").parquet(folder)
-    files = len(rows.sparkSession.read.schema(SCHEMAS[name]).parquet(folder).inputFiles())
-    return read_stream(rows.sparkSession, folder, name, math.ceil(files / batches))
+    if len(read_parquet(spark, path, name).inputFiles()) < max(batches, 2):
+        pieces = in_batches(read_parquet(spark, path, name), _arrival(name), batches)
+        path = fresh_folder(spark, "feed")
+        for piece in pieces:
+            piece.write.mode("append").parquet(path)
+    files = len(read_parquet(spark, path, name).inputFiles())
+    return read_stream(spark, path, name, math.ceil(files / batches))
 
 
 def _arrival(name: str) -> Column:

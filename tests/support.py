@@ -5,20 +5,25 @@ from __future__ import annotations
 import importlib
 import math
 import random
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from roomtide import plans
 from roomtide.session import small_table
+from roomtide.sources.folders import Folder
 from roomtide.sources.tables import SCHEMAS
 
 HOUR = timedelta(hours=1)
@@ -100,6 +105,37 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     assert len(got) == len(wanted)
 
 
+def lines_in(folder: str) -> list[str]:
+    """The lines of a folder's files, in the order of the files' names."""
+    return [line for file in sorted(Path(folder).glob("part-*")) for line in file.read_text("utf-8").splitlines()]
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def stopping_before_commit(number: int) -> Iterator[None]:
+    """Expect the enclosed job to die at its n-th commit, when the files are written but not yet current."""
+    commits, create_text = count(1), Folder.create_text
+
+    def create_or_stop(folder: Folder, name: str, text: str) -> None:
+        if next(commits) == number:
+            raise RuntimeError("stopped by the test")
+        create_text(folder, name, text)
+
+    with patch.object(Folder, "create_text", create_or_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def auc(scores: pd.Series, labels: pd.Series) -> float:
     """The ROC area by the rank-sum formula."""
     positives, negatives = labels.sum(), (1 - labels).sum()
