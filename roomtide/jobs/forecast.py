@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import ProbabilisticClassifier
+from pyspark.ml import Predictor
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtide.functions.clock import Moment, Span
@@ -29,7 +29,7 @@ def run_forecast(
     cutoff: Moment,
     input_path: str,
     output_path: str,
-    classifier: ProbabilisticClassifier | None = None,
+    classifier: Predictor | None = None,
     multiline: bool = False,
 ) -> DataFrame:
     """Train on the readings up to the cut-off and replace the CSV forecast at ``output_path``. Returns its rows."""
@@ -52,7 +52,7 @@ def run_building_forecasts(readings: DataFrame, places: DataFrame, cutoff: Momen
 
 
 def train_model(
-    readings: DataFrame, cutoff: Moment, model_path: str, classifier: ProbabilisticClassifier | None = None
+    readings: DataFrame, cutoff: Moment, model_path: str, classifier: Predictor | None = None
 ) -> Forecaster:
     """Fit on the readings up to the cut-off and save the model for :func:`score_with_saved_model`."""
     fitted = Forecaster.fit(Activity.from_readings(readings, cutoff), classifier)
@@ -72,7 +72,7 @@ def run_request_answers(
     readings: DataFrame,
     model_cutoff: Moment,
     output_path: str,
-    classifier: ProbabilisticClassifier | None = None,
+    classifier: Predictor | None = None,
 ) -> DataFrame:
     """Publish one JSON document per request, one to a line, and return the answers by request and device."""
     answers = materialize(forecaster.answer_requests(requests, readings, model_cutoff, classifier))

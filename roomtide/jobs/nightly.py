@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import ProbabilisticClassifier
+from pyspark.ml import Predictor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +27,7 @@ def run_nightly_cycle(
     cutoff: Moment,
     work_folder: str,
     output_folder: str,
-    classifier: ProbabilisticClassifier | None = None,
+    classifier: Predictor | None = None,
 ) -> DataFrame:
     """Take in the uploads, rebuild the features, refit, and publish the forecast for the 24 hours from the cut-off.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import ProbabilisticClassifier
+from pyspark.ml import Predictor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,7 +56,7 @@ def encode_features(readings: DataFrame, cutoff: Moment, known_before: Moment, p
     return one_hot_vectors(rows, numeric, positions).select(*KEYS, "type", "width", "positions", "entries")
 
 
-def evaluate_model(readings: DataFrame, folder: str, classifier: ProbabilisticClassifier | None = None) -> DataFrame:
+def evaluate_model(readings: DataFrame, folder: str, classifier: Predictor | None = None) -> DataFrame:
     """Return the calendar-only model's ROC area on a random fifth; publish ``held_out`` and ``roc_curve``."""
     trial = experiments.holdout_trial(Activity.from_readings(readings), classifier=classifier)
     counts = roc.score_counts(publish(trial.held_out, f"{folder}/held_out"), [], "probability", LABEL)

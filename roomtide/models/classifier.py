@@ -2,7 +2,11 @@
 
 Encoded features take few values, so the training rows are first counted by their distinct combinations, called cells.
 MLlib then learns from the weighted cells. Every row takes part, but only the counting grows with the fleet: the default
-features have fewer than two million cells, however many rows there are.
+features have fewer than a million cells, however many rows there are.
+
+Trees and forests are grown as regression trees on the 0/1 label. Variance and Gini impurity choose the same splits for
+such a label, and a leaf's mean is its chance of occupancy. MLlib's classification trees would go on to merge
+neighbouring leaves of the same majority class, which flattens the chances of all rooms that are mostly empty.
 """
 
 from __future__ import annotations
@@ -12,8 +16,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.ml import classification
-from pyspark.ml.classification import ProbabilisticClassificationModel, ProbabilisticClassifier
+from pyspark.ml import PredictionModel, Predictor, classification, regression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +27,7 @@ from roomtide.functions.draws import DEFAULT_SEED
 from roomtide.models.encoding import Encoding
 from roomtide.operators.features import LABEL, SEASONAL_RATES
 from roomtide.operators.gaps import spread
-from roomtide.operators.roc import roc_auc, score_counts
+from roomtide.operators.roc import combine_counts, roc_auc
 from roomtide.session import small_table
 from roomtide.sources.versioned import VersionedTable
 from roomtide.sources.workspace import fresh_name, materialize
@@ -39,11 +42,8 @@ FOREST_TREES = 100
 # Each level is one more pass for all trees, and held-out accuracy has stopped rising at this depth.
 TREE_DEPTH = 12
 MLLIB_MAX_DEPTH = 30
-# A leaf holds at least this share of the rows, which bounds a tree at 2,000 leaves for any fleet.
-SMALLEST_LEAF_SHARE = 0.0005
-
-# Declaring both classes keeps the probability of class 1 defined even if no training row has it.
-LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+# A leaf holds at least this share of the rows, which bounds a tree at 1,000 leaves for any fleet.
+SMALLEST_LEAF_SHARE = 0.001
 
 
 class NoTrainingRows(ValueError):
@@ -55,7 +55,7 @@ def make_classifier(
     n_estimators: int | None = None,
     max_depth: int | None = None,
     seed: int = DEFAULT_SEED,
-) -> ProbabilisticClassifier:
+) -> Predictor:
     """One of ``MODEL_CLASSES`` as an MLlib estimator; without arguments, the default forest."""
     if model_class not in MODEL_CLASSES:
         raise ValueError(f"model_class must be one of {MODEL_CLASSES}, got {model_class!r}")
@@ -72,8 +72,8 @@ def make_classifier(
     if boosted:
         return classification.GBTClassifier(maxIter=n_estimators or 20, **trees)
     if model_class == "decision_tree":
-        return classification.DecisionTreeClassifier(**trees)
-    return classification.RandomForestClassifier(
+        return regression.DecisionTreeRegressor(**trees)
+    return regression.RandomForestRegressor(
         numTrees=n_estimators or FOREST_TREES,
         featureSubsetStrategy="sqrt",
         cacheNodeIds=True,
@@ -82,7 +82,7 @@ def make_classifier(
     )
 
 
-def small_forest() -> ProbabilisticClassifier:
+def small_forest() -> Predictor:
     """A forest for jobs that fit several times. It is nearly as accurate as the default one."""
     return make_classifier("random_forest", n_estimators=24, max_depth=9)
 
@@ -98,8 +98,23 @@ def training_rows(rows: DataFrame, features: Sequence[str] = DEFAULT_FEATURES) -
 
 
 def count_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The distinct combinations of ``columns`` and the label, with their number of rows as ``weight``."""
-    return rows.groupBy(*columns, LABEL).agg(F.count("*").alias("weight"))
+    """The distinct combinations of ``columns``, with their active rows as ``positives`` and the rest as ``negatives``."""
+    return rows.groupBy(*columns).agg(F.sum(LABEL).alias("positives"), F.sum(1 - F.col(LABEL)).alias("negatives"))
+
+
+def as_classes(cells: DataFrame) -> DataFrame:
+    """Each cell once for each class that occurs in it, as MLlib's ``label`` and ``weight``."""
+    return cells.selectExpr("*", "stack(2, 0D, negatives, 1D, positives) AS (label, weight)").where("weight > 0")
+
+
+def as_shares(cells: DataFrame) -> DataFrame:
+    """Each cell with its active share as MLlib's ``label`` and its rows as ``weight``.
+
+    Shares are cut to multiples of 1/256. Their weighted sums are then exact, so the order in which tasks add them up
+    cannot tip the choice between two equally good splits.
+    """
+    weight = F.col("positives") + F.col("negatives")
+    return cells.withColumns({"label": F.rint(F.col("positives") / weight * 256) / 256, "weight": weight})
 
 
 def assemble(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -112,7 +127,7 @@ def in_fixed_order(cells: DataFrame, count: int, keys: Sequence[str]) -> DataFra
 
     Every partition sends statistics for every tree node, so the best number of them grows with the root of the rows.
     """
-    partitions = 2 ** (math.isqrt(count) // 64).bit_length()
+    partitions = 2 ** (math.isqrt(count) // 56).bit_length()
     return cells.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
@@ -135,25 +150,24 @@ class Cells:
     def encode(cls, rows: DataFrame, encoding: Encoding) -> Cells:
         """Count labelled rows under an encoding that is fitted already."""
         counts = materialize(count_cells(encoding.transform(rows), encoding.levels))
-        totals = counts.agg(F.count("*"), F.sum("weight"), F.sum(F.col("weight") * F.col(LABEL))).first()
+        totals = counts.selectExpr("count(*)", "sum(positives + negatives)", "sum(positives)").first()
         return cls(encoding, counts, *(total or 0 for total in totals))
 
     @property
     def has_both_classes(self) -> bool:
         return 0 < self.active_rows < self.rows
 
-    def fit(self, classifier: ProbabilisticClassifier | None = None) -> OccupancyModel:
-        """Fit any MLlib classifier that takes weights; by default the forest of 100 trees."""
+    def fit(self, classifier: Predictor | None = None) -> OccupancyModel:
+        """Fit any probabilistic classifier or regressor of MLlib that takes weights; by default the full forest."""
         if not self.rows:
             raise NoTrainingRows(
                 f"no training row has a label and all of {', '.join(self.encoding.features)}; "
                 "the default model needs more than a week of readings before the cut-off"
             )
-        levels = self.encoding.levels
-        cells = in_fixed_order(self.counts, self.size, [*levels, LABEL])
-        labelled = cells.withColumn("label", F.col(LABEL).cast("double")).withMetadata("label", LABEL_METADATA)
         estimator = (classifier or make_classifier()).copy().setWeightCol("weight")
-        return OccupancyModel(self.encoding, estimator.fit(assemble(labelled, levels)))
+        cells = in_fixed_order(self.counts, self.size, self.encoding.levels)
+        labelled = as_classes(cells) if isinstance(estimator, classification.Classifier) else as_shares(cells)
+        return OccupancyModel(self.encoding, estimator.fit(assemble(labelled, self.encoding.levels)))
 
 
 @dataclass(frozen=True)
@@ -161,7 +175,7 @@ class OccupancyModel:
     """A fitted classifier together with the encoding of its features."""
 
     encoding: Encoding
-    classifier: ProbabilisticClassificationModel
+    classifier: PredictionModel
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``probability``, the chance of occupancy, and ``activation_predicted``, 1 if that exceeds one half."""
@@ -171,12 +185,13 @@ class OccupancyModel:
     def score_levels(self, encoded: DataFrame) -> DataFrame:
         """Add ``probability`` to rows that are encoded already."""
         scored = self.classifier.transform(assemble(encoded, self.encoding.levels))
-        return scored.select(*encoded.columns, vector_to_array("probability")[1].alias("probability"))
+        probability = vector_to_array("probability")[1] if "probability" in scored.columns else F.col("prediction")
+        return scored.select(*encoded.columns, probability.alias("probability"))
 
     def auc(self, cells: Cells) -> float | None:
         """The ROC area on rows counted under this model's encoding; ``None`` unless they hold both classes."""
         scored = self.score_levels(spread(cells.counts, *self.encoding.levels))
-        return roc_auc(score_counts(scored, [], "probability", LABEL, "weight")).first().auc
+        return roc_auc(combine_counts(scored, [], "probability")).first().auc
 
     def tree_sizes(self, spark: SparkSession) -> DataFrame:
         """The depth and number of nodes of each tree of a forest."""
@@ -189,7 +204,7 @@ class OccupancyModel:
         self.classifier.save(f"{path}/{folder}")
         rates = self.encoding.device_rates
         VersionedTable(spark, path).replace(
-            spark.range(0).selectExpr("'' AS device", "0D AS device_rate") if rates is None else rates,
+            small_table(spark, [], "device string, device_rate double") if rates is None else rates,
             classifier_folder=folder,
             classifier_class=type(self.classifier).__name__,
             features=self.encoding.features,
@@ -204,5 +219,5 @@ class OccupancyModel:
         rates, saved = table.read(), table.properties
         features = tuple(saved["features"])
         encoding = Encoding(features, rates if "device" in features else None, saved["unknown_device_rate"])
-        classifier = getattr(classification, saved["classifier_class"]).load(f"{path}/{saved['classifier_folder']}")
-        return cls(encoding, classifier), saved["notes"]
+        model_class = {**vars(classification), **vars(regression)}[saved["classifier_class"]]
+        return cls(encoding, model_class.load(f"{path}/{saved['classifier_folder']}")), saved["notes"]

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import product
 
-from pyspark.ml.classification import ProbabilisticClassifier
+from pyspark.ml import Predictor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,7 +56,7 @@ def holdout_trial(
     activity: Activity,
     split: Split = EXPERIMENT_SPLIT,
     features: Sequence[str] = CALENDAR_FEATURES,
-    classifier: ProbabilisticClassifier | None = None,
+    classifier: Predictor | None = None,
 ) -> HoldoutTrial:
     """Fit on a split without its holdout, which takes no part in the encoding either, and score the holdout."""
     rows = split_rows(feature_rows(activity, features=features).dropna(subset=list(features)), [split])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.ml.classification import ProbabilisticClassifier
+from pyspark.ml import Predictor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +26,7 @@ class Forecaster:
     origin: int
 
     @classmethod
-    def fit(cls, activity: Activity, classifier: ProbabilisticClassifier | None = None) -> Forecaster:
+    def fit(cls, activity: Activity, classifier: Predictor | None = None) -> Forecaster:
         """Learn from the default features. Raises ``NoTrainingRows`` unless the history is longer than a week."""
         rows = training_rows(feature_rows(activity, features=DEFAULT_FEATURES))
         return cls(Cells.from_rows(rows).fit(classifier), activity.span.origin)
@@ -53,7 +53,7 @@ class Forecaster:
         return cls(model, clock.hour_number(notes["origin"]))
 
 
-def forecast(readings: DataFrame, cutoff: Moment, classifier: ProbabilisticClassifier | None = None) -> DataFrame:
+def forecast(readings: DataFrame, cutoff: Moment, classifier: Predictor | None = None) -> DataFrame:
     """Fit on the readings up to ``cutoff`` and forecast every device for the 24 hours from there."""
     activity = Activity.from_readings(readings, cutoff)
     rows = Forecaster.fit(activity, classifier).forecast(activity, Span.horizon(cutoff))
@@ -61,7 +61,7 @@ def forecast(readings: DataFrame, cutoff: Moment, classifier: ProbabilisticClass
 
 
 def answer_requests(
-    requests: DataFrame, readings: DataFrame, model_cutoff: Moment, classifier: ProbabilisticClassifier | None = None
+    requests: DataFrame, readings: DataFrame, model_cutoff: Moment, classifier: Predictor | None = None
 ) -> DataFrame:
     """Answer requests with one model, fitted at ``model_cutoff``, and with features as of each request's cut-off.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import ProbabilisticClassifier
+from pyspark.ml import Predictor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +11,9 @@ from roomtide.functions.draws import DEFAULT_SEED, random_long
 from roomtide.models.classifier import DEFAULT_FEATURES, Cells, OccupancyModel, training_rows
 from roomtide.models.experiments import split_in_time
 from roomtide.operators.activity import Activity
-from roomtide.operators.features import LABEL, feature_rows
+from roomtide.operators.features import feature_rows
 from roomtide.operators.gaps import spread
-from roomtide.operators.roc import roc_auc, score_counts
+from roomtide.operators.roc import combine_counts, roc_auc
 from roomtide.session import small_table
 from roomtide.sources.workspace import materialize
 
@@ -22,7 +22,7 @@ UNSHUFFLED = ""
 
 
 def feature_importance(
-    activity: Activity, classifier: ProbabilisticClassifier | None = None, repeats: int = 2
+    activity: Activity, classifier: Predictor | None = None, repeats: int = 3
 ) -> DataFrame:
     """Fit the forest without the last week of the history and rate each feature in two ways.
 
@@ -64,7 +64,7 @@ def _quality_when_shuffled(model: OccupancyModel, cells: Cells, repeats: int) ->
         spread(cells.counts, *levels)
         .withColumn("shuffled", F.explode(F.lit([UNSHUFFLED, *levels])))
         .withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
-        .withColumn("draw", F.pmod(random_long(DEFAULT_SEED, "repeat", LABEL, *levels), QUANTILES).cast("int"))
+        .withColumn("draw", F.pmod(random_long(DEFAULT_SEED, "repeat", *levels), QUANTILES).cast("int"))
     )
     drawn = {
         level: F.expr(f"array({', '.join(str(int(value)) for value in values)})[draw]")
@@ -73,7 +73,7 @@ def _quality_when_shuffled(model: OccupancyModel, cells: Cells, repeats: int) ->
     trials = trials.withColumns(
         {level: F.when(F.col("shuffled") == level, drawn[level]).otherwise(F.col(level)) for level in levels}
     )
-    counts = materialize(score_counts(model.score_levels(trials), ["shuffled"], "probability", LABEL, "weight"))
+    counts = materialize(combine_counts(model.score_levels(trials), ["shuffled"], "probability"))
 
     score, positives, negatives = F.col("score"), F.col("positives"), F.col("negatives")
     brier = F.sum(positives * F.pow(1 - score, 2) + negatives * F.pow(score, 2)) / F.sum(positives + negatives)

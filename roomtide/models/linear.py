@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from roomtide.functions import clock
 from roomtide.functions.clock import HOURS_PER_DAY, HOURS_PER_WEEK, Moment, Span
-from roomtide.models.classifier import assemble, count_cells, in_fixed_order, training_rows
+from roomtide.models.classifier import as_classes, assemble, count_cells, in_fixed_order, training_rows
 from roomtide.operators.activity import Activity, kept_readings
 from roomtide.operators.facilities import OFFICE_WEEKDAYS
-from roomtide.operators.features import LABEL, LAG_FEATURES, SEASONAL_RATES, feature_rows
+from roomtide.operators.features import LAG_FEATURES, SEASONAL_RATES, feature_rows
 from roomtide.operators.gaps import fill_gaps
 from roomtide.operators.panel import hourly_rollup
 from roomtide.session import small_table
@@ -34,13 +34,11 @@ def logistic_rate_model(
     solver iterates over their counts instead of the rows. The coefficients are null unless both classes occur.
     """
     cells = materialize(count_cells(training_rows(feature_rows(activity, features=features), features), features))
-    size, rows, classes = cells.agg(F.count("*"), F.sum("weight"), F.size(F.collect_set(LABEL))).first()
+    size, rows, active_rows = cells.selectExpr("count(*)", "sum(positives + negatives)", "sum(positives)").first()
     coefficients = [None] * (len(features) + 1)
-    if classes == 2:
-        solver = LogisticRegression(
-            labelCol=LABEL, weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-10, maxIter=1000
-        )
-        model = solver.fit(assemble(in_fixed_order(cells, size, [*features, LABEL]), features))
+    if size and 0 < active_rows < rows:
+        solver = LogisticRegression(weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-10, maxIter=999)
+        model = solver.fit(assemble(as_classes(in_fixed_order(cells, size, features)), features))
         coefficients = [model.intercept, *model.coefficients.toArray().tolist()]
     return small_table(
         cells.sparkSession,

@@ -8,7 +8,7 @@ from itertools import combinations, combinations_with_replacement
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.operators.roc import roc_auc
+from roomtide.operators.roc import combine_counts, roc_auc
 from roomtide.sources.workspace import materialize
 
 # Values that differ only by floating-point noise count as equal.
@@ -22,13 +22,9 @@ def feature_auc(rows: DataFrame, features: Sequence[str], label: str) -> DataFra
     tallies = materialize(
         values.unpivot(label, list(features), "feature", "value")
         .groupBy("feature", "value")
-        .agg(F.count("*").alias("rows"), F.sum(label).alias("positives"))
-    )
-    counts = (
-        tallies.where(F.col("value").isNotNull())
-        .groupBy("feature", F.round("value", TIE_DECIMALS).alias("score"))
-        .agg(F.sum("positives").alias("positives"), F.sum(F.col("rows") - F.col("positives")).alias("negatives"))
+        .agg(F.count("*").alias("rows"), F.sum(label).alias("positives"), F.sum(1 - F.col(label)).alias("negatives"))
     )
+    counts = combine_counts(tallies.where(F.col("value").isNotNull()), ["feature"], F.round("value", TIE_DECIMALS))
     names = rows.sparkSession.range(1).select(F.explode(F.lit(list(features))).alias("feature"))
     return (
         names.join(tallies.where(F.col("value").isNull()).selectExpr("feature", "rows AS null_rows"), "feature", "left")

@@ -16,14 +16,15 @@ from roomtide.sources.workspace import materialize
 SEARCH_STEPS = 9
 
 
-def score_counts(
-    rows: DataFrame, groups: Sequence[str], score: ColumnLike = "score", label: str = "actual", weight: ColumnLike = 1
-) -> DataFrame:
+def score_counts(rows: DataFrame, groups: Sequence[str], score: ColumnLike = "score", label: str = "actual") -> DataFrame:
     """``positives`` and ``negatives`` per group and distinct ``score``: all that a ROC curve depends on."""
-    weight = as_column(weight)
-    return rows.groupBy(*groups, as_column(score).alias("score")).agg(
-        F.sum(weight * F.col(label)).alias("positives"), F.sum(weight * (1 - F.col(label))).alias("negatives")
-    )
+    return combine_counts(rows.withColumns({"positives": F.col(label), "negatives": 1 - F.col(label)}), groups, score)
+
+
+def combine_counts(counts: DataFrame, groups: Sequence[str], score: ColumnLike) -> DataFrame:
+    """As :func:`score_counts`, from rows that have ``positives`` and ``negatives`` already."""
+    totals = (F.sum(name).alias(name) for name in ("positives", "negatives"))
+    return counts.groupBy(*groups, as_column(score).alias("score")).agg(*totals)
 
 
 def _thresholds(counts: DataFrame, groups: Sequence[str]) -> DataFrame:

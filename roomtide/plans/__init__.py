@@ -10,6 +10,7 @@ from __future__ import annotations
 import importlib
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,12 +30,13 @@ AREAS = (
 )
 
 
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """The public functions that a module defines, by name."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: query for name, query in functions if query.__module__ == module.__name__ and name[0] != "_"}
+
+
 def catalogue() -> dict[str, Query]:
     """All queries by name."""
-    modules = [importlib.import_module(f"{__name__}.{area}") for area in AREAS]
-    return {
-        name: function
-        for module in modules
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-    }
+    areas = (queries_of(importlib.import_module(f"{__name__}.{area}")) for area in AREAS)
+    return {name: query for area in areas for name, query in area.items()}

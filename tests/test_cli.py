@@ -10,7 +10,7 @@ def test_baseline_prints_where_its_csv_is(spark, tmp_path, capsys):
     (tmp_path / "in.csv").write_text(f"{HEADER}\n2016-07-01 04:23:32,device_6,1\n")
     cli.main(["baseline", CUTOFF, f"{tmp_path}/in.csv", f"{tmp_path}/out"], spark)
     header, *lines = lines_in(capsys.readouterr().out.strip())
-    assert header == HEADER
+    assert header == "time,device,activation_predicted"
     assert [line[:-1] for line in lines] == [f"2016-09-01 {hour:02d}:00:00,device_6," for hour in range(24)]
 
 

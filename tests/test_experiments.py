@@ -4,17 +4,18 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from roomtide.jobs import reports
 from roomtide.models import experiments, importance
-from roomtide.models.classifier import DEFAULT_FEATURES, OccupancyModel, make_classifier
+from roomtide.models.classifier import DEFAULT_FEATURES, OccupancyModel, make_classifier, small_forest
 from roomtide.operators.activity import Activity
 from roomtide.operators.features import HISTORY_FEATURES, LAG_FEATURES, SEASONAL_RATES
 from roomtide.plans.dates import BACKTEST_CUTOFFS
 from roomtide.plans.shared_sql import ACTIVE, modelling
 from roomtide.sources.tables import load_readings
 from roomtide.sources.versioned import read_published
-from tests.samples import CUTOFF
+from tests.samples import CUTOFF, ODD_NAMES
 from tests.support import QUERIES, auc, frame, rows_of, sql_frame, sql_of
 
 
@@ -155,3 +156,8 @@ def test_experiments_without_training_rows_report_none(spark, request, tables):
     assert [row for row in result("tune_forest") if row[-1]] == [(20, 4, 0, 0, None, True)]
     assert {row[1:] for row in result("logistic_rate_model")} == {(None, 0)}
     assert result("unseen_device_validation") == []
+
+
+def test_chances_keep_their_order_where_no_hour_is_mostly_occupied(spark, awkward_dir, tmp_path):
+    rarely_used = load_readings(spark, awkward_dir).where(F.col("device").isin(ODD_NAMES))
+    assert reports.evaluate_model(rarely_used, str(tmp_path), small_forest()).first().auc > 0.7

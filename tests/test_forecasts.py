@@ -23,7 +23,7 @@ from roomtide.session import small_table
 from roomtide.sources.csv_files import forecast_csv, write_readings_csv
 from roomtide.sources.tables import load_readings, load_table
 from roomtide.sources.versioned import VersionedTable
-from tests.samples import CUTOFF, HEADER, awkward_readings, is_scheduled, weekly_schedule
+from tests.samples import CUTOFF, awkward_readings, is_scheduled, weekly_schedule
 from tests.support import HOUR, QUERIES, assert_same_rows, at, frame, lines_in, readings, rows_of, scrambled, sql_frame
 
 NEXT_DAY = [at("2016-09-01") + lead * HOUR for lead in range(24)]
@@ -59,7 +59,7 @@ def test_the_csv_job_recovers_a_planted_schedule_and_replaces_its_output(spark,
     (folder,) = forecast_csv(spark, output).folders()
     devices = [f"device_{k}" for k in range(1, 8)]
     expected = [f"{time},{device},{is_scheduled(time, device)}" for time in NEXT_DAY for device in devices]
-    assert lines_in(folder) == [HEADER, *expected]
+    assert lines_in(folder) == ["time,device,activation_predicted", *expected]
 
 
 def test_the_default_forest_rivals_the_weekly_rate(spark, medium_dir):

@@ -39,7 +39,7 @@ def test_all_device_features_share_one_shuffle_of_daily_rows(spark, small_dir, c
     features = [name for name in HISTORY_FEATURES if name not in FLEET_RATES]
     plan = final_plan(modelling_table(load_readings(spark, small_dir), CUTOFF, features), capsys)
     assert plan.count("Exchange") == 1 and "Join" not in plan
-    assert re.findall(r"- (Generate|Sort|Window|Exchange) ", plan)[0] == "Generate"
+    assert re.findall(r" (Generate|Sort|Window|Exchange) ", plan)[0] == "Generate"
 
 
 def test_the_panel_is_filled_without_a_join(spark, small_dir, capsys):

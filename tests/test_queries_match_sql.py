@@ -1,7 +1,10 @@
 """Every query that SQL can state gives the rows that DuckDB computes from that SQL."""
 
+from itertools import batched
+
 import pytest
 
+from roomtide.session import run_concurrently
 from tests.support import QUERIES, assert_same_rows, run_sql, sql_of
 
 EXACT = [name for name in QUERIES if sql_of(name)]
@@ -9,13 +12,25 @@ STEPS = [name for name in EXACT if QUERIES[name].__module__.endswith("steps")]
 JOBS = [name for name in EXACT if name not in STEPS]
 
 
+def assert_all_match(spark, cases):
+    """On tables this small most of the time goes into planning, so the cases run side by side."""
+
+    def compare(case):
+        name, data_dir = case
+        try:
+            assert_same_rows(QUERIES[name](spark, data_dir), run_sql(data_dir, sql_of(name)))
+        except Exception as error:
+            error.add_note(f"{name} on {data_dir}")
+            raise
+
+    run_concurrently(spark, compare, cases)
+
+
 @pytest.mark.parametrize("name", JOBS)
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "short_dir", "empty_dir"])
-def test_query_matches_sql(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(data_dir, sql_of(name)))
+def test_query_matches_sql(spark, small_dir, awkward_dir, short_dir, empty_dir, name):
+    assert_all_match(spark, [(name, data_dir) for data_dir in (small_dir, awkward_dir, short_dir, empty_dir)])
 
 
-@pytest.mark.parametrize("name", STEPS)
-def test_step_matches_sql(spark, awkward_dir, name):
-    assert_same_rows(QUERIES[name](spark, awkward_dir), run_sql(awkward_dir, sql_of(name)))
+@pytest.mark.parametrize("names", list(batched(STEPS, 4)), ids="-".join)
+def test_steps_match_sql(spark, awkward_dir, names):
+    assert_all_match(spark, [(name, awkward_dir) for name in names])
