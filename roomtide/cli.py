@@ -87,7 +87,9 @@ def nightly(spark: SparkSession, cutoff: str, readings: str, upload_lines: str,
     run_nightly_cycle(read_readings(spark, readings), lines, cutoff, work, output)
 
 
-def backfill(spark: SparkSession, first_day: str, last_day: str, readings: str, output: str, redo: bool = False) -> None:
+def backfill(
+    spark: SparkSession, first_day: str, last_day: str, readings: str, output: str, redo: bool = False
+) -> None:
     """Write the weekly-rate forecast of each day that is not finished yet, or with --redo of each day."""
     serving.backfill_daily_forecasts(read_readings(spark, readings), first_day, last_day, output, redo)
 
@@ -120,11 +122,25 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None = No
         rows.show()
 
 
-COMMANDS = (forecast, baseline, train, score, explore, evaluate, features, refresh, ingest, nightly, backfill, stream, query)
+COMMANDS = (
+    forecast,
+    baseline,
+    train,
+    score,
+    explore,
+    evaluate,
+    features,
+    refresh,
+    ingest,
+    nightly,
+    backfill,
+    stream,
+    query,
+)
 
 
 def parse(argv: Sequence[str] | None = None) -> tuple[Callable[..., None], dict]:
-    """The command to run and its arguments. A command's parameters are its arguments; those with defaults are options."""
+    """The command to run and its arguments. Parameters of a command that have a default become options."""
     choices = {"job": STREAMS, "name": sorted(plans.catalogue())}
     parser = argparse.ArgumentParser("roomtide", description="Occupancy analytics and forecasting on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -133,7 +149,8 @@ def parse(argv: Sequence[str] | None = None) -> tuple[Callable[..., None], dict]
         arguments.set_defaults(command=command)
         for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
             if parameter.default is parameter.empty:
-                arguments.add_argument(name, metavar=name, choices=choices.get(name), help=", ".join(choices.get(name, ())))
+                allowed = choices.get(name)
+                arguments.add_argument(name, metavar=name, choices=allowed, help=allowed and ", ".join(allowed))
             else:
                 arguments.add_argument(f"--{name}", action="store_true" if parameter.default is False else "store")
     values = vars(parser.parse_args(argv))

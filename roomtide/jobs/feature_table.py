@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import astuple
 from functools import reduce
 from operator import and_
 
@@ -45,7 +46,7 @@ class FeatureTable:
         """Replace the table with that of ``readings``."""
         activity = Activity.from_readings(readings, cutoff)
         rows = feature_rows(activity, Span.horizon(cutoff)).select(*MODELLING_COLUMNS)
-        self._table.replace(rows, cutoff=str(cutoff), span=[activity.span.first_hour, activity.span.last_hour])
+        self._table.replace(rows, cutoff=str(cutoff), span=astuple(activity.span))
         return self
 
     def apply_late_readings(self, late: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ class FeatureTable:
         self._table.replace_partitions(
             rows.select(*MODELLING_COLUMNS),
             map(str, range(first_week, last_week + 1)),
-            span=[activity.span.first_hour, activity.span.last_hour],
+            span=astuple(activity.span),
         )
 
         compared = [self.timed_rows(), old_rows]

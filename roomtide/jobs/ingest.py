@@ -32,7 +32,7 @@ class UploadStore:
         return self._table.version
 
     def load(self, lines: DataFrame, not_before: Moment | None = None) -> UploadStore:
-        """Load the files of ``lines`` that are new. Readings before ``not_before`` are quarantined as ``stray_time``."""
+        """Load the new files of ``lines``. Readings before ``not_before`` are quarantined as ``stray_time``."""
         headers = file_headers(lines)
         if self._table.exists:
             headers = headers.join(self.files(), "file_id", "left_anti")
@@ -45,9 +45,8 @@ class UploadStore:
             stray = F.when(F.col("time") < clock.wall_clock(not_before), "stray_time")
             checked = checked.withColumn("reason", F.coalesce("reason", stray))
         rejected = F.col("reason").isNotNull()
-        checked = checked.withColumns(
-            {"kind": F.when(rejected, "rejected").otherwise("accepted"), "line_text": F.when(rejected, F.col("line_text"))}
-        )
+        kind = F.when(rejected, "rejected").otherwise("accepted")
+        checked = checked.withColumns({"kind": kind, "line_text": F.when(rejected, F.col("line_text"))})
         ledger = headers.select("file_id", F.lit("files").alias("kind"))
         self._table.append(checked.unionByName(ledger, True).withColumn("load_no", F.lit(self.loads + 1)))
         return self

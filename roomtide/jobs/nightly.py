@@ -64,8 +64,9 @@ def check_complete(forecast: DataFrame, devices: DataFrame, horizon: Span) -> No
     """Raise unless each of ``devices`` has exactly one 0/1 prediction for each hour of ``horizon``."""
     lead = clock.epoch_hour("time") - horizon.first_hour
     valid = lead.between(0, horizon.hours - 1) & F.col("activation_predicted").isin(0, 1)
-    counts = forecast.groupBy("device").agg(F.count("*").alias("rows"), F.count_distinct(F.when(valid, lead)).alias("hours"))
+    hours = F.count_distinct(F.when(valid, lead))
+    counts = forecast.groupBy("device").agg(F.count("*").alias("rows"), hours.alias("hours"))
     complete = counts.where((F.col("rows") == horizon.hours) & (F.col("hours") == horizon.hours))
     if examples := devices.join(complete, "device", "left_anti").take(5):
         names = ", ".join(repr(row.device) for row in examples)
-        raise IncompleteForecast(f"not published: some devices lack exactly {horizon.hours} predictions, such as {names}")
+        raise IncompleteForecast(f"some devices do not have exactly {horizon.hours} predictions, such as {names}")

@@ -11,7 +11,7 @@ from roomtide.functions import clock
 from roomtide.functions.clock import DAYS_PER_WEEK, Moment
 from roomtide.models.rules import weekly_rate_forecasts
 from roomtide.operators.activity import Activity
-from roomtide.operators.gaps import spread
+from roomtide.operators.partitioning import spread
 from roomtide.operators.submissions import csv_lines, latest_forecasts, run_predictions
 from roomtide.sources.csv_files import forecast_csv
 from roomtide.sources.versioned import VersionedTable

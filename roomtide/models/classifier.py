@@ -26,7 +26,7 @@ from roomtide.functions.clock import HOURS_PER_WEEK
 from roomtide.functions.draws import DEFAULT_SEED
 from roomtide.models.encoding import Encoding
 from roomtide.operators.features import LABEL, SEASONAL_RATES
-from roomtide.operators.gaps import spread
+from roomtide.operators.partitioning import spread
 from roomtide.operators.roc import combine_counts, roc_auc
 from roomtide.session import small_table
 from roomtide.sources.versioned import VersionedTable
@@ -98,7 +98,7 @@ def training_rows(rows: DataFrame, features: Sequence[str] = DEFAULT_FEATURES) -
 
 
 def count_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The distinct combinations of ``columns``, with their active rows as ``positives`` and the rest as ``negatives``."""
+    """Per distinct combination of ``columns``: its active rows (``positives``) and the others (``negatives``)."""
     return rows.groupBy(*columns).agg(F.sum(LABEL).alias("positives"), F.sum(1 - F.col(LABEL)).alias("negatives"))
 
 

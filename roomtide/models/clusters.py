@@ -15,7 +15,7 @@ from roomtide.functions.clock import DAYS_PER_WEEK, EPOCH_WEEKDAY, HOURS_PER_DAY
 from roomtide.functions.draws import DEFAULT_SEED
 from roomtide.models.classifier import in_fixed_order
 from roomtide.operators.activity import Activity
-from roomtide.operators.gaps import spread
+from roomtide.operators.partitioning import spread
 from roomtide.operators.ranking import first_rows
 from roomtide.sources.workspace import materialize
 
@@ -53,7 +53,7 @@ def weekly_profiles(activity: Activity) -> DataFrame:
 
 
 def usage_clusters(activity: Activity, count: int = 5, seed: int = DEFAULT_SEED) -> UsageClusters:
-    """Sort the devices into ``count`` non-empty clusters by k-means; fewer only if there are fewer distinct profiles."""
+    """Sort the devices into ``count`` non-empty clusters by k-means, or into as many as there are distinct profiles."""
     devices = materialize(weekly_profiles(activity))
     profiles = materialize(devices.groupBy("profile").agg(F.count("*").alias("devices")))
     assigned = _assign(profiles.withColumn("features", array_to_vector("profile")), count, seed)

@@ -87,4 +87,5 @@ def fit_configured_models(
         return config.name, "fitted", fit_rows, evaluation.rows, model.auc(evaluation)
 
     results = run_concurrently(spark, evaluate, configs)
-    return small_table(spark, results, "config_name string, status string, fit_rows bigint, eval_rows bigint, auc double")
+    schema = "config_name string, status string, fit_rows bigint, eval_rows bigint, auc double"
+    return small_table(spark, results, schema)

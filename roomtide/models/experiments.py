@@ -27,7 +27,7 @@ from roomtide.models.classifier import (
 from roomtide.models.encoding import device_positions
 from roomtide.models.forecaster import Forecaster
 from roomtide.operators.activity import Activity, active_days, combine_days
-from roomtide.operators.features import HISTORY_FEATURES, KEYS, LABEL, feature_rows
+from roomtide.operators.features import HISTORY_FEATURES, KEYS, LABEL, feature_rows, horizon_features
 from roomtide.operators.roc import roc_auc, score_counts
 from roomtide.operators.scoring import with_actuals_from_days
 from roomtide.operators.splits import Split, split_rows
@@ -135,7 +135,8 @@ def unseen_device_validation(activity: Activity, folds: int = 3) -> DataFrame:
         F.sum(LABEL).alias("active_hours"),
         F.count_if(at_least_half("weekly_activation_rate") == F.col(LABEL)).alias("baseline_correct"),
     )
-    devices = materialize(device_positions(materialize(devices)).withColumn("fold", (F.col("position") % folds).cast("int")))
+    numbered = device_positions(materialize(devices))
+    devices = materialize(numbered.withColumn("fold", (F.col("position") % folds).cast("int")))
     rows = rows.join(devices.select("device", "fold").hint("shuffle_hash"), "device")
 
     def validate(fold: int) -> DataFrame:
@@ -163,7 +164,10 @@ def walk_forward(readings: DataFrame, cutoffs: Sequence[Moment]) -> DataFrame:
     def replay(number: int) -> DataFrame:
         horizon = Span.horizon(cutoffs[number])
         activity = Activity.from_days(combine_days(eras.where(F.col("era") <= number))).before(horizon.first_hour)
-        rows = Forecaster.fit(activity, small_forest()).forecast(activity, horizon)
+        if activity.span.hours:
+            rows = Forecaster.fit(activity, small_forest()).forecast(activity, horizon)
+        else:
+            rows = horizon_features(activity, horizon, DEFAULT_FEATURES).withColumn("probability", F.lit(0.0))
         cutoff = clock.wall_clock(cutoffs[number]).alias("cutoff")
         return materialize(rows.select(cutoff, "device", "time", "weekly_activation_rate", "probability"))
 

@@ -40,7 +40,7 @@ class Forecaster:
         return self.model.predict(self.on_own_axis(rows))
 
     def on_own_axis(self, rows: DataFrame) -> DataFrame:
-        """Count slots from the model's origin, so that its hours of the week hold for a history that starts elsewhere."""
+        """Count slots from the model's origin, so that its hours of the week hold wherever a history starts."""
         return rows.withColumn("hour_slot", clock.epoch_hour("time") - self.origin).withColumns(clock.slot_fields())
 
     def save(self, spark: SparkSession, path: str, **notes: Any) -> None:

@@ -12,7 +12,7 @@ from roomtide.models.classifier import DEFAULT_FEATURES, Cells, OccupancyModel,
 from roomtide.models.experiments import split_in_time
 from roomtide.operators.activity import Activity
 from roomtide.operators.features import feature_rows
-from roomtide.operators.gaps import spread
+from roomtide.operators.partitioning import spread
 from roomtide.operators.roc import combine_counts, roc_auc
 from roomtide.session import small_table
 from roomtide.sources.workspace import materialize
@@ -39,7 +39,8 @@ def feature_importance(
 
     base_brier, base_auc = quality[UNSHUFFLED]
     results = []
-    for feature, level, share in zip(model.encoding.features, model.encoding.levels, model.classifier.featureImportances):
+    shares = model.classifier.featureImportances.toArray()
+    for feature, level, share in zip(model.encoding.features, model.encoding.levels, shares):
         brier, auc = quality[level]
         results.append((feature, float(share), brier - base_brier, None if auc is None else base_auc - auc))
     ranked = sorted(results, key=lambda result: (-result[2], result[0]))
@@ -58,7 +59,8 @@ def _quality_when_shuffled(model: OccupancyModel, cells: Cells, repeats: int) ->
     """
     levels = model.encoding.levels
     shares = f"array({', '.join(f'{(step + 0.5) / QUANTILES}D' for step in range(QUANTILES))})"
-    quantiles = cells.counts.selectExpr(*(f"percentile({level}, {shares}, weight)" for level in levels)).first()
+    percentiles = (f"percentile({level}, {shares}, positives + negatives)" for level in levels)
+    quantiles = cells.counts.selectExpr(*percentiles).first()
 
     trials = (
         spread(cells.counts, *levels)

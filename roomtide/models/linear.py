@@ -37,7 +37,9 @@ def logistic_rate_model(
     size, rows, active_rows = cells.selectExpr("count(*)", "sum(positives + negatives)", "sum(positives)").first()
     coefficients = [None] * (len(features) + 1)
     if size and 0 < active_rows < rows:
-        solver = LogisticRegression(weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-10, maxIter=999)
+        solver = LogisticRegression(
+            weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-10, maxIter=1000
+        )
         model = solver.fit(assemble(as_classes(in_fixed_order(cells, size, features)), features))
         coefficients = [model.intercept, *model.coefficients.toArray().tolist()]
     return small_table(
@@ -64,7 +66,8 @@ def activity_level_forecast(readings: DataFrame, cutoff: Moment) -> DataFrame:
     # One pass does it all: the history collapses into the sums of the normal equations, the horizon keeps its rows.
     terms = ["1D", *LEVEL_FEATURES]
     products = F.array(*(F.expr(f"sum({a} * {b})") for a in terms for b in [*terms, "level"]))
-    own_row = [F.when(horizon.contains("hour"), F.col(name)).alias(name) for name in ("device", "hour", *LEVEL_FEATURES)]
+    ahead = horizon.contains("hour")
+    own_row = [F.when(ahead, F.col(name)).alias(name) for name in ("device", "hour", *LEVEL_FEATURES)]
     summary = materialize(rows.groupBy(*own_row).agg(products.alias("products")))
 
     predicted = F.col("baseline_level")

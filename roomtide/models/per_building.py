@@ -17,17 +17,11 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.clock import Moment, Span, floor_div
 from roomtide.functions.draws import DEFAULT_SEED
-from roomtide.models.classifier import (
-    DEFAULT_FEATURES,
-    FOREST_TREES,
-    SMALLEST_LEAF_SHARE,
-    TREE_DEPTH,
-    training_rows,
-)
+from roomtide.models.classifier import DEFAULT_FEATURES, FOREST_TREES, SMALLEST_LEAF_SHARE, TREE_DEPTH, training_rows
 from roomtide.models.encoding import Encoding, level_name
 from roomtide.operators.activity import active_days, dense_calendar, kept_readings, span_bounds
 from roomtide.operators.features import LABEL, device_feature_rows
-from roomtide.operators.gaps import spread
+from roomtide.operators.partitioning import look_up, spread
 from roomtide.session import ship_with_tasks
 from roomtide.sources.workspace import materialize
 
@@ -39,16 +33,19 @@ WEEK_BLOCK_HOURS = 6
 ship_with_tasks(__name__)
 
 
-def per_building_forecast(readings: DataFrame, places: DataFrame, cutoff: Moment, trees: int = FOREST_TREES) -> DataFrame:
+def per_building_forecast(
+    readings: DataFrame, places: DataFrame, cutoff: Moment, trees: int = FOREST_TREES
+) -> DataFrame:
     """Forecast each building from its own readings alone, with its own origin, history and forest.
 
     ``train_rows`` counts the building's training rows; where it is 0, ``activation_predicted`` is null.
     """
     horizon = Span.horizon(cutoff)
-    days = materialize(active_days(kept_readings(readings, cutoff)).join(places.select("device", "building_id"), "device"))
+    buildings = places.select("device", "building_id")
+    days = materialize(active_days(kept_readings(readings, cutoff)).join(buildings, "device"))
     spans = days.groupBy("building_id").agg(*span_bounds())
-    spans = materialize(spans.withColumn("last_hour", F.least("last_hour", F.lit(horizon.first_hour - 1))))
-    calendar = dense_calendar(days.join(spans, "building_id"), horizon)
+    spans = spans.withColumn("last_hour", F.least("last_hour", F.lit(horizon.first_hour - 1)))
+    calendar = dense_calendar(look_up(days, spans, "building_id"), horizon)
     rows = device_feature_rows(calendar, horizon, DEFAULT_FEATURES, keep=["building_id"])
 
     training = training_rows(rows)
@@ -84,13 +81,10 @@ def per_building_forecast(readings: DataFrame, places: DataFrame, cutoff: Moment
         .groupBy(*cell)
         .agg((F.sum("votes") / trees).alias("probability"))
     )
-    sizes = materialize(cells.groupBy("building_id").agg(F.sum(F.col("active") + F.col("silent")).alias("train_rows")))
+    sizes = cells.groupBy("building_id").agg(F.sum(F.col("active") + F.col("silent")).alias("train_rows"))
     predicted = F.when(F.col("train_rows") > 0, (F.round("probability", 9) > 0.5).cast("int"))
-    return (
-        ahead.join(materialize(votes), cell)
-        .join(sizes, "building_id")
-        .select("time", "device", "building_id", "train_rows", predicted.alias("activation_predicted"))
-    )
+    scored = look_up(look_up(ahead, votes, cell), sizes, "building_id")
+    return scored.select("time", "device", "building_id", "train_rows", predicted.alias("activation_predicted"))
 
 
 def _votes(cells: pd.DataFrame, levels: list[str], tree_numbers: range) -> pd.DataFrame:

@@ -22,8 +22,8 @@ from roomtide.functions import clock
 from roomtide.functions.clock import DAYS_PER_WEEK, EPOCH_WEEKDAY, HOURS_PER_DAY, QUARTERS_PER_HOUR
 from roomtide.operators.activity import Activity, days_of_hours
 from roomtide.operators.facilities import OFFICE_WEEKDAYS
-from roomtide.operators.gaps import spread
 from roomtide.operators.health import fault_spells
+from roomtide.operators.partitioning import spread
 from roomtide.operators.visits import quarter_bursts
 from roomtide.session import ship_with_tasks
 from roomtide.sources.workspace import materialize
@@ -100,7 +100,8 @@ def _evidence(firings: DataFrame, activity: Activity, rooms: DataFrame) -> DataF
         .select("room_id", (F.col("hour") * QUARTERS_PER_HOUR).alias("quarter"), "change")
     )
     events = fired.unionByName(changes, allowMissingColumns=True).fillna(0)
-    return events.groupBy("room_id", "quarter").agg(*(F.sum(name).alias(name) for name in ("fired", "trusted", "change")))
+    totals = (F.sum(name).alias(name) for name in ("fired", "trusted", "change"))
+    return events.groupBy("room_id", "quarter").agg(*totals)
 
 
 def _infer_rooms(rooms: pd.DataFrame, first_hour: int, hours: int) -> pd.DataFrame:
@@ -133,7 +134,8 @@ def _infer_rooms(rooms: pd.DataFrame, first_hour: int, hours: int) -> pd.DataFra
         evidence += (working - trusted) * np.log((1 - detection) / (1 - false_trigger))
         occupied, before, stayed = _smooth(np.exp(evidence.clip(-30, 30)), arrival, staying)
         detection = estimate(DETECTION_PRIOR, (occupied * trusted).sum(0), (occupied * working).sum(0))
-        false_trigger = estimate(FALSE_TRIGGER_PRIOR, ((1 - occupied) * trusted).sum(0), ((1 - occupied) * working).sum(0))
+        empty = 1 - occupied
+        false_trigger = estimate(FALSE_TRIGGER_PRIOR, (empty * trusted).sum(0), (empty * working).sum(0))
 
     def by_hour(quarters: np.ndarray) -> np.ndarray:
         return quarters.reshape(hours, QUARTERS_PER_HOUR, len(rooms))

@@ -72,7 +72,8 @@ def baseline_backtest(activity: Activity) -> DataFrame:
 def history_length_curve(activity: Activity, longest: int = 8) -> DataFrame:
     """How well the weekly rate forecasts the final week when it may look back 1 to ``longest`` weeks."""
     lengths = range(1, longest + 1)
-    final_week = Span(max(activity.span.last_hour - HOURS_PER_WEEK + 1, activity.span.first_hour), activity.span.last_hour)
+    span = activity.span
+    final_week = Span(max(span.last_hour - HOURS_PER_WEEK + 1, span.first_hour), span.last_hour)
     days = activity.calendar().withColumns({f"mask_{n}": days_ago("active_mask", n * DAYS_PER_WEEK) for n in lengths})
     hours = each_hour(days.where(F.col("day") >= final_week.first_day)).where(final_week.contains("hour"))
     labels = [earlier_label(f"mask_{n}", n * HOURS_PER_WEEK).alias(f"label_{n}") for n in lengths]
@@ -105,7 +106,8 @@ def markov_forecast(activity: Activity) -> DataFrame:
     days = (
         activity.calendar()
         .withColumn("after_active", F.shiftleft("active_mask", 1).bitwiseOR(carried).bitwiseAND(has_previous))
-        .withColumns({"stayed": active.bitwiseAND(F.col("after_active")), "started": masks.without(active, "after_active")})
+        .withColumn("stayed", active.bitwiseAND(F.col("after_active")))
+        .withColumn("started", masks.without(active, "after_active"))
     )
     last_state = F.when(F.col("day") == span.last_day, masks.bit_at("active_mask", span.last_hour % HOURS_PER_DAY))
     devices = days.groupBy("device").agg(
@@ -147,7 +149,8 @@ def smoothed_rate_forecast(activity: Activity, alphas: Sequence[float] = (0.125,
 
     def smooth(fit: Column, state: Column) -> Column:
         error = state - fit["level"]
-        return F.struct((fit["level"] + F.col("alpha") * error).alias("level"), (fit["loss"] + error * error).alias("loss"))
+        level, loss = fit["level"] + F.col("alpha") * error, fit["loss"] + error * error
+        return F.struct(level.alias("level"), loss.alias("loss"))
 
     start = F.struct(F.get("states", 0).cast("double").alias("level"), F.lit(0.0).alias("loss"))
     fit = F.when(F.array_contains("states", 1), F.aggregate("states", start, smooth)).otherwise(start)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roomtide.operators.activity import active_days, active_hours
 from roomtide.operators.components import component_roots
-from roomtide.operators.gaps import spread
+from roomtide.operators.partitioning import look_up, spread
 from roomtide.sources.workspace import materialize
 
 SIGNATURE_WORDS = [f"word_{number}" for number in range(8)]
@@ -55,11 +55,8 @@ def co_occupancy_groups(
         )
     )
     sizes = grouped.groupBy("group_device").agg(F.sum("copies").alias("group_size"))
-    return (
-        devices.join(grouped, ["building_id", "digest"])
-        .join(materialize(sizes), "group_device")
-        .select("device", "building_id", "links", "group_device", "group_size")
-    )
+    members = look_up(devices.join(grouped, ["building_id", "digest"]), sizes, "group_device")
+    return members.select("device", "building_id", "links", "group_device", "group_size")
 
 
 def _signature() -> list[Column]:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roomtide.operators.partitioning import look_up
 from roomtide.sources.workspace import materialize
 
 
@@ -28,12 +29,12 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to its smallest one."""
     onward = _smallest_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(onward, "root", "left").select("node", F.coalesce("smallest", "root").alias("root"))
+    return look_up(edges, onward, "root", "left").select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node and its smaller neighbours to the smallest of them."""
-    joined = edges.join(_smallest_neighbours(edges), "node")
+    joined = look_up(edges, _smallest_neighbours(edges), "node")
     node = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
     return joined.select(node.alias("node"), F.col("smallest").alias("root")).distinct()
 

@@ -76,7 +76,7 @@ def heating_windows(readings: DataFrame, places: DataFrame, date: Moment) -> Dat
 
 
 def lighting_hours(readings: DataFrame, places: DataFrame) -> DataFrame:
-    """Per room and date: how long lights that stay on for 15 minutes after each motion burn, and how often they start."""
+    """Per room and date: how long lights burn that stay on for 15 minutes after a motion, and how often they start."""
     use = _daily_use(readings.withColumn("time", clock.whole_second("time")), places)
     return use.groupBy("room_id", clock.day_date("day").alias("lit_date")).agg(
         F.sum(clock.seconds_between("from", "until").cast("long")).alias("lit_seconds"),
@@ -116,7 +116,10 @@ def peak_concurrent_rooms(readings: DataFrame, places: DataFrame) -> DataFrame:
     return (
         hours.withColumn("rooms", at_start + F.col("rise"))
         .groupBy(*building_day)
-        .agg(F.max("rooms").alias("peak_rooms"), F.min(F.struct(-F.col("rooms"), "moment"))["moment"].alias("peak_time"))
+        .agg(
+            F.max("rooms").alias("peak_rooms"),
+            F.min(F.struct(-F.col("rooms"), "moment"))["moment"].alias("peak_time"),
+        )
         .select("building_id", clock.day_date("day").alias("use_date"), "peak_rooms", "peak_time")
     )
 

@@ -56,7 +56,9 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     pairs = list(combinations(columns, 2))
     names = [f"'{a}' AS column_a, '{b}' AS column_b" for a, b in pairs]
-    parts = [f"struct({name}, {side(a)} AS a, {side(b)} AS b, {a}_times_{b} AS ab)" for name, (a, b) in zip(names, pairs)]
+    parts = [
+        f"struct({name}, {side(a)} AS a, {side(b)} AS b, {a}_times_{b} AS ab)" for name, (a, b) in zip(names, pairs)
+    ]
     n = F.sum("n")
     covariance = F.sum("ab") - F.sum("a.total") * F.sum("b.total") / n
     spread_a, spread_b = (F.sum(f"{x}.squares") - F.pow(F.sum(f"{x}.total"), 2) / n for x in "ab")

@@ -8,15 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtide.functions.clock import ColumnLike, as_column
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash ``rows`` by ``keys`` into the session's number of shuffle partitions.
-
-    Adaptive execution sizes partitions by the bytes that enter a stage. Ahead of a step that multiplies rows or works
-    long on each, that would leave a few tasks with all the work, so the number is stated.
-    """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+from roomtide.operators.partitioning import spread
 
 
 def fill_gaps(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roomtide.functions import clock, masks
 from roomtide.functions.clock import HOURS_PER_WEEK
 from roomtide.operators.activity import Activity, active_hours
-from roomtide.operators.gaps import spread
+from roomtide.operators.partitioning import spread
 
 STUCK_HOURS = 24
 SILENT_HOURS = 96
@@ -91,7 +91,9 @@ def usage_drift(activity: Activity, period_hours: int = 2 * HOURS_PER_WEEK) -> D
     )
     earlier, recent = F.col("earlier_hours"), F.col("recent_hours")
     differences = F.zip_with(
-        "earlier_counts", "recent_counts", lambda was, now: F.abs(F.try_divide(was, earlier) - F.try_divide(now, recent))
+        "earlier_counts",
+        "recent_counts",
+        lambda was, now: F.abs(F.try_divide(was, earlier) - F.try_divide(now, recent)),
     )
     return devices.select(
         "device",

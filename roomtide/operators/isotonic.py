@@ -13,7 +13,7 @@ from roomtide.sources.workspace import materialize
 
 POOL_COLUMNS = ["first_rank", "last_rank", "forecasts", "positives"]
 BLOCKS_PER_MERGE = 64
-LOOKUP_WIDTH = 1024
+PAGE_SIZE = 1024
 
 ship_with_tasks(__name__)
 
@@ -42,10 +42,10 @@ def calibrate(counts: DataFrame, group: str, block_size: int = 65_536) -> DataFr
         "first_rank",
         "last_rank",
         (F.col("positives") / F.col("forecasts")).alias("calibrated"),
-        F.explode(F.sequence(floor_div("first_rank", LOOKUP_WIDTH), floor_div("last_rank", LOOKUP_WIDTH))).alias("page"),
+        F.explode(F.sequence(floor_div("first_rank", PAGE_SIZE), floor_div("last_rank", PAGE_SIZE))).alias("page"),
     )
     return (
-        ranked.withColumn("page", floor_div("rank", LOOKUP_WIDTH))
+        ranked.withColumn("page", floor_div("rank", PAGE_SIZE))
         .join(lookup, [group, "page"])
         .where(F.col("rank").between(F.col("first_rank"), F.col("last_rank")))
         .select(group, "score", "forecasts", "positives", "calibrated")

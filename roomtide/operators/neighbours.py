@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.clock import floor_div
 from roomtide.operators.activity import active_days, active_hours
-from roomtide.operators.gaps import spread
+from roomtide.operators.partitioning import spread
 from roomtide.operators.ranking import number_rows
 from roomtide.session import ship_with_tasks
 from roomtide.sources.workspace import materialize

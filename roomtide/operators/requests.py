@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roomtide.functions import clock
 from roomtide.functions.clock import HOURS_PER_DAY, HOURS_PER_WEEK, Span
 from roomtide.operators.activity import Activity, days_of_hours, kept_readings
-from roomtide.operators.gaps import spread
+from roomtide.operators.partitioning import spread
 from roomtide.sources.workspace import materialize
 
 
@@ -73,11 +73,10 @@ def horizon_rates(asks: DataFrame, seen: DataFrame, first_hour: int, last_hour:
     """Give each row of ``asks`` (a ``device`` and a ``cutoff``) its 24 hours with their daily and weekly rates.
 
     ``seen`` comes from :meth:`Sightings.by_hour_of_day`. The history runs from ``first_hour`` to ``last_hour``, as far
-    as it precedes the horizon. Joining on the hour of the day as well spreads a much-requested device over 24 keys.
+    as it precedes the horizon. A much-requested device is spread over 24 keys, which Spark can split further.
     """
-    hours = asks.withColumn("hour", F.explode(clock.horizon_hours("cutoff")))
-    keys = ["device", "hour_of_day"]
-    hours = spread(hours.withColumn("hour_of_day", _hour_of_day()), *keys).join(seen, keys, "left")
+    hours = spread(asks, *asks.columns).withColumn("hour", F.explode(clock.horizon_hours("cutoff")))
+    hours = hours.withColumn("hour_of_day", _hour_of_day()).join(seen, ["device", "hour_of_day"], "left")
 
     def rate(period: int) -> Column:
         def counts(sighting: Column) -> Column:
@@ -97,7 +96,7 @@ def horizon_rates(asks: DataFrame, seen: DataFrame, first_hour: int, last_hour:
 
 
 def request_features(requests: DataFrame, readings: DataFrame) -> DataFrame:
-    """The rates of each request's 24 hours, from only the readings that had both happened and arrived by its cut-off."""
+    """The rates of each request's 24 hours, from the readings that had both happened and arrived by its cut-off."""
     sightings = Sightings.from_readings(readings, known_at=F.greatest("time", "received_at"))
     asks = requested_devices(requests).join(sightings.devices(), "device")
     known, span = asks.where(F.col("first_known_at") <= F.col("cutoff")), sightings.span

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.clock import ColumnLike, as_column
 from roomtide.functions.confusion import accuracy
+from roomtide.operators.partitioning import look_up
 from roomtide.operators.ranking import running_totals
 from roomtide.sources.workspace import materialize
 
@@ -16,7 +17,7 @@ from roomtide.sources.workspace import materialize
 SEARCH_STEPS = 9
 
 
-def score_counts(rows: DataFrame, groups: Sequence[str], score: ColumnLike = "score", label: str = "actual") -> DataFrame:
+def score_counts(rows: DataFrame, groups: Sequence[str], score: str = "score", label: str = "actual") -> DataFrame:
     """``positives`` and ``negatives`` per group and distinct ``score``: all that a ROC curve depends on."""
     return combine_counts(rows.withColumns({"positives": F.col(label), "negatives": 1 - F.col(label)}), groups, score)
 
@@ -127,7 +128,7 @@ def compact_roc_curve(rows: DataFrame, group: str) -> DataFrame:
 def _with_quantile_bin(rows: DataFrame, group: str) -> DataFrame:
     levels = F.expr(f"array({', '.join(f'{level / 2**SEARCH_STEPS}D' for level in range(1, 2**SEARCH_STEPS))})")
     cuts = rows.where(F.col("actual") == 0).groupBy(group).agg(F.percentile_approx("score", levels).alias("cuts"))
-    searched = rows.join(materialize(cuts), group).withColumn("below", F.lit(0))
+    searched = look_up(rows, cuts, group).withColumn("below", F.lit(0))
     # A binary search for the number of cuts below the score.
     for step in (2**power for power in reversed(range(SEARCH_STEPS))):
         advance = F.col("cuts")[F.col("below") + (step - 1)] < F.col("score")

@@ -12,8 +12,7 @@ from roomtide.functions.clock import HORIZON_HOURS
 from roomtide.functions.confusion import accuracy, confusion_counts
 from roomtide.functions.draws import DEFAULT_SEED, poisson_count, random_long, random_share
 from roomtide.operators.activity import active_days
-from roomtide.operators.gaps import spread
-from roomtide.sources.workspace import materialize
+from roomtide.operators.partitioning import look_up, spread
 
 
 def has_prediction() -> Column:
@@ -32,13 +31,12 @@ def _is_addressed() -> Column:
 
 def with_actuals(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
     """Add ``actual``: 1 if the row's device has any reading in the hour of its ``time``, else 0."""
-    # A checkpointed side has a known shuffle of its own, which adaptive execution needs to split a hot device and day.
-    return with_actuals_from_days(forecasts, materialize(active_days(readings)))
+    return with_actuals_from_days(forecasts, active_days(readings))
 
 
 def with_actuals_from_days(forecasts: DataFrame, days: DataFrame) -> DataFrame:
     """As :func:`with_actuals`, from day masks. Each forecast row meets at most one of them."""
-    matched = forecasts.withColumn("day", clock.epoch_day("time")).join(days, ["device", "day"], "left")
+    matched = look_up(forecasts.withColumn("day", clock.epoch_day("time")), days, ["device", "day"], "left")
     actual = F.coalesce(masks.bit_at("active_mask", F.hour("time")), F.lit(0))
     return matched.select(*forecasts.columns, actual.alias("actual"))
 

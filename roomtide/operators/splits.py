@@ -72,15 +72,15 @@ def holdout_flag(rows: DataFrame, splits: Sequence[Split], seed: int = DEFAULT_S
     last of them has to be found, so the rows themselves are neither sorted nor shuffled.
     """
     splits = [split for split in splits if split.test_perc > 0]
-    held_out = F.lit(False)
-    if not splits:
-        return held_out
     draw = F.shiftrightunsigned(random_long(seed, "split_name", *KEYS), 64 - DRAW_BITS)
     drawn = select_splits(rows, splits).withColumn("_draw", draw)
-    for name, (last_draw, device, slot) in _last_held_out(drawn, {s.name: s.test_perc for s in splits}).items():
+    last_rows = _last_held_out(drawn, {split.name: split.test_perc for split in splits}) if splits else {}
+
+    held_out = F.when(F.col("split_name").isNull(), False)
+    for name, (last_draw, device, slot) in last_rows.items():
         wins_tie = (F.col("device") < device) | ((F.col("device") == device) & (F.col("hour_slot") <= slot))
-        held_out |= (F.col("split_name") == name) & ((draw < last_draw) | ((draw == last_draw) & wins_tie))
-    return held_out
+        held_out = held_out.when(F.col("split_name") == name, draw < last_draw + wins_tie.cast("long"))
+    return held_out.otherwise(False)
 
 
 def _last_held_out(drawn: DataFrame, shares: Mapping[str, float]) -> dict[str, tuple]:

@@ -12,7 +12,8 @@ occupied AS (
     FROM placed GROUP BY 1, 2, 3
 ),
 week AS (
-    SELECT *, unnest(range(168)) AS place FROM (SELECT DISTINCT building_id, zone_id FROM placed WHERE zone_id IS NOT NULL)
+    SELECT *, unnest(range(168)) AS place
+    FROM (SELECT DISTINCT building_id, zone_id FROM placed WHERE zone_id IS NOT NULL)
 )
 SELECT building_id, zone_id, place::INT AS calendar_hour_of_week, coalesce(observed.hours, 0) AS observed_hours,
        coalesce(occupied.hours, 0) AS occupied_hours, 5 * occupied_hours >= observed_hours AS ventilate
@@ -23,17 +24,21 @@ HEATING_WINDOWS = f"""
 WITH {PLACED},
 occupied AS (SELECT DISTINCT room_id, date_trunc('hour', time) AS time FROM placed),
 history AS (
-    SELECT time, TIMESTAMP '{FORECAST_DATE}' + to_hours(hour(time)) AS target, count(*) OVER (PARTITION BY target) AS weeks
+    SELECT time, TIMESTAMP '{FORECAST_DATE}' + to_hours(hour(time)) AS target,
+           count(*) OVER (PARTITION BY target) AS weeks
     FROM (SELECT unnest(range(min(time), TIMESTAMP '{FORECAST_DATE}', INTERVAL 1 HOUR)) AS time FROM occupied)
     WHERE isodow(time) = isodow(DATE '{FORECAST_DATE}')
 ),
-expected AS (SELECT room_id, target FROM occupied JOIN history USING (time) GROUP BY 1, 2 HAVING 2 * count(*) >= max(weeks)),
+expected AS (
+    SELECT room_id, target FROM occupied JOIN history USING (time) GROUP BY 1, 2 HAVING 2 * count(*) >= max(weeks)
+),
 heated AS (
     SELECT room_id, target - to_hours(early) AS time, max(1 - early) AS is_expected
     FROM (SELECT *, unnest([0, 1]) AS early FROM expected) GROUP BY 1, 2
 ),
 runs AS (SELECT *, time - to_hours(row_number() OVER (PARTITION BY room_id ORDER BY time)) AS run FROM heated)
-SELECT room_id, min(time) AS heat_from, max(time) + INTERVAL 1 HOUR AS heat_until, sum(is_expected)::INT AS expected_hours
+SELECT room_id, min(time) AS heat_from, max(time) + INTERVAL 1 HOUR AS heat_until,
+       sum(is_expected)::INT AS expected_hours
 FROM runs GROUP BY room_id, run
 """
 
@@ -96,7 +101,9 @@ linked AS (
     SELECT a.device, b.device AS other, building_id FROM sized a JOIN sized b USING (building_id, time)
     GROUP BY 1, 2, 3 HAVING 10 * count(*) >= 7 * (max(a.size) + max(b.size) - count(*))
 ),
-reach AS (SELECT device, other FROM linked UNION SELECT r.device, l.other FROM reach r JOIN linked l ON l.device = r.other)
+reach AS (
+    SELECT device, other FROM linked UNION SELECT r.device, l.other FROM reach r JOIN linked l ON l.device = r.other
+)
 SELECT device, building_id, links, group_device, group_size
 FROM (SELECT device, building_id, count(*) - 1 AS links FROM linked GROUP BY 1, 2)
 JOIN (SELECT device, min(other) AS group_device, count(*) AS group_size FROM reach GROUP BY 1) USING (device)

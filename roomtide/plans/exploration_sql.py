@@ -4,7 +4,8 @@ from roomtide.plans.dates import MIDSUMMER_ORIGIN
 from roomtide.plans.shared_sql import KEPT, PANEL, SLOT_FIELDS
 
 TIME_FIELDS = f"""(
-    SELECT time, device, time::DATE AS reading_date, ((isodow(time) - 1) * 24 + hour(time))::INT AS calendar_hour_of_week,
+    SELECT time, device, time::DATE AS reading_date,
+           ((isodow(time) - 1) * 24 + hour(time))::INT AS calendar_hour_of_week,
            date_trunc('hour', time) AS slot_start,
            date_diff('hour', TIMESTAMP '{MIDSUMMER_ORIGIN}', slot_start) AS hour_slot, {SLOT_FIELDS}
     FROM device_activations WHERE time IS NOT NULL
@@ -15,7 +16,9 @@ TABLE_SHAPE = "SELECT count(*) AS total_rows, 4 AS total_columns FROM device_act
 COLUMN_PROFILE = """
 SELECT unnest(['time', 'device', 'device_activated', 'received_at']) AS column_name, unnest([1, 2, 3, 4]) AS column_no,
        unnest(['timestamp_ntz', 'string', 'int', 'timestamp_ntz']) AS data_type, unnest(counts) AS non_null
-FROM (SELECT [count(time), count(device), count(device_activated), count(received_at)] AS counts FROM device_activations)
+FROM (
+    SELECT [count(time), count(device), count(device_activated), count(received_at)] AS counts FROM device_activations
+)
 """
 
 EXPLORE_READINGS = f"""
@@ -23,7 +26,8 @@ SELECT *, (SELECT count(*) FROM device_activations) AS total_rows, 4 AS total_co
 """
 
 READING_VALUE_COUNTS = """
-SELECT device_activated, count(*) AS readings, (row_number() OVER (ORDER BY count(*) DESC, device_activated))::INT AS place
+SELECT device_activated, count(*) AS readings,
+       (row_number() OVER (ORDER BY count(*) DESC, device_activated))::INT AS place
 FROM device_activations WHERE device_activated IS NOT NULL GROUP BY device_activated
 """
 
@@ -41,7 +45,9 @@ FROM {TIME_FIELDS}
 
 GRID_EXTENTS = f"""
 WITH {KEPT},
-slots AS (SELECT *, date_diff('hour', (min(time) OVER ())::DATE::TIMESTAMP, date_trunc('hour', time)) AS slot FROM kept),
+slots AS (
+    SELECT *, date_diff('hour', (min(time) OVER ())::DATE::TIMESTAMP, date_trunc('hour', time)) AS slot FROM kept
+),
 sizes AS (
     SELECT *, min(slot) OVER () AS low, max(slot) OVER () AS high,
            24 * (1 + (epoch_us(max(time) OVER ()) - epoch_us(min(time) OVER ())) // 86400000000) AS n
@@ -52,8 +58,8 @@ extents AS (
            unnest([low, low, 0]) AS first_slot, unnest([high, low + n - 1, n - 1]) AS last_slot
     FROM sizes
 )
-SELECT extent, min(time) AS first_time, max(time) AS last_time, count(DISTINCT device) AS devices, first_slot, last_slot,
-       devices * (last_slot - first_slot + 1) AS panel_rows,
+SELECT extent, min(time) AS first_time, max(time) AS last_time, count(DISTINCT device) AS devices,
+       first_slot, last_slot, devices * (last_slot - first_slot + 1) AS panel_rows,
        count(DISTINCT (device, slot)) FILTER (slot BETWEEN first_slot AND last_slot) AS active_rows,
        count(*) FILTER (slot NOT BETWEEN first_slot AND last_slot) AS lost_readings
 FROM extents GROUP BY extent, first_slot, last_slot

@@ -40,7 +40,7 @@ weeks AS (
     FROM panel GROUP BY 1, 2 HAVING count(*) = 168 AND sum(is_active) > 0
 ),
 shares AS (SELECT device, week_num, hour_of_day, avg(is_active) AS hour_share FROM panel GROUP BY 1, 2, 3),
-indexes AS (SELECT device, week_num, hour_of_day, hour_share / week_share AS value FROM shares JOIN weeks USING (device, week_num))
+indexes AS (SELECT *, hour_share / week_share AS value FROM shares JOIN weeks USING (device, week_num))
 SELECT s.device, s.week_num, s.hour_of_day, count(i.value)::INT AS weeks_used, avg(i.value) AS normalised_rate
 FROM shares s LEFT JOIN indexes i ON i.device = s.device AND i.hour_of_day = s.hour_of_day AND i.week_num < s.week_num
 GROUP BY 1, 2, 3
@@ -73,7 +73,8 @@ known AS (
 ),
 vectors AS (
     SELECT device, hour_slot, type, [0, 1, 2, 3, 4, place] AS places,
-           [hour_of_day, hour_of_week, week_bucket7, daily_activation_rate, weekly_activation_rate, sign(place)] AS numbers,
+           [hour_of_day, hour_of_week, week_bucket7, daily_activation_rate, weekly_activation_rate,
+            sign(place)] AS numbers,
            list_transform(numbers, lambda number: coalesce(number != 0, false)) AS filled
     FROM modelling LEFT JOIN known USING (device)
     WHERE type = 'predict' OR (hour_slot >= 168 AND daily_activation_rate + weekly_activation_rate IS NOT NULL)

@@ -29,7 +29,9 @@ by_hour AS (
     SELECT device, count(*) FILTER (periods_ago = 1) AS earlier, count(*) FILTER (periods_ago = 0) AS recent
     FROM aged GROUP BY device, hour(time)
 ),
-totals AS (SELECT device, sum(earlier)::BIGINT AS earlier_hours, sum(recent)::BIGINT AS recent_hours FROM by_hour GROUP BY 1)
+totals AS (
+    SELECT device, sum(earlier)::BIGINT AS earlier_hours, sum(recent)::BIGINT AS recent_hours FROM by_hour GROUP BY 1
+)
 SELECT device, earlier_hours, recent_hours, (recent_hours - earlier_hours) / 336 AS rate_change,
        sum(abs(earlier / nullif(earlier_hours, 0) - recent / nullif(recent_hours, 0))) / 2 AS shape_shift
 FROM by_hour JOIN totals USING (device) GROUP BY 1, 2, 3

@@ -44,7 +44,7 @@ scored AS (SELECT * FROM judged WHERE addressed AND score BETWEEN 0 AND 1 AND NO
 
 
 def panel(source: str = "device_activations", condition: str = "true") -> str:
-    """The tables ``kept``, ``bounds``, ``devices`` and ``panel`` for the readings of ``source`` that meet a condition."""
+    """The tables ``kept``, ``bounds``, ``devices`` and ``panel`` for the readings that meet a condition."""
     return f"""
 kept AS (SELECT * FROM {source} WHERE time IS NOT NULL AND device IS NOT NULL AND {condition}),
 bounds AS (

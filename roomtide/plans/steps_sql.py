@@ -38,7 +38,9 @@ FROM (SELECT unnest(range(low, low + n)) AS hour_slot FROM size) LEFT JOIN panel
 """
 
 DEVICE_HOUR_GRID = f"WITH {PANEL} SELECT device, time FROM grid"
-GAP_FILL = f"WITH {PANEL} SELECT device, hour_slot, earliest_activation, latest_activation, total_activations FROM panel"
+GAP_FILL = f"""
+WITH {PANEL} SELECT device, hour_slot, earliest_activation, latest_activation, total_activations FROM panel
+"""
 ACTIVE_FLAG = f"WITH {PANEL} SELECT device, hour_slot, total_activations, is_active FROM panel"
 SORT_BY_SLOT = f"WITH {PANEL} SELECT device, hour_slot, is_active FROM panel ORDER BY hour_slot, device"
 
@@ -79,7 +81,8 @@ SELECT split_name, device, hour_slot, is_active FROM hours JOIN listed USING (de
 
 SELECT_FEATURES_LABEL = f"""
 WITH {MODELLING}
-SELECT hour_slot, device, hour_of_day, hour_of_week, week_bucket7, daily_activation_rate, weekly_activation_rate, is_active
+SELECT hour_slot, device, hour_of_day, hour_of_week, week_bucket7, daily_activation_rate, weekly_activation_rate,
+       is_active
 FROM modelling
 """
 

@@ -41,7 +41,9 @@ SELECT device, time AS last_time, received_at AS last_received_at, device_activa
        CASE WHEN time > max(time) OVER () - INTERVAL 15 MINUTE THEN 'occupied'
             WHEN time <= max(time) OVER () - INTERVAL 96 HOUR THEN 'offline' ELSE 'free' END AS status
 FROM kept
-QUALIFY row_number() OVER (PARTITION BY device ORDER BY time DESC, received_at DESC, device_activated DESC NULLS LAST) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY device ORDER BY time DESC, received_at DESC, device_activated DESC NULLS LAST
+) = 1
 """
 
 STREAM_BUILDING_OCCUPANCY = f"""
@@ -84,7 +86,8 @@ bodies AS (
     ) AS body
     FROM entries GROUP BY request_id
 )
-SELECT request_id, (count(*) FILTER (known))::INT AS known_devices, (count(*) FILTER (NOT known))::INT AS unknown_devices,
+SELECT request_id, (count(*) FILTER (known))::INT AS known_devices,
+       (count(*) FILTER (NOT known))::INT AS unknown_devices,
        CASE WHEN requests.cutoff IS NOT NULL THEN '[' || coalesce(any_value(body), '') || ']' END AS answer
 FROM requests LEFT JOIN asks USING (request_id) LEFT JOIN bodies USING (request_id) GROUP BY request_id, requests.cutoff
 """

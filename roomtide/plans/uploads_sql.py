@@ -3,6 +3,7 @@
 from roomtide.plans.shared_sql import ROLLUP_MEASURES
 
 _LINE = ",".join(['("(?:[^"]|"")*"|[^,"]*)'] * 3)
+_TIME = "[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 CHECKED = f"""
 lines AS (SELECT DISTINCT * FROM activation_lines),
@@ -25,8 +26,8 @@ named AS (
 ),
 checked AS (
     SELECT file_id, line_no,
-           CASE WHEN regexp_full_match(time_text, '[0-9]{{4}}-[0-9][0-9]-[0-9][0-9][ T]([01][0-9]|2[0-3])(:[0-5][0-9]){{2}}')
-                 AND time_text NOT LIKE '0000%' THEN try_cast(time_text AS TIMESTAMP) END AS time,
+           CASE WHEN regexp_full_match(time_text, '{_TIME}') AND time_text NOT LIKE '0000%'
+                THEN try_cast(time_text AS TIMESTAMP) END AS time,
            device,
            CASE WHEN regexp_full_match(value_text, '-?[0-9]+') THEN try_cast(value_text AS INT) END AS device_activated,
            CASE WHEN header IS NULL THEN 'bad_header'

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
+from roomtide.sources.workspace import fresh_name
+
 
 class Folder:
     """A folder seen through Hadoop's file system API. All names are relative to it."""
@@ -14,6 +14,7 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._reserved: set[str] = set()
 
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -36,7 +37,7 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears complete or not at all. Fails if it exists."""
-        draft = self._resolve(f"{name}.{uuid.uuid4().hex}.draft")
+        draft = self._resolve(fresh_name(f"{name}.draft"))
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
@@ -45,9 +46,17 @@ class Folder:
         if self.exists(name) or not self._files.rename(draft, self._resolve(name)):
             raise FileExistsError(f"{self.path_of(name)} was written by another job")
 
-    def remove(self, name: str) -> None:
-        """Remove a subfolder that the caller itself created in this run."""
-        self._files.delete(self._resolve(name), True)
+    def reserve(self, prefix: str) -> str:
+        """The name of a new subfolder for the caller to write."""
+        name = fresh_name(prefix)
+        self._reserved.add(name)
+        return name
+
+    def discard_reserved(self, keep: set[str]) -> None:
+        """Remove the subfolders that this object has reserved, except those to ``keep``, and nothing else."""
+        for name in self._reserved - keep:
+            self._files.delete(self._resolve(name), True)
+        self._reserved &= keep
 
     def _resolve(self, name: str):
         return self._hadoop_path(self.path_of(name))

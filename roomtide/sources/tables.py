@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-MAX_CONFIGS = 10_000
+MAX_CONFIGS = 1_000
 
 SCHEMAS = {
     "device_activations": "time timestamp_ntz, device string, device_activated int, received_at timestamp_ntz",

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from roomtide.session import small_table
 from roomtide.sources.folders import Folder
-from roomtide.sources.workspace import fresh_name, materialize
+from roomtide.sources.workspace import materialize
 
 COMMITS = "_commits"
 WHOLE_TABLE = ""
@@ -53,7 +53,6 @@ class VersionedTable:
         self._options = dict(options or {})
         self._read_options = {**self._options, **(read_options or {})}
         self._rebalance = rebalance
-        self._own_versions: set[str] = set()
         commits = [name for name in self._folder.names(COMMITS) if name.endswith(".json")]
         self._commit = {"version": 0, "partitions": {}, "properties": {}}
         if commits:
@@ -128,13 +127,12 @@ class VersionedTable:
         return [self._folder.path_of(name) for name in sorted(versions - _versions_in(self._commit))]
 
     def _write(self, rows: DataFrame, split_by: Sequence[str] = ()) -> dict[str, list[str]]:
-        version = fresh_name(f"v{self.version + 1:08d}")
+        version = self._folder.reserve(f"v{self.version + 1:08d}")
         if self._partition is not None:
             rows = rows.withColumn("_part", self._partition.cast("string"))
             rows = rows.hint("rebalance", "_part") if self._rebalance else rows
             split_by = ["_part", *split_by]
         rows.write.save(self._folder.path_of(version), self._format, partitionBy=list(split_by), **self._options)
-        self._own_versions.add(version)
         if self._partition is None:
             return {WHOLE_TABLE: [version]}
         written = (name for name in self._folder.names(version) if name.startswith("_part="))
@@ -149,11 +147,8 @@ class VersionedTable:
         }
         self._folder.create_text(f"{COMMITS}/{commit['version']:08d}.json", json.dumps(commit, indent=1))
         # The previous version stays for readers that are still at work on it.
-        expired = self._own_versions - _versions_in(commit) - _versions_in(self._commit)
+        self._folder.discard_reserved(keep=_versions_in(commit) | _versions_in(self._commit))
         self._commit = commit
-        for version in expired:
-            self._folder.remove(version)
-        self._own_versions -= expired
         return self
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import astuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,7 +37,7 @@ class RateForecast(StreamJob):
         # The counters go first: they must see the masks as they were before this batch.
         if is_pending(self.counters, batch_id):
             span = Span(*self.counters.properties.get("span", ())).union(arrived.span)
-            self.counters.replace(self._counters_with(arrived), batch_id=batch_id, span=[span.first_hour, span.last_hour])
+            self.counters.replace(self._counters_with(arrived), batch_id=batch_id, span=astuple(span))
         if is_pending(self.days, batch_id):
             self.days.upsert(arrived.days, combine_days, batch_id=batch_id)
         if is_pending(self.forecast, batch_id):
@@ -58,7 +60,8 @@ class RateForecast(StreamJob):
 
     def _forecast(self) -> DataFrame:
         span, counters = Span(*self.counters.properties["span"]), self.counters.read()
-        hours = hour_grid(counters.select("device").distinct(), span.following()).withColumn("hour_of_day", F.hour("time"))
+        devices = counters.select("device").distinct()
+        hours = hour_grid(devices, span.following()).withColumn("hour_of_day", F.hour("time"))
         same_hour = counters.withColumn("hour_of_day", F.pmod("hour_of_week", HOURS_PER_DAY))
         same_weekday = F.col("hour_of_week") == clock.calendar_hour_of_week("hour")
 
@@ -144,7 +147,8 @@ class RequestAnswers(StreamJob):
         known = F.col("first_known_at").isNotNull()
         asks = requested_devices(requests).join(self.devices, "device", "left")
         counts = asks.groupBy("request_id").agg(
-            F.count_if(known).cast("int").alias("known_devices"), F.count_if(~known).cast("int").alias("unknown_devices")
+            F.count_if(known).cast("int").alias("known_devices"),
+            F.count_if(~known).cast("int").alias("unknown_devices"),
         )
         # An answer holds 24 entries for each name in the request's own list, which was a single row to begin with.
         answers = (

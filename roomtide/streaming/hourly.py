@@ -10,7 +10,7 @@ from roomtide.functions.clock import HOURS_PER_DAY, Span
 from roomtide.operators.gaps import fill_gaps
 from roomtide.operators.panel import combine_rollups, hourly_rollup, timed_rollup
 from roomtide.sources.workspace import materialize
-from roomtide.streaming.job import StreamJob, is_pending
+from roomtide.streaming.job import StreamJob, dates_from, is_pending
 
 
 class HourlyRollup(StreamJob):
@@ -51,7 +51,8 @@ class HourlyPanel(StreamJob):
             hour = clock.epoch_hour("hour_start")
             stored = self.panel.read(map(clock.day_name, [changed.first_day - 1, *changed.days]))
             needed = (hour == changed.origin - 1) | ((hour >= changed.origin) & (F.col("is_active") == 1))
-            active = stored.where(needed).select("device", (hour - F.col("idle_hours")).alias("hour")).union(active).distinct()
+            stored_active = stored.where(needed).select("device", (hour - F.col("idle_hours")).alias("hour"))
+            active = stored_active.union(active).distinct()
 
         hours = fill_gaps(active, "device", "hour", F.greatest("source_step", F.lit(changed.origin)), changed.last_hour)
         idle_hours = F.col("hour") - F.col("source_step")
@@ -86,9 +87,10 @@ class UnexpectedActivity(HourlyRollup):
         if is_pending(self.first_seen, batch_id):
             hours = self.rollup.read(touched).select("device", F.col("hour_start").alias("first_hour"))
             hours = hours.union(self.first_seen.read()) if self.first_seen.exists else hours
-            self.first_seen.replace(hours.groupBy("device").agg(F.min("first_hour").alias("first_hour")), batch_id=batch_id)
+            earliest = hours.groupBy("device").agg(F.min("first_hour").alias("first_hour"))
+            self.first_seen.replace(earliest, batch_id=batch_id)
         if is_pending(self.alerts, batch_id):
-            dates = [date for date in self.rollup.partitions if touched and date >= touched[0]]
+            dates = dates_from(self.rollup, clock.day_of(touched[0])) if touched else []
             self.alerts.replace_partitions(self._alerts_on(dates), dates, batch_id=batch_id)
 
     def result(self) -> DataFrame:
@@ -96,7 +98,7 @@ class UnexpectedActivity(HourlyRollup):
 
     def _alerts_on(self, dates: list[str]) -> DataFrame:
         first_day = clock.day_of(dates[0]) if dates else 0
-        needed = [date for date in self.rollup.partitions if dates and clock.day_of(date) >= first_day - self.quiet_days]
+        needed = dates_from(self.rollup, first_day - self.quiet_days) if dates else []
         quiet_since = F.col("hour_start") - clock.minutes(self.quiet_days * HOURS_PER_DAY * 60)
         same_hour = Window.partitionBy("device", F.hour("hour_start")).orderBy("hour_start")
         return (

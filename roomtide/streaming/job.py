@@ -9,10 +9,12 @@ replays after a stop changes each table exactly once.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from roomtide.functions.clock import day_of
 from roomtide.sources.versioned import VersionedTable
 
 
@@ -42,10 +44,15 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
-    def table(self, name: str, partition: Column | None = None, **layout) -> VersionedTable:
+    def table(self, name: str, partition: Column | None = None, **layout: Any) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}", partition, **layout)
 
 
 def is_pending(table: VersionedTable, batch_id: int) -> bool:
     """Whether ``table`` has yet to take in this batch."""
     return table.properties.get("batch_id", -1) < batch_id
+
+
+def dates_from(table: VersionedTable, first_day: int) -> list[str]:
+    """The partitions of a table by date, from an epoch day on."""
+    return [date for date in table.partitions if day_of(date) >= first_day]

@@ -11,7 +11,7 @@ from roomtide.operators.activity import kept_readings
 from roomtide.operators.health import SILENT_HOURS
 from roomtide.operators.visits import longest_pause, merge_bursts, quarter_bursts
 from roomtide.sources.workspace import materialize
-from roomtide.streaming.job import StreamJob, is_pending
+from roomtide.streaming.job import StreamJob, dates_from, is_pending
 
 
 class OccupancySessions(StreamJob):
@@ -30,7 +30,7 @@ class OccupancySessions(StreamJob):
             return
         bursts = materialize(quarter_bursts(batch).drop("quarter"))
         first_day = bursts.agg(clock.epoch_day(F.min("start") - longest_pause())).first()[0]
-        reached = [date for date in self.sessions.partitions if first_day is not None and clock.day_of(date) >= first_day]
+        reached = [] if first_day is None else dates_from(self.sessions, first_day)
         if reached:
             bursts = self.sessions.read(reached).toDF(*bursts.columns).union(bursts)
         sessions = merge_bursts(bursts, ["device"]).toDF("device", "session_start", "session_end", "readings")
@@ -54,10 +54,12 @@ class DeviceStatus(StreamJob):
         if not is_pending(self.board, batch_id):
             return
         columns = ["last_time", "last_received_at", "last_activated"]
-        readings = kept_readings(batch).select("device", "time", "received_at", "device_activated").toDF("device", *columns)
+        readings = kept_readings(batch).select("device", "time", "received_at", "device_activated")
+        readings = readings.toDF("device", *columns)
         if self.board.exists:
             readings = self.board.read().drop("status").union(readings)
-        latest = materialize(readings.groupBy("device").agg(F.max(F.struct(*columns)).alias("last")).select("device", "last.*"))
+        last = F.max(F.struct(*columns)).alias("last")
+        latest = materialize(readings.groupBy("device").agg(last).select("device", "last.*"))
 
         now = latest.agg(F.max("last_time")).first()[0] or clock.EPOCH
         silence = clock.wall_clock(now) - F.col("last_time")

@@ -102,7 +102,7 @@ def upload_lines() -> list[tuple]:
     files = [
         [HEADER, good, good, None, "", "2016-07-20T05:30:00,stuck,-7", "2016-03-27 02:30:00,desk,1", ",,", HEADER],
         ["device,device_activated,time", '"hall, ""east""\\wall",007,"2016-09-05 09:00:00"', '"","",""', " x ,,"],
-        [HEADER, good + ",more", good[:12], '2016-09-04 10:00:00,"desk,1', '2016-09-04 10:00:00,de"sk,1', '"' + "x" * 50_000],
+        [HEADER, good + ",more", good[:12], good.replace("de", '"de'), good.replace("de", 'de"'), '"' + "x" * 50_000],
         [HEADER, *(f"{time},desk,1" for time in ("2016-02-30 00:00:00", "2016-09-04 24:00:00", "2016-09-04 10:00:60"))],
         [HEADER, *(f"{time},desk,on" for time in ("2016-9-4 10:00:00", " 2016-09-04 10:00:00", "2016-09-04", "now"))],
         [HEADER, *(good[:-1] + value for value in ("2147483648", "-2147483648", "+1", "1.0", " 1", "-", "١", "1\n"))],
@@ -125,16 +125,18 @@ def requests_for(cutoffs: list[str | None]) -> list[tuple]:
 
 
 def awkward_tables() -> dict[str, list[tuple]]:
-    cutoffs = [at("2016-08-07 23:59:59"), at("2016-08-07 23:59:59"), at("2016-08-08 14:00:00"), at("2016-08-09 09:30:00")]
+    cutoffs = [at("2016-08-07 23:59:59")] * 2 + [at("2016-08-08 14:00:00"), at("2016-08-09 09:30:00")]
+    forecast_devices = ["desk", "far", "two\nlines", "line\rend", "#1", "a ", "\t", None, *ODD_NAMES]
+    early = [None, "2016-06-01", "2016-07-06 09:10"]
     rates = ["daily_activation_rate", "weekly_activation_rate"]
     return {
         "device_activations": awkward_readings(),
         "activation_lines": upload_lines(),
         "rooms": ROOMS,
         "device_rooms": DEVICE_ROOMS,
-        "submitted_forecasts": forecasts_for(cutoffs, ["desk", "far", "two\nlines", "line\rend", "#1", "a ", "\t", None, *ODD_NAMES]),
+        "submitted_forecasts": forecasts_for(cutoffs, forecast_devices),
         "forecast_requests": requests_for(
-            [None, "2016-06-01", "2016-07-06 09:10", "2016-08-09 10:00", "2016-08-22 10:20:30", "2016-08-31 20:00:01", "2018-12-02 14:30"]
+            [*early, "2016-08-09 10:00", "2016-08-22 10:20:30", "2016-08-31 20:00:01", "2018-12-02 14:30"]
         ),
         "split_configs": [
             ("all", None, None, None, None, None),
@@ -169,7 +171,7 @@ def short_tables() -> dict[str, list[tuple]]:
     times = ["01:10:00", "01:59:59", "02:00:00", "02:30:00", "03:05:00", "05:00:00"]
     return {
         **awkward_tables(),
-        "device_activations": [reading(f"2016-03-27 {time}", device) for time, device in zip(times, ["desk", "far"] * 3)],
+        "device_activations": [reading(f"2016-03-27 {time}", name) for time, name in zip(times, ["desk", "far"] * 3)],
         "submitted_forecasts": forecasts_for([at("2016-03-27 01:30:00")], ["desk", "far"]),
         "forecast_requests": requests_for(["2016-03-27 01:30", "2016-03-27 02:00", "2016-04-03 00:00"]),
     }

@@ -142,6 +142,10 @@ def auc(scores: pd.Series, labels: pd.Series) -> float:
     return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
+def squared_error(estimates: pd.Series, truth: pd.Series) -> float:
+    return ((estimates - truth) ** 2).mean()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [(value is None, str(value)) for value in row if not isinstance(value, float | list)]
     return exact, [round(value, 7) for value in row if isinstance(value, float)]

@@ -16,7 +16,7 @@ from roomtide.plans.shared_sql import ACTIVE, modelling
 from roomtide.sources.tables import load_readings
 from roomtide.sources.versioned import read_published
 from tests.samples import CUTOFF, ODD_NAMES
-from tests.support import QUERIES, auc, frame, rows_of, sql_frame, sql_of
+from tests.support import QUERIES, auc, frame, rows_of, sql_frame, sql_of, squared_error
 
 
 def training_frame(data_dir, features=DEFAULT_FEATURES):
@@ -29,19 +29,22 @@ def test_holdout_evaluation(spark, small_dir, tmp_path):
     rows = sql_frame(small_dir, sql_of("hourly_panel")).query("168 <= hour_slot <= 1320")
     test_rows = math.ceil(len(rows) / 5)
     assert result[:3] == (len(rows) - test_rows, test_rows, rows.is_active.sum())
-    by_hour, by_both = (rows.groupby(keys).is_active.transform("mean") for keys in ("hour_of_week", ["hour_of_week", "device"]))
+    by_hour = rows.groupby("hour_of_week").is_active.transform("mean")
+    by_both = rows.groupby(["hour_of_week", "device"]).is_active.transform("mean")
     assert auc(by_hour, rows.is_active) <= result.auc <= auc(by_both, rows.is_active)
 
     held_out = frame(read_published(spark, f"{tmp_path}/held_out"))
     curve = frame(read_published(spark, f"{tmp_path}/roc_curve")).sort_values("point_no")
-    assert [auc(held_out.probability, held_out.is_active), np.trapezoid(curve.tpr, curve.fpr)] == pytest.approx([result.auc] * 2)
+    assert auc(held_out.probability, held_out.is_active) == pytest.approx(result.auc)
+    assert np.trapezoid(curve.tpr, curve.fpr) == pytest.approx(result.auc)
 
 
 def test_bad_configurations_do_not_stop_the_others(spark, awkward_dir):
     found = frame(QUERIES["fit_configured_models"](spark, awkward_dir)).set_index("config_name")
     assert found.groupby("status").groups.keys() == {"fitted", "untrainable", "invalid"}
     assert set(found.index[found.status == "untrainable"]) == {"too_early", "no_rows"}
-    assert set(found.index[found.status == "invalid"]) == {"leaky", "null_feature", "no_features", "no_class", "lost_split"}
+    invalid = {"leaky", "null_feature", "no_features", "no_class", "lost_split"}
+    assert set(found.index[found.status == "invalid"]) == invalid
     assert found[found.status != "fitted"].drop(columns="status").isna().all(axis=None)
     assert found.eval_rows["boosted"] == 0 and math.isnan(found.auc["boosted"])
     assert found.auc["all_held_out"] == 0.5
@@ -59,14 +62,14 @@ def test_tuning_finds_and_saves_the_best_forest(spark, small_dir, tmp_path):
     found = frame(reports.tune_forest(activity, str(tmp_path)))
     rows = training_frame(small_dir)
     later = rows[rows.hour_slot > 1320]
-    assert (len(found), set(found.train_rows), set(found.validation_rows)) == (6, {len(rows) - len(later)}, {len(later)})
+    assert list(zip(found.train_rows, found.validation_rows)) == [(len(rows) - len(later), len(later))] * 6
     (best,) = found[found.is_best].itertuples()
     assert best.auc == found.auc.max()
     assert found.auc.min() >= auc(later.weekly_activation_rate, later.is_active) - 0.01
 
     model, notes = OccupancyModel.load(spark, str(tmp_path))
     assert (model.classifier.getNumTrees, model.classifier.getMaxDepth()) == (best.n_estimators, best.max_depth)
-    assert (notes["n_estimators"], notes["max_depth"], notes["origin"]) == (best.n_estimators, best.max_depth, "2016-07-01")
+    assert notes == dict(origin="2016-07-01", n_estimators=best.n_estimators, max_depth=best.max_depth, auc=best.auc)
 
 
 def test_history_features_add_to_the_calendar(spark, small_dir):
@@ -84,7 +87,8 @@ def test_unseen_devices_are_served_as_well_as_by_the_weekly_rate(spark, awkward_
     rows = training_frame(awkward_dir)
     rows["right"] = (rows.weekly_activation_rate >= 0.5) == rows.is_active
     expected = rows.groupby("device").agg({"hour_slot": "count", "is_active": "sum", "right": "sum"}).reset_index()
-    assert found[["device", "hours", "active_hours", "baseline_correct"]].to_numpy().tolist() == expected.to_numpy().tolist()
+    counted = found[["device", "hours", "active_hours", "baseline_correct"]]
+    assert counted.to_numpy().tolist() == expected.to_numpy().tolist()
     assert found.fold.tolist() == [number % 3 for number in range(len(found))]
     assert found.correct_hours.sum() >= found.baseline_correct.sum() - 0.01 * len(rows)
 
@@ -99,7 +103,7 @@ def test_walk_forward_uses_each_cutoffs_own_history(spark, awkward_dir, tmp_path
     found = frame(reports.walk_forward_backtest(history, BACKTEST_CUTOFFS, str(tmp_path)))
     active = set(sql_frame(awkward_dir, f"WITH {ACTIVE} FROM active").itertuples(index=False, name=None))
     assert found.actual.tolist() == [int(key in active) for key in zip(found.device, found.time)]
-    assert ((found.probability - found.actual) ** 2).mean() <= ((found.weekly_activation_rate - found.actual) ** 2).mean()
+    assert squared_error(found.probability, found.actual) <= squared_error(found.weekly_activation_rate, found.actual)
 
     scores = frame(read_published(spark, str(tmp_path))).set_index("cutoff")
     columns = ["device", "time", "weekly_activation_rate"]

@@ -24,13 +24,25 @@ from roomtide.sources.csv_files import forecast_csv, write_readings_csv
 from roomtide.sources.tables import load_readings, load_table
 from roomtide.sources.versioned import VersionedTable
 from tests.samples import CUTOFF, awkward_readings, is_scheduled, weekly_schedule
-from tests.support import HOUR, QUERIES, assert_same_rows, at, frame, lines_in, readings, rows_of, scrambled, sql_frame
+from tests.support import (
+    HOUR,
+    QUERIES,
+    assert_same_rows,
+    at,
+    frame,
+    lines_in,
+    readings,
+    rows_of,
+    scrambled,
+    sql_frame,
+    squared_error,
+)
 
 NEXT_DAY = [at("2016-09-01") + lead * HOUR for lead in range(24)]
 
 
 def beside_truth(found, data_dir, cutoff=CUTOFF, source="device_activations", tables=""):
-    """A forecast with the ``rate`` of the same hour in earlier weeks and the ``actual``; its keys must be exactly right."""
+    """A forecast with each row's weekly ``rate`` and ``actual``. Its keys must be exactly right."""
     truth = sql_frame(
         data_dir,
         f"""WITH {tables} {modelling(cutoff, source)}
@@ -66,13 +78,14 @@ def test_the_default_forest_rivals_the_weekly_rate(spark, medium_dir):
     rows = beside_truth(frame(QUERIES["forecast_probabilities"](spark, medium_dir)), medium_dir)
     assert_rivals_the_weekly_rate(rows)
     assert (rows.activation_predicted == (rows.probability > 0.5)).all()
-    assert ((rows.probability - rows.actual) ** 2).mean() <= ((rows.rate - rows.actual) ** 2).mean() + 0.005
+    assert squared_error(rows.probability, rows.actual) <= squared_error(rows.rate, rows.actual) + 0.005
 
 
 def test_the_nightly_forecast_rivals_the_weekly_rate(spark, medium_dir):
     both = f"""{CHECKED}, both_sources AS (
         SELECT time, device, device_activated FROM device_activations UNION ALL
-        SELECT time, device, device_activated FROM accepted WHERE time >= (SELECT min(time) FROM device_activations)),"""
+        SELECT time, device, device_activated FROM accepted WHERE time >= (SELECT min(time) FROM device_activations)
+    ),"""
     found = frame(QUERIES["nightly_forecast_cycle"](spark, medium_dir))
     rows = beside_truth(found, medium_dir, NIGHTLY_CUTOFF, "both_sources", both)
     assert rows.weekly_activation_rate.to_numpy() == pytest.approx(rows.rate.to_numpy())
@@ -110,7 +123,7 @@ def test_a_loaded_model_scores_alike_and_serves_new_devices_on_its_own_axis(spar
 
 def test_coin_flips_are_fair_and_seeded_by_the_number_of_readings(spark):
     rows = [("2016-08-01 10:00", f"device_{number}") for number in range(300)]
-    flips = frame(rules.random_baseline(readings(spark, rows), CUTOFF)).sort_values(["device", "time"], ignore_index=True)
+    flips = frame(rules.random_baseline(readings(spark, rows), CUTOFF).orderBy("device", "time"))
     assert flips.time.tolist() == NEXT_DAY * 300
     by_device = flips.activation_predicted.to_numpy().reshape(300, 24)
     for share in (by_device, by_device[:, 1:] == by_device[:, :-1]):
@@ -130,7 +143,8 @@ def test_a_request_gets_the_features_of_a_forecast_at_its_cutoff(spark, awkward_
     sightings = Sightings.from_readings(history, F.col("time"))
     asks = sightings.with_history_end(small_table(spark, [("far", at(cutoff))], "device string, cutoff timestamp_ntz"))
     found = horizon_rates(asks, sightings.by_hour_of_day(), sightings.span.first_hour, "last_hour")
-    assert_same_rows(found.select("time", *SEASONAL_RATES), expected.where("device = 'far'").select("time", *SEASONAL_RATES))
+    columns = ["device", "time", *SEASONAL_RATES]
+    assert_same_rows(found.select(columns), expected.where("device = 'far'").select(columns))
 
 
 def test_each_request_gets_one_document_with_its_refusals(spark, awkward_dir, tmp_path):
@@ -198,16 +212,26 @@ def test_predicted_levels_beat_their_baseline(spark, request, tables):
         SELECT device, hour_of_day, avg(ln(1 + coalesce(readings, 0))) AS expected
         FROM panel LEFT JOIN hourly USING (device, time) WHERE isodow(time) = 4 GROUP BY 1, 2""",
     )
-    levels = "SELECT device, date_trunc('hour', time) AS time, ln(1 + count(*)) AS level FROM device_activations GROUP BY 1, 2"
+    levels = f"WITH {panel()} SELECT device, time, ln(1 + readings) AS level FROM hourly"
     found = frame(linear.activity_level_forecast(load_readings(spark, data_dir), CUTOFF))
-    rows = found.assign(hour_of_day=found.time.dt.hour).merge(history, "left").merge(sql_frame(data_dir, levels), "left")
+    found["hour_of_day"] = found.time.dt.hour
+    rows = found.merge(history, "left").merge(sql_frame(data_dir, levels), "left")
     rows = rows.fillna({"expected": 0, "level": 0})
     assert rows.groupby("device").time.agg(sorted).tolist() == [list(pd.to_datetime(NEXT_DAY))] * rows.device.nunique()
     assert rows.baseline_level.to_numpy() == pytest.approx(rows.expected.to_numpy())
     assert (rows.predicted_level >= 0).all()
-    assert ((rows.predicted_level - rows.level) ** 2).mean() <= ((rows.baseline_level - rows.level) ** 2).mean()
-
-
-@pytest.mark.parametrize("name", ["per_building_forecast", "activity_level_forecast", "random_baseline", "stream_model_retraining"])
+    assert squared_error(rows.predicted_level, rows.level) <= squared_error(rows.baseline_level, rows.level)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "per_building_forecast",
+        "activity_level_forecast",
+        "random_baseline",
+        "walk_forward_backtest",
+        "stream_model_retraining",
+    ],
+)
 def test_no_readings_give_no_forecast(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).isEmpty()

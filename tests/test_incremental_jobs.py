@@ -15,15 +15,7 @@ from roomtide.plans.dates import NIGHTLY_CUTOFF
 from roomtide.sources.tables import load_readings, load_table
 from roomtide.sources.versioned import VersionedTable
 from tests.samples import CUTOFF, weekly_schedule
-from tests.support import (
-    assert_same_rows,
-    frame,
-    readings,
-    rows_of,
-    run_sql,
-    sql_of,
-    stopping_before_commit,
-)
+from tests.support import assert_same_rows, frame, readings, rows_of, run_sql, sql_of, stopping_before_commit
 
 
 @pytest.fixture

@@ -67,7 +67,7 @@ def test_only_the_seasonal_rates_reach_across_a_gap_of_years(spark):
 def test_a_reading_at_a_cutoff_on_the_hour_keeps_its_device_but_labels_nothing(spark):
     rows = frame(modelling_table(readings(spark, [*FOUR_READINGS, ("2016-07-03", "late")]), "2016-07-03 00:00:00"))
     assert not rows.duplicated(list(KEYS)).any()
-    assert rows[rows.type == "predict"].groupby("device").size().to_dict() == {"device_1": 24, "device_2": 24, "late": 24}
+    assert rows[rows.type == "predict"].device.value_counts().to_dict() == {"device_1": 24, "device_2": 24, "late": 24}
     assert rows[rows.device == "late"].is_active.sum() == 0
 
 
@@ -80,10 +80,13 @@ def test_no_feature_depends_on_its_own_or_a_later_label(spark):
 
 def test_features_ignore_order_and_partitioning_to_the_last_digit(spark):
     rows = awkward_readings()
-    assert rows_of(modelling_table(scrambled(spark, rows), CUTOFF)) == rows_of(modelling_table(readings(spark, rows), CUTOFF))
+    expected = rows_of(modelling_table(readings(spark, rows), CUTOFF))
+    assert rows_of(modelling_table(scrambled(spark, rows), CUTOFF)) == expected
 
 
-@pytest.mark.parametrize("name, source, count", [("sample_modelling_rows", "modelling_table", 10), ("sample_rows", "hourly_panel", 5)])
+@pytest.mark.parametrize(
+    "name, source, count", [("sample_modelling_rows", "modelling_table", 10), ("sample_rows", "hourly_panel", 5)]
+)
 def test_samples_are_distinct_rows_of_their_table(spark, awkward_dir, name, source, count):
     drawn = QUERIES[name](spark, awkward_dir)
     rows = rows_of(drawn)

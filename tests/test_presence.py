@@ -32,7 +32,8 @@ def labels(spark):
                 if time >= DEATH:
                     chance = {"0a": 0, "0b": 0, "1a": 1}.get(f"{room}{sensor}", chance)
                 rows += [(time, f"{room}{sensor}")] * (draw.random() < chance)
-    places = small_table(spark, [(f"{room}{sensor}", room) for room in range(5) for sensor in "ab"], "device string, room_id bigint")
+    sensors = [(f"{room}{sensor}", room) for room in range(5) for sensor in "ab"]
+    places = small_table(spark, sensors, "device string, room_id bigint")
     hours = pd.DataFrame(truth, columns=["room_id", "hour_start", "truth"]).groupby(["room_id", "hour_start"]).max()
     found = frame(hidden_presence(readings(spark, rows), places))
     return found.merge(hours.reset_index(), validate="1:1")

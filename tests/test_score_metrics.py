@@ -26,7 +26,7 @@ def noisy_scores():
     chance = random.random(6000)
     actual = (random.random(6000) < chance**2).astype("int32")
     scores = {"fine": chance, "crowded": 0.5 + chance * 1e-9, "tied": np.where(abs(chance - 0.5) < 0.17, 0.5, chance)}
-    return pd.concat(pd.DataFrame({"predictor": name, "score": score, "actual": actual}) for name, score in scores.items())
+    return pd.DataFrame({**scores, "actual": actual}).melt("actual", var_name="predictor", value_name="score")
 
 
 def test_roc_with_a_tie(spark):
@@ -66,7 +66,8 @@ def assert_close_to_true_curves(found, scored):
 
 
 def test_compact_curve_follows_crowded_and_tied_scores(spark, noisy_scores):
-    assert_close_to_true_curves(frame(roc.compact_roc_curve(spark.createDataFrame(noisy_scores), "predictor")), noisy_scores)
+    found = frame(roc.compact_roc_curve(spark.createDataFrame(noisy_scores), "predictor"))
+    assert_close_to_true_curves(found, noisy_scores)
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir", "empty_dir"])

@@ -33,14 +33,17 @@ from tests.support import (
 def families_dir(spark, tmp_path_factory):
     """300 devices whose hours are variations of 15 themes of very different sizes, and 150 copies of one of them."""
     draw = random.Random(4)
-    themes = [set(draw.sample(range(400), size)) for size in (1, 2, 3, 7, 10, 10, 17, 30, 30, 50, 60, 80, 100, 150, 250)]
+    sizes = (1, 2, 3, 7, 10, 10, 17, 30, 30, 50, 60, 80, 100, 150, 250)
+    themes = [set(draw.sample(range(400), size)) for size in sizes]
     hour_sets = [
         theme ^ set(draw.sample([*theme, *draw.sample(range(400), len(theme))], draw.randint(0, len(theme) // 3)))
         for theme in themes * 20
     ] + [themes[4]] * 150
     return write_tables(
         tmp_path_factory.mktemp("families"),
-        device_activations=[reading(at("2016-07-01") + h * HOUR, f"d{n}") for n, hours in enumerate(hour_sets) for h in hours],
+        device_activations=[
+            reading(at("2016-07-01") + hour * HOUR, f"d{n}") for n, hours in enumerate(hour_sets) for hour in hours
+        ],
         device_rooms=[(f"d{n}", int(n % 7 == 0)) for n in range(len(hour_sets))],
         rooms=[(0, 1, 0, 1, "store"), (1, 2, 0, 1, "store")],
     )
@@ -55,7 +58,8 @@ def test_components_of_long_chains_and_a_star(spark):
 
 
 def test_salted_similarity_join_loses_no_link(spark, families_dir):
-    groups = co_occupancy_groups(load_readings(spark, families_dir), load_places(spark, families_dir), devices_per_salt=5)
+    history, places = load_readings(spark, families_dir), load_places(spark, families_dir)
+    groups = co_occupancy_groups(history, places, devices_per_salt=5)
     assert_same_rows(groups, run_sql(families_dir, sql_of("co_occupancy_groups")))
 
 
@@ -76,7 +80,8 @@ def share_of_best_similarity(found, data_dir):
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
 def test_neighbours_in_a_small_fleet_are_the_true_best(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    assert share_of_best_similarity(frame(QUERIES["approx_similar_devices"](spark, data_dir)), data_dir) == pytest.approx(1)
+    found = frame(QUERIES["approx_similar_devices"](spark, data_dir))
+    assert share_of_best_similarity(found, data_dir) == pytest.approx(1)
 
 
 def test_neighbours_from_many_small_blocks_are_nearly_the_best(spark, families_dir):

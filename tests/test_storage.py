@@ -61,7 +61,8 @@ def test_a_run_removes_only_its_own_superseded_versions(spark, tmp_path):
     earlier = VersionedTable(spark, str(tmp_path)).replace(spark.range(1)).folders()
     table = VersionedTable(spark, str(tmp_path))
     own = [table.replace(spark.range(size)).folders()[0] for size in (2, 3, 4)]
-    assert [Path(folder).exists() for folder in [*earlier, *own, tmp_path / "notes.txt"]] == [True, False, True, True, True]
+    assert [Path(folder).exists() for folder in own] == [False, True, True]
+    assert Path(*earlier).exists() and (tmp_path / "notes.txt").exists()
     assert table.superseded() == [*earlier, own[1]]
 
 
@@ -87,12 +88,14 @@ def test_readings_survive_a_round_trip_through_csv(spark, tmp_path):
     times = ["2016-03-27 02:30:00", "2016-07-01 00:00:00.000001", None]
     rows = readings(spark, [(time, name, value) for time in times for name in names for value in (None, -1)])
     csv_files.write_readings_csv(rows, f"{tmp_path}/readings")
-    assert_same_rows(csv_files.read_readings_csv(spark, f"{tmp_path}/readings", multiline=True), rows.drop("received_at"))
+    read_back = csv_files.read_readings_csv(spark, f"{tmp_path}/readings", multiline=True)
+    assert_same_rows(read_back, rows.drop("received_at"))
 
 
 def test_the_header_gives_the_column_order(spark, tmp_path):
     (tmp_path / "in.csv").write_text("device,device_activated,time\r\ndevice_1,1,2016-07-01 04:23:32\r\n")
-    assert rows_of(csv_files.read_readings_csv(spark, f"{tmp_path}/in.csv")) == [(at("2016-07-01 04:23:32"), "device_1", 1)]
+    found = rows_of(csv_files.read_readings_csv(spark, f"{tmp_path}/in.csv"))
+    assert found == [(at("2016-07-01 04:23:32"), "device_1", 1)]
 
 
 def test_another_header_is_refused(spark, tmp_path):
@@ -105,7 +108,7 @@ def test_another_header_is_refused(spark, tmp_path):
 def test_an_unparseable_time_fails_the_read(spark, tmp_path, ansi):
     # The corrupted line is made up for this test.
     (tmp_path / "in.csv").write_text(f"{HEADER}\n2016-02-30 10:00:00,device_1,1\n")
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}), pytest.raises(Exception, match="unparseable time: 2016-02-30"):
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}), pytest.raises(Exception, match="unparseable time: 2016-02"):
         csv_files.read_readings_csv(spark, f"{tmp_path}/in.csv").collect()
 
 
