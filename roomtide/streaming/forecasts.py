@@ -18,6 +18,9 @@ from roomtide.operators.scoring import has_prediction, with_actuals_from_days
 from roomtide.sources.workspace import materialize
 from roomtide.streaming.job import StreamJob, is_pending
 
+# By default the JSON reader turns a string of more than 20 million characters into a row of nulls.
+ANSWER_FORMAT = {"ignoreNullFields": False, "maxStringLen": 2**31 - 1, "mode": "FAILFAST"}
+
 
 class RateForecast(StreamJob):
     """Each device's daily and weekly rates for the 24 hours after the latest reading, with the weekly-rate forecast.
@@ -128,7 +131,7 @@ class RequestAnswers(StreamJob):
         super().__init__(spark, folder)
         sightings = Sightings.from_readings(readings, known_at=F.col("time"))
         self.span, self.devices, self.seen = sightings.span, sightings.devices(), sightings.by_hour_of_day()
-        self.answers = self.table("answers", file_format="json", options={"ignoreNullFields": False})
+        self.answers = self.table("answers", file_format="json", options=ANSWER_FORMAT)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         # A retry can come at any time, so the checkpoint keeps the id of every request that was answered.

@@ -1,9 +1,13 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from roomtide import cli
+from roomtide.sources.tables import SCHEMAS
 from roomtide.sources.versioned import read_published
 from tests.samples import CUTOFF, HEADER
-from tests.support import lines_in, reading, write_parquet
+from tests.support import QUERIES, lines_in, reading, write_parquet
 
 
 def test_baseline_prints_where_its_csv_is(spark, tmp_path, capsys):
@@ -32,3 +36,8 @@ def test_options_and_unknown_names():
     assert command is cli.backfill and arguments["redo"] is True
     with pytest.raises(SystemExit):
         cli.parse(["query", "no_such_query", "data"])
+
+
+def test_every_query_is_documented():
+    listed = re.findall(r"^\| `(\w+)` \|", (Path(__file__).parents[1] / "docs/queries.md").read_text(), re.MULTILINE)
+    assert set(listed) == {*QUERIES, *SCHEMAS}
