@@ -1,15 +1,21 @@
 """Each device's most similar devices in the whole fleet, by approximate search.
 
-Sorting devices by a few MinHash values puts those with similar hours next to each other. Each of several independent
-orders is cut into blocks of a fixed size, and a block passes on only each member's best matches. The work is linear in
-the number of devices, and a crowd of equal devices just fills more blocks.
+Devices are lined up so that similar ones stand close together, the line is cut into blocks of a fixed size, and a block
+passes on only each member's best matches. The work is linear in the number of devices, and a crowd of equal devices
+just fills more blocks.
+
+The first lines are sorted by MinHash values. In a fleet too large for those to cover, further lines put the matches
+of each device side by side, since a neighbour's neighbour is a likely neighbour (Dong et al., "Efficient K-Nearest
+Neighbor Graph Construction for Generic Similarity Measures", 2011), until the matches have all but stopped improving.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtide.functions.clock import floor_div
@@ -19,36 +25,41 @@ from roomtide.operators.ranking import number_rows
 from roomtide.session import ship_with_tasks
 from roomtide.sources.workspace import materialize
 
-HASHES_PER_ORDER = 6
+HASHES = [f"hash_{number}" for number in range(6)]
+# The search ends when a line adds less than this share to the summed similarity of all matches.
+SMALLEST_GAIN = 0.005
 
 ship_with_tasks(__name__)
 
 
-def similar_devices(readings: DataFrame, count: int = 5, orders: int = 8, block_size: int = 512) -> DataFrame:
+def similar_devices(readings: DataFrame, count: int = 5, lines: int = 8, block_size: int = 512) -> DataFrame:
     """Per device, up to ``count`` others that share active hours with it, and their exact Jaccard similarities."""
     devices = materialize(
         active_hours(spread(active_days(readings), "device"))
         .groupBy("device")
         .agg(F.collect_list(F.col("hour").cast("int")).alias("hours"))
     )
-    hashes = [f"hash_{number}" for number in range(HASHES_PER_ORDER)]
-    signatures = (
-        devices.select("device", F.explode("hours").alias("hour"))
-        .withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(orders))))
-        .groupBy("order", "device")
-        .agg(*(F.min(F.xxhash64(F.lit(name), "order", "hour")).alias(name) for name in hashes))
-    )
-    blocks = number_rows(signatures, ["order"], [*hashes, "device"], "position").select(
-        "order", floor_div(F.col("position") - 1, block_size).alias("block"), "device"
-    )
-    matches = (
-        spread(blocks.join(devices, "device"), "order", "block")
-        .groupBy("order", "block")
-        .applyInPandas(lambda block: _best_matches(block, count), "device string, other string, similarity double")
-    )
-    match = F.struct((-F.col("similarity")).alias("rank"), "other", "similarity")
-    best = matches.groupBy("device").agg(F.slice(F.sort_array(F.collect_set(match)), 1, count).alias("best"))
-    return devices.join(best, "device", "left").select(
+    # Matches beyond the wanted ones are kept as leads for the next line.
+    leads = 2 * count
+
+    def matches_along(line: DataFrame, order: Sequence[str]) -> DataFrame:
+        numbered = number_rows(line, [], [*order, "device"], "position")
+        blocks = numbered.select(floor_div(F.col("position") - 1, block_size).alias("block"), "device")
+        return (
+            spread(blocks.join(devices, "device"), "block")
+            .groupBy("block")
+            .applyInPandas(lambda block: _best_matches(block, leads), "device string, other string, similarity double")
+        )
+
+    matches = _best(matches_along(_min_hashes(devices, lines), ["line", *HASHES]), leads)
+    if devices.count() > lines * block_size:
+        matches, before = materialize(matches), 0.0
+        while (total := matches.agg(F.sum("similarity")).first()[0] or 0.0) > before * (1 + SMALLEST_GAIN):
+            matches = materialize(_best(matches.union(matches_along(_circles(matches), ["centre"])), leads))
+            before = total
+
+    best = F.sort_array(F.collect_list(F.struct(-F.col("similarity"), "other", "similarity"))).alias("best")
+    return devices.join(_best(matches, count).groupBy("device").agg(best), "device", "left").select(
         "device",
         F.size("hours").cast("long").alias("active_hours"),
         F.coalesce("best.other", F.array()).alias("neighbours"),
@@ -56,9 +67,29 @@ def similar_devices(readings: DataFrame, count: int = 5, orders: int = 8, block_
     )
 
 
+def _min_hashes(devices: DataFrame, lines: int) -> DataFrame:
+    return (
+        devices.select("device", F.explode("hours").alias("hour"))
+        .withColumn("line", F.explode(F.sequence(F.lit(1), F.lit(lines))))
+        .groupBy("line", "device")
+        .agg(*(F.min(F.xxhash64(F.lit(name), "line", "hour")).alias(name) for name in HASHES))
+    )
+
+
+def _circles(matches: DataFrame) -> DataFrame:
+    """Around each device as ``centre``: its matches, and the devices that have it as a match."""
+    return matches.selectExpr("device AS centre", "other AS device").union(matches.select("other", "device")).distinct()
+
+
+def _best(matches: DataFrame, count: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("device").orderBy(F.desc("similarity"), "other"))
+    distinct = matches.repartition("device").distinct()
+    return distinct.withColumn("place", place).where(F.col("place") <= count).drop("place")
+
+
 def _best_matches(block: pd.DataFrame, count: int) -> pd.DataFrame:
     """Each member's best matches in the block, ties by name, from one product of the device-by-hour matrix."""
-    block = block.sort_values("device")
+    block = block.drop_duplicates("device").sort_values("device")
     names, sizes = block["device"].to_numpy(), block["hours"].map(len).to_numpy()
     columns, hours = pd.factorize(np.concatenate(block["hours"].to_numpy()))
     active = np.zeros((len(names), len(hours)), np.float32)

@@ -4,31 +4,13 @@ import os
 
 import pytest
 
-from roomtide.session import build_session
 from tests import samples
-from tests.support import write_tables
-
-# The tests run thousands of tiny stages, whose generated code is not worth optimising.
-QUICK_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+from tests.support import start_session, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, so that any dependence on the zone shows."""
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "Europe/Berlin",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.driver.memory": "8g",
-            "spark.driver.extraJavaOptions": QUICK_JVM,
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
-    session.sparkContext.setLogLevel("OFF")
-    return session
+    return start_session(tmp_path_factory.mktemp("session"))
 
 
 @pytest.fixture(scope="session")

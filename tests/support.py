@@ -22,13 +22,33 @@ from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from roomtide import plans
-from roomtide.session import small_table
+from roomtide.session import build_session, small_table
 from roomtide.sources.folders import Folder
 from roomtide.sources.tables import SCHEMAS
 
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 QUERIES = plans.catalogue()
+# The tests run thousands of tiny stages, whose generated code is not worth optimising.
+QUICK_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
+
+def start_session(folder: Path) -> SparkSession:
+    """A session in a zone with daylight saving, so that any dependence on the zone shows."""
+    session = build_session(
+        "local[*]",
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "Europe/Berlin",
+            "spark.checkpoint.dir": str(folder / "shared"),
+            "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            "spark.driver.memory": "8g",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
+            "spark.ui.showConsoleProgress": "false",
+        },
+    )
+    session.sparkContext.setLogLevel("OFF")
+    return session
 
 
 def sql_of(name: str) -> str | None:

@@ -86,7 +86,7 @@ def test_neighbours_in_a_small_fleet_are_the_true_best(spark, request, tables):
 
 def test_neighbours_from_many_small_blocks_are_nearly_the_best(spark, families_dir):
     found = frame(similar_devices(load_readings(spark, families_dir), block_size=8))
-    assert share_of_best_similarity(found, families_dir) >= 0.95
+    assert share_of_best_similarity(found, families_dir) >= 0.98
 
 
 @pytest.mark.parametrize("name", ["approx_similar_devices", "room_usage_clusters"])
