@@ -34,15 +34,15 @@ READING_STREAMS = {
 STREAMS = (*READING_STREAMS, "building-occupancy", "forecast-scoring", "request-answers")
 
 
-def forecast(spark: SparkSession, cutoff: str, readings: str, output: str) -> None:
-    """Train the default forest and publish the next 24 hours as CSV."""
-    forecast_jobs.run_forecast(spark, cutoff, readings, output)
+def forecast(spark: SparkSession, cutoff: str, readings: str, output: str, multiline: bool = False) -> None:
+    """Train the default forest and publish the next 24 hours as CSV. --multiline allows line breaks in names."""
+    forecast_jobs.run_forecast(spark, cutoff, readings, output, multiline=multiline)
     print(*forecast_csv(spark, output).folders())
 
 
-def baseline(spark: SparkSession, cutoff: str, readings: str, output: str) -> None:
+def baseline(spark: SparkSession, cutoff: str, readings: str, output: str, multiline: bool = False) -> None:
     """Publish the coin-flip forecast as CSV."""
-    forecast_jobs.run_random_baseline(spark, cutoff, readings, output)
+    forecast_jobs.run_random_baseline(spark, cutoff, readings, output, multiline)
     print(*forecast_csv(spark, output).folders())
 
 
@@ -94,19 +94,23 @@ def backfill(
     serving.backfill_daily_forecasts(read_readings(spark, readings), first_day, last_day, output, redo)
 
 
-def stream(spark: SparkSession, job: str, data_dir: str, landing: str, state: str, every: str | None = None) -> None:
+def stream(
+    spark: SparkSession, job: str, landing: str, state: str, every: str | None = None, tables: str | None = None
+) -> None:
     """Run a streaming job on the files that land in <landing>/<table name>, once or --every "5 minutes"."""
+    if tables is None and job in ("building-occupancy", "request-answers"):
+        raise SystemExit(f"{job} needs --tables, the folder of the stored input tables")
 
     def feed(name: str = "device_activations") -> DataFrame:
         return read_stream(spark, f"{landing}/{name}", name)
 
     if job == "building-occupancy":
-        query = live.BuildingOccupancy(spark, state, load_places(spark, data_dir)).start(feed(), every)
+        query = live.BuildingOccupancy(spark, state, load_places(spark, tables)).start(feed(), every)
     elif job == "forecast-scoring":
         scoring = forecasts.ForecastScoring(spark, state)
         query = scoring.start(scoring.combine(feed("submitted_forecasts"), feed()), every)
     elif job == "request-answers":
-        answers = forecasts.RequestAnswers(spark, state, load_readings(spark, data_dir))
+        answers = forecasts.RequestAnswers(spark, state, load_readings(spark, tables))
         query = answers.start(feed("forecast_requests"), every)
     else:
         query = READING_STREAMS[job](spark, state).start(feed(), every)

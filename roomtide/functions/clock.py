@@ -152,6 +152,14 @@ def epoch_quarter(time: ColumnLike) -> Column:
     return epoch_hour(time) * QUARTERS_PER_HOUR + floor_div(F.minute(time), MINUTES_PER_QUARTER)
 
 
+def period_start(time: ColumnLike, length: str) -> Column:
+    """The start of the clock period that holds ``time``, such as ``"1 day"``. One projection can take one length.
+
+    This is integer arithmetic, unlike the calendar functions, and so the cheapest key for grouping raw readings.
+    """
+    return F.window(as_column(time), length)["start"]
+
+
 def midnight(day: ColumnLike) -> Column:
     """The first epoch hour of an epoch day."""
     return as_column(day).cast("long") * HOURS_PER_DAY

@@ -27,8 +27,10 @@ def active_days(readings: DataFrame, *extra_keys: Column) -> DataFrame:
     """``device, day, active_mask`` for each device and epoch day with a reading."""
     return (
         kept_readings(readings)
-        .groupBy("device", clock.epoch_day("time").alias("day"), *extra_keys)
+        .withColumn("day", clock.period_start("time", "1 day"))
+        .groupBy("device", "day", *extra_keys)
         .agg(F.bit_or(masks.hour_bit(F.hour("time"))).alias("active_mask"))
+        .withColumn("day", clock.epoch_day("day"))
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roomtide.functions import clock, masks
 from roomtide.functions.clock import DAYS_PER_WEEK, EPOCH_WEEKDAY, HOURS_PER_DAY, HOURS_PER_WEEK, Moment
 from roomtide.operators.activity import Activity, active_days, combine_days, each_hour
-from roomtide.operators.visits import longest_pause, room_visits
+from roomtide.operators.visits import longest_pause, quarter_bursts, room_visits
 from roomtide.sources.workspace import materialize
 
 # Office hours start from 08:00 to 17:00, Monday to Friday.
@@ -77,7 +77,8 @@ def heating_windows(readings: DataFrame, places: DataFrame, date: Moment) -> Dat
 
 def lighting_hours(readings: DataFrame, places: DataFrame) -> DataFrame:
     """Per room and date: how long lights burn that stay on for 15 minutes after a motion, and how often they start."""
-    use = _daily_use(readings.withColumn("time", clock.whole_second("time")), places)
+    bursts = quarter_bursts(readings).withColumns({edge: clock.whole_second(edge) for edge in ("start", "end")})
+    use = _daily_use(bursts, places)
     return use.groupBy("room_id", clock.day_date("day").alias("lit_date")).agg(
         F.sum(clock.seconds_between("from", "until").cast("long")).alias("lit_seconds"),
         F.count_if(F.col("from") == F.col("start")).alias("switch_ons"),
@@ -96,7 +97,7 @@ def peak_concurrent_rooms(readings: DataFrame, places: DataFrame) -> DataFrame:
     )
     building_day = ["building_id", "day"]
     changes = (
-        _daily_use(readings, places)
+        _daily_use(quarter_bursts(readings), places)
         .select(*building_day, F.inline(edges))
         .groupBy(*building_day, "moment")
         .agg(F.sum("change").alias("change"))
@@ -124,9 +125,9 @@ def peak_concurrent_rooms(readings: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
-def _daily_use(readings: DataFrame, places: DataFrame) -> DataFrame:
+def _daily_use(bursts: DataFrame, places: DataFrame) -> DataFrame:
     """Each room's periods of use, from a visit's ``start`` to 15 minutes after its end, cut at midnight."""
-    periods = room_visits(readings, places).withColumn("end", F.col("end") + longest_pause())
+    periods = room_visits(bursts, places).withColumn("end", F.col("end") + longest_pause())
     days = periods.withColumn("day", F.explode(F.sequence(clock.epoch_day("start"), clock.epoch_day("end"))))
     return days.withColumns(
         {

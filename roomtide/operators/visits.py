@@ -24,8 +24,10 @@ def quarter_bursts(readings: DataFrame) -> DataFrame:
     """
     return (
         kept_readings(readings)
-        .groupBy("device", clock.epoch_quarter("time").alias("quarter"))
+        .withColumn("quarter", clock.period_start("time", f"{MINUTES_PER_QUARTER} minutes"))
+        .groupBy("device", "quarter")
         .agg(F.min("time").alias("start"), F.max("time").alias("end"), F.count("*").alias("readings"))
+        .withColumn("quarter", clock.epoch_quarter("quarter"))
     )
 
 
@@ -38,10 +40,10 @@ def merge_bursts(bursts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _combine(numbered, *keys, "visit").drop("visit")
 
 
-def room_visits(readings: DataFrame, places: DataFrame) -> DataFrame:
+def room_visits(bursts: DataFrame, places: DataFrame) -> DataFrame:
     """``building_id, room_id, start, end, readings`` for the visits that a room's sensors saw together."""
     room = ["building_id", "room_id"]
-    return merge_bursts(_combine(quarter_bursts(readings).join(places, "device"), *room, "quarter"), room)
+    return merge_bursts(_combine(bursts.join(places, "device"), *room, "quarter"), room)
 
 
 def _combine(bursts: DataFrame, *keys: str) -> DataFrame:

@@ -89,7 +89,7 @@ class VersionedTable:
         folders = self.folders(partitions)
         if not folders:
             return small_table(self.spark, [], schema)
-        return self.spark.read.load(folders, self._format, schema, **self._read_options)
+        return self.spark.read.options(**self._read_options).load(folders, self._format, schema)
 
     def replace(self, rows: DataFrame, split_by: Sequence[str] = (), **properties: Any) -> VersionedTable:
         """Make ``rows`` the whole table. ``split_by`` names columns that get a subfolder per value."""
@@ -132,7 +132,7 @@ class VersionedTable:
             rows = rows.withColumn("_part", self._partition.cast("string"))
             rows = rows.hint("rebalance", "_part") if self._rebalance else rows
             split_by = ["_part", *split_by]
-        rows.write.save(self._folder.path_of(version), self._format, partitionBy=list(split_by), **self._options)
+        rows.write.options(**self._options).partitionBy(*split_by).save(self._folder.path_of(version), self._format)
         if self._partition is None:
             return {WHOLE_TABLE: [version]}
         written = (name for name in self._folder.names(version) if name.startswith("_part="))

@@ -23,11 +23,11 @@ def test_a_query_is_published(spark, small_dir, tmp_path):
     assert read_published(spark, str(tmp_path)).count() == 3
 
 
-def test_a_stream_takes_up_new_files_on_each_run(spark, small_dir, tmp_path):
+def test_a_stream_takes_up_new_files_on_each_run(spark, tmp_path):
     for number in range(2):
         path = tmp_path / "landing" / "device_activations" / f"{number}.parquet"
         write_parquet(path, "device_activations", [reading("2016-07-01 10:00", "device_1")])
-        cli.main(["stream", "hourly-rollup", small_dir, f"{tmp_path}/landing", f"{tmp_path}/state"], spark)
+        cli.main(["stream", "hourly-rollup", f"{tmp_path}/landing", f"{tmp_path}/state"], spark)
     assert read_published(spark, f"{tmp_path}/state/rollup").first().readings == 2
 
 
