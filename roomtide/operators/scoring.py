@@ -31,7 +31,10 @@ def _is_addressed() -> Column:
 
 def with_actuals(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
     """Add ``actual``: 1 if the row's device has any reading in the hour of its ``time``, else 0."""
-    return with_actuals_from_days(forecasts, active_days(readings))
+    # Forecasts tend to cover a few days of a long history, and only those need to be read.
+    first, last = forecasts.agg(clock.epoch_hour(F.min("time")), clock.epoch_hour(F.max("time"))).first()
+    relevant = (F.col("time") >= clock.hour_start(first or 0)) & (F.col("time") < clock.hour_start((last or 0) + 1))
+    return with_actuals_from_days(forecasts, active_days(readings.where(relevant)))
 
 
 def with_actuals_from_days(forecasts: DataFrame, days: DataFrame) -> DataFrame:
