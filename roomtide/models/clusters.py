@@ -15,7 +15,7 @@ from roomtide.functions.clock import DAYS_PER_WEEK, EPOCH_WEEKDAY, HOURS_PER_DAY
 from roomtide.functions.draws import DEFAULT_SEED
 from roomtide.models.classifier import in_fixed_order
 from roomtide.operators.activity import Activity
-from roomtide.operators.partitioning import spread
+from roomtide.operators.partitioning import broadcast_if_small, spread
 from roomtide.operators.ranking import first_rows
 from roomtide.sources.workspace import materialize
 
@@ -66,8 +66,7 @@ def usage_clusters(activity: Activity, count: int = 5, seed: int = DEFAULT_SEED)
     squares = F.zip_with("profile", "mean_profile", lambda own, mean: (own - mean) * (own - mean))
     members = (
         devices.join(assigned.select("profile", "cluster_no"), "profile")
-        # One row per cluster.
-        .join(F.broadcast(means), "cluster_no")
+        .join(broadcast_if_small(means, count * HOURS_PER_WEEK), "cluster_no")
         .withColumn("distance", F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     )
     return UsageClusters(members.select("device", "active_hours", "cluster_no", "distance"), means)

@@ -29,7 +29,7 @@ def ventilation_schedule(readings: DataFrame, places: DataFrame) -> DataFrame:
     activity = placed_activity(readings, places, *zone)
     zoned = activity.days.where(F.col("zone_id").isNotNull())
     # A silent day of each weekday makes sure that every zone gets its whole week.
-    blank_week = zoned.select(*zone).distinct().withColumns({"active_mask": F.lit(0)})
+    blank_week = zoned.select(*zone).distinct().withColumn("active_mask", F.lit(0))
     blank_week = blank_week.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(DAYS_PER_WEEK - 1))))
     weekdays = (
         zoned.unionByName(blank_week)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from roomtide.functions import clock, masks
 from roomtide.functions.clock import DAYS_PER_WEEK, HOURS_PER_DAY, HOURS_PER_WEEK, Moment, Span
 from roomtide.operators.activity import Activity, each_hour
+from roomtide.operators.partitioning import broadcast_if_small
 
 LABEL = "is_active"
 KEYS = ("device", "hour_slot")
@@ -49,8 +50,7 @@ def feature_rows(
     """
     days = _with_device_history(activity.calendar(horizon), features)
     if set(features) & set(FLEET_RATES):
-        # One row per calendar day, whatever the size of the fleet.
-        days = days.join(F.broadcast(_fleet_history(activity)), "day", "left")
+        days = days.join(broadcast_if_small(_fleet_history(activity), len(activity.span.days)), "day", "left")
     return _hourly_rows(days, horizon, features)
 
 

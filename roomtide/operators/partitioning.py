@@ -1,13 +1,16 @@
-"""Two ways of keeping work evenly spread over tasks."""
+"""Ways of keeping work evenly spread over tasks."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roomtide.sources.workspace import materialize
 
+MAX_BROADCAST_ROWS = 200_000
+
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash ``rows`` by ``keys`` into the session's number of shuffle partitions. No key may have unbounded rows.
@@ -25,3 +28,8 @@ def look_up(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: s
     which the result of an aggregation by the same keys does not. So the table is checkpointed first.
     """
     return rows.join(materialize(table), keys if isinstance(keys, str) else list(keys), how)
+
+
+def broadcast_if_small(table: DataFrame, most_rows: int) -> DataFrame:
+    """Mark a table of at most ``most_rows`` narrow rows for broadcast if that is few; otherwise a join shuffles it."""
+    return F.broadcast(table) if most_rows <= MAX_BROADCAST_ROWS else table

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roomtide.functions import clock
 from roomtide.functions.clock import HOURS_PER_DAY, HOURS_PER_WEEK, Span
 from roomtide.operators.activity import Activity, days_of_hours, kept_readings
-from roomtide.operators.partitioning import spread
+from roomtide.operators.partitioning import broadcast_if_small, spread
 from roomtide.sources.workspace import materialize
 
 
@@ -65,7 +65,7 @@ class Sightings:
 
         eve = F.least(clock.ceil_hour("cutoff") - 1, F.lit(self.span.last_hour))
         last_hour = F.when(F.col("known_at") <= F.col("cutoff"), F.col("hour")).otherwise(F.col("previous"))
-        placed = asks.withColumn("eve", eve).join(F.broadcast(timeline), "eve", "left")
+        placed = asks.withColumn("eve", eve).join(broadcast_if_small(timeline, self.span.hours), "eve", "left")
         return placed.select(*asks.columns, F.coalesce(last_hour, F.lit(self.span.first_hour - 1)).alias("last_hour"))
 
 

@@ -5,13 +5,13 @@ import re
 from pyspark.sql import functions as F
 
 from roomtide.functions import clock
-from roomtide.operators import panel, scoring, uploads
+from roomtide.operators import panel, partitioning, scoring, uploads
 from roomtide.operators.activity import active_days, kept_readings
 from roomtide.operators.features import FLEET_RATES, HISTORY_FEATURES, modelling_table
 from roomtide.sources.tables import load_readings
 from roomtide.sources.workspace import materialize
 from tests.samples import CUTOFF, HEADER
-from tests.support import QUERIES, settings
+from tests.support import QUERIES, assert_same_rows, settings
 
 # What a few thousand rows need in order to be treated like terabytes.
 AS_IF_LARGE = {
@@ -67,3 +67,16 @@ def test_a_huge_file_is_split_when_its_lines_meet_their_header(spark, capsys):
     )
     with settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert "skew=true" in final_plan(uploads.check_lines(lines, materialize(uploads.file_headers(lines))), capsys)
+
+
+def test_fleet_rates_are_shuffled_when_there_are_too_many_days_to_broadcast(spark, small_dir, capsys, monkeypatch):
+    def table():
+        return modelling_table(load_readings(spark, small_dir), CUTOFF, FLEET_RATES)
+
+    with settings(spark, AS_IF_LARGE):
+        broadcast = table()
+        assert "BroadcastHashJoin" in final_plan(broadcast, capsys)
+        monkeypatch.setattr(partitioning, "MAX_BROADCAST_ROWS", 10)
+        shuffled = table()
+        assert "Broadcast" not in final_plan(shuffled, capsys)
+        assert_same_rows(shuffled, broadcast)
