@@ -2,7 +2,8 @@
 
 1. Equal shingle sets become one, however many copies there are.
 2. Each set is posted under every (coordinate, value) of its signature. Two sets with T equal coordinates of K meet
-   among the K - T + 1 shortest lists of either, their prefixes. Lists of boilerplate are long and rarely in a prefix.
+   among the K - T + 1 shortest lists of either, their prefixes. So all lists are counted, but only prefixes are
+   joined. Lists of boilerplate are long and rarely in a prefix.
 3. Prefix lists with the same first member form a group. Groups are merged in blocks of bounded size: first on
    signatures alone, to find out whose full sets are needed, then with confirmation on those. Only spanning links leave.
 4. A group of several blocks is dealt into blocks twice, independently, which connects a crowd of near copies in linear
@@ -17,13 +18,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.llm.frames import deal_into_pools, join_back, map_texts, texts_of
+from roomtide.llm.frames import arrow_schema, as_matrix, deal_into_pools, join_back, map_texts, texts_of
 from roomtide.llm.linking import LINKS, smallest_reachable, with_components
 from roomtide.llm.signatures import FullSets, MinHash, merged_labels
 from roomtide.llm.tally import with_corpus_counts
+from roomtide.llm.words import scramble
 from roomtide.operators.partitioning import look_up
 from roomtide.sources.workspace import fresh_name, materialize
 
+PROFILES = (
+    "set_no long, first_id long, fingerprint binary, n_shingles long, "
+    "codes array<short>, prefix array<short>, values array<long>"
+)
+POSTINGS_PER_POOL = 500_000
+
 
 def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id it reaches by links) and ``kept``.
@@ -46,7 +54,7 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     )
 
     profiles = materialize(_prefix_profiles(sets, minhash))
-    members = materialize(_screened_members(profiles, minhash))
+    members = _screened_members(profiles, minhash)
     candidates = materialize(_with_shingles(profiles.join(members, "set_no", "left_semi"), texts, minhash))
     links = _confirmed_links(_blocks(members), candidates.withColumn("label", F.col("first_id")), minhash)
     roots = smallest_reachable(copy_links.union(links))
@@ -75,24 +83,37 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
 
 def _prefix_profiles(sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """The sets with enough shared coordinates, each with its ``prefix`` and the ``groups`` that this puts it in.
+    """The sets that share enough coordinates with others, each with the coordinates and values of its ``prefix``.
 
-    ``codes`` is the signature cut to 15 bits a coordinate, which can only add candidates.
+    ``codes`` is the signature cut to 16 bits a coordinate, which can only add candidates.
     """
-    postings = sets.select("set_no", F.posexplode("signature").alias("coordinate", "value"))
+    schema, prefix_length = arrow_schema(PROFILES), minhash.coordinates - minhash.min_matches + 1
+
+    def postings(pool: pa.Table) -> np.ndarray:
+        return scramble(as_matrix(pool["signature"]) + np.arange(minhash.coordinates)).ravel()
+
+    def count(pool: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(postings(pool), return_counts=True)
+
+    def choose_prefixes(pool: pa.Table, totals: np.ndarray) -> pa.Table:
+        lengths = totals[np.unique(postings(pool), return_inverse=True)[1]].reshape(len(pool), -1)
+        hopeful = np.count_nonzero(lengths > 1, axis=1) > minhash.coordinates - prefix_length
+        lengths, signatures = lengths[hopeful], as_matrix(pool["signature"])[hopeful]
+        shortest = np.argsort(lengths, axis=1, kind="stable")[:, :prefix_length].astype(np.int16)
+        prefixes = [coordinates[own[coordinates] > 1] for coordinates, own in zip(shortest, lengths)]
+        values = [signature[prefix] for signature, prefix in zip(signatures, prefixes)]
+        keys = pool.select(["set_no", "first_id", "fingerprint", "n_shingles"]).filter(hopeful)
+        return pa.table([*keys.columns, list(signatures.astype(np.int16)), prefixes, values], schema=schema)
+
+    pooled, pools = deal_into_pools(sets, F.lit(minhash.coordinates), POSTINGS_PER_POOL)
+    return with_corpus_counts(pooled, pools, count, choose_prefixes, PROFILES)
+
+
+def _prefix_groups(profiles: DataFrame) -> DataFrame:
+    """``group, set_no``: each set under the first member of each prefix list in which it meets another set."""
+    postings = profiles.select("set_no", F.inline(F.arrays_zip("prefix", "values")).alias("coordinate", "value"))
     lists = postings.groupBy("value", "coordinate").agg(F.count("*").alias("length"), F.min("set_no").alias("group"))
-    shared = look_up(postings, lists.where("length > 1"), ["value", "coordinate"])
-    shortest_first = F.sort_array(F.collect_list(F.struct("length", "coordinate", "group")))
-    spare = F.size("lists") - minhash.min_matches
-    prefixes = (
-        shared.groupBy("set_no")
-        .agg(shortest_first.alias("lists"))
-        .where(spare >= 0)
-        .select("set_no", F.slice("lists", 1, spare + 1).alias("lists"))
-        .select("set_no", F.col("lists.coordinate").alias("prefix"), F.array_distinct("lists.group").alias("groups"))
-    )
-    codes = F.transform("signature", lambda value: value.bitwiseAND(0x7FFF).cast("short"))
-    return sets.withColumn("codes", codes).drop("signature").join(prefixes, "set_no")
+    return look_up(postings, lists.where("length > 1"), ["value", "coordinate"]).select("group", "set_no").distinct()
 
 
 def _screened_members(profiles: DataFrame, minhash: MinHash) -> DataFrame:
@@ -105,12 +126,12 @@ def _screened_members(profiles: DataFrame, minhash: MinHash) -> DataFrame:
         members = pa.table({"group": labels, "set_no": block["label"], "n_shingles": block["n_shingles"]})
         return members.filter(sizes[cluster] > 1)
 
-    members = profiles.select(F.explode("groups").alias("group"), "set_no", "n_shingles", "codes", "prefix")
+    members = _prefix_groups(profiles).join(profiles.select("set_no", "n_shingles", "codes", "prefix"), "set_no")
     members = _with_block_counts(members, minhash)
     small = members.where("blocks = 1").withColumnRenamed("set_no", "label")
     narrowed = small.groupBy("group").applyInArrow(clusters, "group long, set_no long, n_shingles long")
     screened = narrowed.union(members.where("blocks > 1").select(*narrowed.columns)).distinct()
-    return _with_block_counts(materialize(screened), minhash)
+    return _with_block_counts(screened, minhash)
 
 
 def _block_share(minhash: MinHash) -> Column:
@@ -119,17 +140,19 @@ def _block_share(minhash: MinHash) -> Column:
 
 
 def _with_block_counts(members: DataFrame, minhash: MinHash) -> DataFrame:
+    """Add the number of ``blocks`` that each member's group needs. The join stands alone, so a crowd can be split."""
+    members = materialize(members)
     groups = members.groupBy("group").agg(
         F.count("*").alias("size"), F.ceil(F.sum(_block_share(minhash))).alias("blocks")
     )
-    return look_up(members, groups.where("size > 1").drop("size"), "group")
+    return materialize(look_up(members, groups.where("size > 1").drop("size"), "group"))
 
 
 def _with_shingles(profiles: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """Read the candidates' texts again; storing the sets of all documents would take more room than the corpus."""
     wanted = join_back(texts, {"first_id": texts["doc_id"]}, materialize(profiles.select("first_id")), "left_semi")
     sets = map_texts(wanted, minhash.shingle_sets, "fingerprint binary, shingles array<long>").drop("doc_id")
-    return sets.dropDuplicates(["fingerprint"]).join(profiles, "fingerprint").drop("fingerprint", "groups")
+    return sets.dropDuplicates(["fingerprint"]).join(profiles, "fingerprint").drop("fingerprint", "values")
 
 
 def _blocks(members: DataFrame) -> DataFrame:

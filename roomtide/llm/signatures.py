@@ -17,7 +17,8 @@ from roomtide.functions.draws import DEFAULT_SEED
 from roomtide.llm.frames import as_matrix
 from roomtide.llm.words import Words, scramble, sorted_distinct, window_hashes
 
-SHINGLES_PER_STEP = 1024
+# Few enough for their permuted values to stay in the processor's cache.
+SHINGLES_PER_STEP = 512
 
 
 @dataclass(frozen=True)
