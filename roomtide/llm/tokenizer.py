@@ -1,4 +1,4 @@
-"""Token ids as a ``tokenizers`` file defines them, without encoding the same word again and again."""
+"""Token ids as a ``tokenizers`` file defines them."""
 
 from __future__ import annotations
 
@@ -15,13 +15,18 @@ import tiktoken
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
-MAX_REMEMBERED_WORDS = 500_000
-
-# How a byte-level pre-tokenizer splits text. No piece reaches across a space that is followed by a visible character.
-BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-WORD_START = re.compile(r" (?=\S)")
-# Short words in the alphabets up to Cyrillic, whose characters every version of Unicode classifies alike.
-PLAIN_WORD = re.compile(r"[\t\n\r\x20-\u04ff]{1,64}")
+STRETCH_CHARS = 4_096
+
+# How a byte-level pre-tokenizer splits text. The look-ahead is slow, and matters only in runs of white space.
+VISIBLE_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+PIECES = VISIBLE_PIECES + r"|\s+(?!\S)|\s+"
+PIECES_WITHOUT_RUNS = VISIBLE_PIECES + r"|\s"
+WHITE_SPACE_RUN = re.compile(r"[\t\n\r \xa0]{2}")
+# No piece reaches back across a space that a visible character follows, so a text may be cut before such a space.
+STRETCH = re.compile(rf"(?s).{{1,{STRETCH_CHARS}}}(?= \S|\Z)|.+?(?= \S|\Z)")
+# Latin, Greek and Cyrillic letters, typographic marks, and the oldest Chinese, Japanese and Korean characters: ranges
+# that the versions of Unicode in use classify alike.
+PLAIN_TEXT = re.compile(r"[\t\n\r -~\xa0-\u04ff\u2010-\u2027\u3001-\u30ff\u4e00-\u9fa5\uac00-\ud7a3]*+")
 # The bytes that a byte-level vocabulary writes as themselves; it writes the others, in order, from U+0100 on.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -40,41 +45,33 @@ class Vocabulary:
         return cls(definition, _merge_ranks(json.loads(definition)))
 
 
-class Encoder(dict):
+class Encoder:
     """Encodes texts as little-endian unsigned 32-bit ids. Special tokens are neither added nor recognised in texts.
 
-    A byte-level BPE encodes every word on its own, so this is also the memory of the words seen so far. New plain
-    words are merged by rank with ``tiktoken``, which gives the same ids several times faster.
+    Under a byte-level BPE, stretches of plain text are merged by rank with ``tiktoken``, which gives the same ids
+    several times faster. Everything else goes through ``tokenizers`` itself.
     """
 
     def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
         self._vocabulary = vocabulary
+        self._mergers: dict[str, tiktoken.Encoding] = {}
 
     def encode(self, text: str) -> bytes:
         if self._vocabulary.ranks is None:
             return self._encode_any(text)
-        first, *words = WORD_START.split(text)
-        return self._encode_word(first) + b"".join(map(self.__getitem__, words))
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= MAX_REMEMBERED_WORDS:
-            self.clear()
-        ids = self._encode_word(" " + word)
-        if len(word) < 64:
-            self[word] = ids
-        return ids
+        return b"".join(map(self._encode_stretch, STRETCH.findall(text)))
 
-    def _encode_word(self, word: str) -> bytes:
-        return pack_ids(self._by_rank.encode_ordinary(word)) if PLAIN_WORD.fullmatch(word) else self._encode_any(word)
+    def _encode_stretch(self, text: str) -> bytes:
+        if len(text) > STRETCH_CHARS or not PLAIN_TEXT.fullmatch(text):
+            return self._encode_any(text)
+        pattern = PIECES if WHITE_SPACE_RUN.search(text) else PIECES_WITHOUT_RUNS
+        if pattern not in self._mergers:
+            ranks = self._vocabulary.ranks
+            self._mergers[pattern] = tiktoken.Encoding("bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        return self._mergers[pattern].encode_to_numpy(text).astype("<u4", copy=False).tobytes()
 
     def _encode_any(self, text: str) -> bytes:
-        return pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids) if text else b""
-
-    @cached_property
-    def _by_rank(self) -> tiktoken.Encoding:
-        ranks = self._vocabulary.ranks
-        return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        return pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

@@ -34,7 +34,7 @@ ODD_TEXTS = (
     " \t\r\n\v\f",
     "one",
     "\n\nTwo  WORDS\n",
-    "no break space\x1cand\x85others \x00 stay inside words",
+    "no\xa0break\u2003space\x1cand\x85others \x00 stay inside words",
     "ÄÖ İ ẞ 😀 naïve 日本語 <a|b> #1 100% $5 & *",
     "line\nline\n line\nline\r\n \n \nline",
 )

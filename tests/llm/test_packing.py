@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from roomtide.llm import queries
 from roomtide.llm.packing import Packing, Piece, difference, fill_windows, pack, sequences
-from roomtide.llm.tokenizer import Encoder, Vocabulary, pack_ids
+from roomtide.llm.tokenizer import PLAIN_TEXT, Encoder, Vocabulary, pack_ids
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, reshuffled
 from tests.support import rows_of
 
@@ -39,14 +39,18 @@ def assert_gapless(pieces, capacity):
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.text(max_size=4) | st.sampled_from([*" \n\t\xa0\x85\x1c　", "  ", "'s", "the", "<|endoftext|>"])))
-def test_word_by_word_encoding_equals_encoding_the_whole_text(parts):
-    assert ENCODER.encode("".join(parts)) == pack_ids(ids_of("".join(parts)))
+@given(
+    st.lists(st.text(max_size=4) | st.sampled_from([*" \n\t\xa0\x85\x1c\u3000", "  ", "'s", "the", "<|endoftext|>"]))
+)
+def test_encoding_in_stretches_equals_encoding_the_whole_text(parts):
+    for text in ("".join(parts), "".join(filter(PLAIN_TEXT.fullmatch, parts)), "word " * 818 + "".join(parts)):
+        assert ENCODER.encode(text) == pack_ids(ids_of(text))
 
 
 def test_every_plain_character_and_every_kind_of_tokenizer_is_encoded_alike():
     assert VOCABULARY.ranks
-    text = " ".join(f"a{chr(code)}1{chr(code)}{chr(code)}'s" for code in range(0x520))
+    plain = filter(PLAIN_TEXT.fullmatch, map(chr, range(0xD800)))
+    text = " ".join(f"a{character}1{character}{character}'s" for character in plain)
     assert ENCODER.encode(text) == pack_ids(ids_of(text))
     other, other_ids = load("word_bpe_49k.json")
     assert other.ranks is None and Encoder(other).encode(text) == pack_ids(other_ids(text))
