@@ -16,7 +16,6 @@ from roomtide.jobs.feature_table import FeatureTable
 from roomtide.jobs.forecast import read_readings
 from roomtide.jobs.nightly import run_nightly_cycle
 from roomtide.session import build_session
-from roomtide.sources.csv_files import forecast_csv
 from roomtide.sources.tables import load_places, load_readings, read_parquet
 from roomtide.sources.versioned import publish
 from roomtide.streaming import forecasts, hourly, live, retraining
@@ -37,13 +36,13 @@ STREAMS = (*READING_STREAMS, "building-occupancy", "forecast-scoring", "request-
 def forecast(spark: SparkSession, cutoff: str, readings: str, output: str, multiline: bool = False) -> None:
     """Train the default forest and publish the next 24 hours as CSV. --multiline allows line breaks in names."""
     forecast_jobs.run_forecast(spark, cutoff, readings, output, multiline=multiline)
-    print(*forecast_csv(spark, output).folders())
+    print(output)
 
 
 def baseline(spark: SparkSession, cutoff: str, readings: str, output: str, multiline: bool = False) -> None:
     """Publish the coin-flip forecast as CSV."""
     forecast_jobs.run_random_baseline(spark, cutoff, readings, output, multiline)
-    print(*forecast_csv(spark, output).folders())
+    print(output)
 
 
 def train(spark: SparkSession, cutoff: str, readings: str, model: str) -> None:

@@ -123,10 +123,11 @@ def minutes(count: int) -> Column:
 
 
 def parse_time(text: ColumnLike) -> Column:
-    """ISO text as ``timestamp_ntz``. Null stays null; anything unreadable fails the job, in ANSI mode or not."""
+    """A full ISO time as ``timestamp_ntz``. Null stays null; anything else fails the job, in ANSI mode or not."""
     text = as_column(text)
+    is_full = text.rlike(r"\A\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d+)?\z")
     failure = F.raise_error(F.concat(F.lit("unparseable time: "), text))
-    return F.when(text.isNotNull(), F.coalesce(text.try_cast("timestamp_ntz"), failure))
+    return F.when(text.isNotNull(), F.coalesce(F.when(is_full, text.try_cast("timestamp_ntz")), failure))
 
 
 def format_hour(time: ColumnLike) -> Column:

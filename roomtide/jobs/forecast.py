@@ -35,14 +35,14 @@ def run_forecast(
     """Train on the readings up to the cut-off and replace the CSV forecast at ``output_path``. Returns its rows."""
     # The sort ahead of the writer reads its input twice, and the forest should score it only once.
     rows = materialize(forecaster.forecast(read_readings(spark, input_path, multiline), cutoff, classifier))
-    return write_forecast_csv(rows, output_path).read()
+    return write_forecast_csv(rows, output_path)
 
 
 def run_random_baseline(
     spark: SparkSession, cutoff: Moment, input_path: str, output_path: str, multiline: bool = False
 ) -> DataFrame:
     """As :func:`run_forecast`, with the coin flips that every model must beat."""
-    return write_forecast_csv(random_baseline(read_readings(spark, input_path, multiline), cutoff), output_path).read()
+    return write_forecast_csv(random_baseline(read_readings(spark, input_path, multiline), cutoff), output_path)
 
 
 def run_building_forecasts(readings: DataFrame, places: DataFrame, cutoff: Moment, output_path: str) -> DataFrame:

@@ -13,10 +13,12 @@ from roomtide.models.rules import weekly_rate_forecasts
 from roomtide.operators.activity import Activity
 from roomtide.operators.partitioning import spread
 from roomtide.operators.submissions import csv_lines, latest_forecasts, run_predictions
-from roomtide.sources.csv_files import forecast_csv
+from roomtide.sources.exports import export_files
 from roomtide.sources.versioned import VersionedTable
 from roomtide.sources.workspace import materialize
 
+LINES_PER_CHUNK = 10_000
+
 
 def forecasts_by_date(spark: SparkSession, path: str) -> VersionedTable:
     """A stored table of forecasts with one folder per forecast date."""
@@ -32,14 +34,16 @@ def upsert_latest_forecasts(runs: DataFrame, path: str) -> DataFrame:
 
 
 def export_runs(forecasts: DataFrame, path: str) -> DataFrame:
-    """Replace the export at ``path`` with one UTF-8 CSV file per run, each in a folder ``run_id=<id>``.
+    """Replace the export in the folder ``path`` with one UTF-8 file ``run_id_<id>.csv`` per run; return the lines.
 
-    Returns the numbered lines. Everything but the writing of a single file is spread over the cluster.
+    Lines are sorted, formatted and joined into chunks all over the cluster. A run's writer only appends its chunks.
     """
-    predictions = materialize(run_predictions(forecasts))
-    in_file_order = spread(predictions, "run_id").sortWithinPartitions("run_id", "time", "device")
-    forecast_csv(forecasts.sparkSession, path).replace(in_file_order, split_by=["run_id"])
-    return csv_lines(predictions)
+    lines = materialize(csv_lines(run_predictions(forecasts)))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"], "\n")
+    chunks = lines.groupBy("run_id", clock.floor_div("line_no", LINES_PER_CHUNK).alias("chunk")).agg(text.alias("text"))
+    in_file_order = spread(chunks, "run_id").sortWithinPartitions("run_id", "chunk").drop("chunk")
+    export_files(forecasts.sparkSession, path, in_file_order.write.partitionBy("run_id").text, ".csv")
+    return lines
 
 
 def backfill_daily_forecasts(

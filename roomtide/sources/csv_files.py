@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.functions import clock
+from roomtide.sources.exports import export_files
 from roomtide.sources.versioned import VersionedTable
+from roomtide.sources.workspace import fresh_name
 
 READING_COLUMNS = ("time", "device", "device_activated")
 FORECAST_COLUMNS = ("time", "device", "activation_predicted")
@@ -16,23 +18,33 @@ FORECAST_COLUMNS = ("time", "device", "activation_predicted")
 # Standard CSV: a header, quotes doubled inside quoted fields, and no trimming, since blanks are part of a name.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # With a null marker that no file contains, an empty field is read as null and a quoted empty one as the empty name.
-KEEP_EMPTY_NAMES = {"nullValue": "\uffff"}
+KEEP_EMPTY_NAMES = {"nullValue": fresh_name("null")}
 FORECAST_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
 
 def read_readings_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read a CSV file of readings, or a folder of files with the same header, strictly.
 
-    The header gives the order of the three columns; their types are fixed. Any other header, or a time that cannot be
-    parsed, fails the job. ``multiline`` allows line breaks inside quoted names, at the price of one task per file.
+    The header gives the order of the three columns; their types are fixed. Any other header, a line without exactly
+    three fields, or a time that is not complete fails the job, whichever rows and columns the job goes on to use.
+    ``multiline`` allows line breaks inside quoted names, at the price of one task per file.
     """
-    options = {**DIALECT, **KEEP_EMPTY_NAMES, "mode": "FAILFAST", "enforceSchema": False, "multiLine": multiline}
+    options = {**DIALECT, **KEEP_EMPTY_NAMES, "enforceSchema": False, "multiLine": multiline}
     header = spark.read.csv(path, **options).columns
     if sorted(header) != sorted(READING_COLUMNS):
         raise ValueError(f"{path} must have the columns {', '.join(READING_COLUMNS)}; its header is {header}")
+    schema = ", ".join(f"{name} string" for name in [*header, "bad_line"])
+    lines = spark.read.csv(path, schema, columnNameOfCorruptRecord="bad_line", **options)
     time, value = (F.nullif(F.col(name), F.lit("")) for name in ("time", "device_activated"))
-    return spark.read.csv(path, ", ".join(f"{name} string" for name in header), **options).select(
-        clock.parse_time(time).alias("time"), "device", value.cast("int").alias("device_activated")
+
+    # Spark moves no filter past a condition that names the input file, and parses every field that a condition names.
+    complaint = F.format_string(
+        "a line of %s does not have three fields: %s (read as %s, %s, %s)", F.input_file_name(), "bad_line", *header
+    )
+    has_good_time = F.isnull(clock.parse_time(time)) == F.isnull(time)
+    checked = lines.where(F.when(F.isnull("bad_line"), has_good_time).otherwise(F.raise_error(complaint)))
+    return checked.select(
+        time.try_cast("timestamp_ntz").alias("time"), "device", value.cast("int").alias("device_activated")
     )
 
 
@@ -41,15 +53,14 @@ def write_readings_csv(readings: DataFrame, path: str) -> None:
     readings.select(*READING_COLUMNS).withColumn("time", F.col("time").cast("string")).write.csv(path, **DIALECT)
 
 
-def forecast_csv(spark: SparkSession, path: str) -> VersionedTable:
-    """The published CSV forecast at ``path``: ``read()`` gives its rows and ``folders()`` the place of its files."""
-    options, read_options = {**DIALECT, **FORECAST_TIMES}, {**KEEP_EMPTY_NAMES, "multiLine": True}
-    return VersionedTable(spark, path, file_format="csv", options=options, read_options=read_options)
+def write_forecast_csv(forecast: DataFrame, path: str, order: Sequence[str] = ("time", "device")) -> DataFrame:
+    """Replace the CSV files in the folder ``path``, and return their rows as read back.
 
-
-def write_forecast_csv(forecast: DataFrame, path: str, order: Sequence[str] = ("time", "device")) -> VersionedTable:
-    """Replace the forecast at ``path``. Its files, taken in the order of their names, hold the rows in ``order``."""
-    return forecast_csv(forecast.sparkSession, path).replace(forecast.select(*FORECAST_COLUMNS).orderBy(*order))
+    Taken in the order of their names, the files hold the rows in ``order``.
+    """
+    spark, rows = forecast.sparkSession, forecast.select(*FORECAST_COLUMNS).orderBy(*order)
+    files = export_files(spark, path, rows.write.options(**DIALECT, **FORECAST_TIMES).csv, ".csv")
+    return spark.read.options(**DIALECT, **FORECAST_TIMES, **KEEP_EMPTY_NAMES).csv(files, rows.schema, multiLine=True)
 
 
 def write_forecast_json(forecast: DataFrame, path: str, devices: Sequence[str] | None = None) -> VersionedTable:

@@ -46,6 +46,11 @@ class Folder:
         if self.exists(name) or not self._files.rename(draft, self._resolve(name)):
             raise FileExistsError(f"{self.path_of(name)} was written by another job")
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file a name that is not taken."""
+        if self.exists(new_name) or not self._files.rename(self._resolve(name), self._resolve(new_name)):
+            raise OSError(f"cannot move {self.path_of(name)} to {new_name}")
+
     def reserve(self, prefix: str) -> str:
         """The name of a new subfolder for the caller to write."""
         name = fresh_name(prefix)

@@ -1,7 +1,5 @@
 """Batch jobs that are stopped, resumed and rerun."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,12 +95,12 @@ def test_the_newest_forecast_wins_in_any_order_and_survives_a_stop(spark, awkwar
         assert_same_rows(served, run_sql(awkward_dir, sql_of("upsert_latest_forecasts")))
 
 
-def test_each_run_is_one_file_and_a_rerun_replaces_the_files(spark, forecasts, tmp_path):
+def test_each_run_is_one_file_and_a_rerun_replaces_the_files(spark, forecasts, tmp_path, monkeypatch):
+    monkeypatch.setattr(serving, "LINES_PER_CHUNK", 7)
     serving.export_runs(forecasts, str(tmp_path))
     lines = frame(serving.export_runs(forecasts.where("run_id < 4"), str(tmp_path))).sort_values("line_no")
-    (folder,) = VersionedTable(spark, str(tmp_path)).folders()
-    written = sorted((file.parent.name, file.read_bytes().decode()) for file in Path(folder).glob("*/part-*.csv"))
-    assert written == [(f"run_id={run}", "\n".join(text) + "\n") for run, text in lines.groupby("run_id").line_text]
+    written = sorted((file.name, file.read_bytes().decode()) for file in tmp_path.rglob("*.csv"))
+    assert written == [(f"run_id_{run}.csv", "\n".join(text) + "\n") for run, text in lines.groupby("run_id").line_text]
 
 
 def test_backfill_resumes_after_the_finished_days_and_redoes_single_ones(spark, awkward_dir, tmp_path):

@@ -84,7 +84,7 @@ def test_batches_hold_every_row_once(spark):
 
 
 def test_readings_survive_a_round_trip_through_csv(spark, tmp_path):
-    names = [*ODD_NAMES, None, "two\nlines", "#hash", "trailing ", "null", '"']
+    names = [*ODD_NAMES, None, "two\nlines", "#hash", "trailing ", "null", '"', "\uffff"]
     times = ["2016-03-27 02:30:00", "2016-07-01 00:00:00.000001", None]
     rows = readings(spark, [(time, name, value) for time in times for name in names for value in (None, -1)])
     csv_files.write_readings_csv(rows, f"{tmp_path}/readings")
