@@ -9,6 +9,7 @@ from roomtide.functions import clock
 from roomtide.functions.clock import HOURS_PER_DAY, Span
 from roomtide.operators.gaps import fill_gaps
 from roomtide.operators.panel import combine_rollups, hourly_rollup, timed_rollup
+from roomtide.operators.partitioning import broadcast_if_small
 from roomtide.sources.workspace import materialize
 from roomtide.streaming.job import StreamJob, dates_from, is_pending
 
@@ -31,8 +32,8 @@ class HourlyRollup(StreamJob):
 class HourlyPanel(StreamJob):
     """Every hour of every device from its first reading to the fleet's latest, with ``is_active`` and ``idle_hours``.
 
-    A batch rewrites the dates from its earliest reading, or from the end of the panel, onward. What came before is
-    summed up by each device's ``idle_hours`` in the hour before those dates.
+    A batch recomputes its own devices from the date of its earliest reading; what came before is summed up by their
+    ``idle_hours`` in the hour before. The other devices' rows on those dates are copied, and extended by any new hours.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -43,25 +44,27 @@ class HourlyPanel(StreamJob):
         if not is_pending(self.panel, batch_id):
             return
         active = materialize(hourly_rollup(batch).select("device", "hour"))
-        bounds = [*active.agg(F.min("hour"), F.max("hour")).first(), self.panel.properties.get("last_hour")]
-        bounds = [hour for hour in bounds if hour is not None]
+        earliest, latest, count = active.agg(F.min("hour"), F.max("hour"), F.count("*")).first()
+        panel_end = self.panel.properties.get("last_hour")
+        bounds = [hour for hour in (earliest, latest, panel_end) if hour is not None]
         changed = Span(min(bounds), max(bounds)) if bounds else Span()
 
-        if self.panel.exists:
-            hour = clock.epoch_hour("hour_start")
+        if panel_end is None:
+            rows = _hours_since_active(active, changed.origin, changed.last_hour)
+        else:
+            hour, devices = clock.epoch_hour("hour_start"), broadcast_if_small(
+                active.select("device").distinct(), count
+            )
+            last_active = (hour - F.col("idle_hours")).alias("hour")
             stored = self.panel.read(map(clock.day_name, [changed.first_day - 1, *changed.days]))
+            own, others = (stored.join(devices, "device", how) for how in ("left_semi", "left_anti"))
             needed = (hour == changed.origin - 1) | ((hour >= changed.origin) & (F.col("is_active") == 1))
-            stored_active = stored.where(needed).select("device", (hour - F.col("idle_hours")).alias("hour"))
-            active = stored_active.union(active).distinct()
-
-        hours = fill_gaps(active, "device", "hour", F.greatest("source_step", F.lit(changed.origin)), changed.last_hour)
-        idle_hours = F.col("hour") - F.col("source_step")
-        rows = hours.select(
-            "device",
-            clock.hour_start("hour").alias("hour_start"),
-            (idle_hours == 0).cast("int").alias("is_active"),
-            idle_hours.alias("idle_hours"),
-        )
+            active = own.where(needed).select("device", last_active).union(active).distinct()
+            rows = _hours_since_active(active, changed.origin, changed.last_hour)
+            rows = rows.union(others.where(hour >= changed.origin))
+            if changed.last_hour > panel_end:
+                silent = others.where(hour == panel_end).select("device", last_active)
+                rows = rows.union(_hours_since_active(silent, panel_end + 1, changed.last_hour))
         last_hour = max(bounds, default=None)
         self.panel.replace_partitions(rows, map(clock.day_name, changed.days), batch_id=batch_id, last_hour=last_hour)
 
@@ -69,10 +72,22 @@ class HourlyPanel(StreamJob):
         return self.panel.read()
 
 
+def _hours_since_active(active: DataFrame, first_hour: int, last_hour: int) -> DataFrame:
+    """The panel's rows between two epoch hours, from the devices' ``active`` hours."""
+    hours = fill_gaps(active, "device", "hour", F.greatest("source_step", F.lit(first_hour)), last_hour)
+    idle_hours = F.col("hour") - F.col("source_step")
+    return hours.select(
+        "device",
+        clock.hour_start("hour").alias("hour_start"),
+        (idle_hours == 0).cast("int").alias("is_active"),
+        idle_hours.alias("idle_hours"),
+    )
+
+
 class UnexpectedActivity(HourlyRollup):
     """Alerts on active hours whose hour of the day was silent for four weeks, on devices at least that old.
 
-    A late reading can raise or withdraw alerts from its own date on, so these dates are judged again.
+    A late reading can raise or withdraw alerts from its own date on, so its device is judged again from there.
     """
 
     def __init__(self, spark: SparkSession, folder: str, quiet_days: int = 28):
@@ -91,18 +106,24 @@ class UnexpectedActivity(HourlyRollup):
             self.first_seen.replace(earliest, batch_id=batch_id)
         if is_pending(self.alerts, batch_id):
             dates = dates_from(self.rollup, clock.day_of(touched[0])) if touched else []
-            self.alerts.replace_partitions(self._alerts_on(dates), dates, batch_id=batch_id)
+            devices = materialize(batch.select("device").distinct())
+            devices = broadcast_if_small(devices, devices.count())
+            alerts = self._alerts_on(dates, devices)
+            if self.alerts.exists:
+                alerts = alerts.union(self.alerts.read(dates).join(devices, "device", "left_anti"))
+            self.alerts.replace_partitions(alerts, dates, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _alerts_on(self, dates: list[str]) -> DataFrame:
+    def _alerts_on(self, dates: list[str], devices: DataFrame) -> DataFrame:
         first_day = clock.day_of(dates[0]) if dates else 0
         needed = dates_from(self.rollup, first_day - self.quiet_days) if dates else []
         quiet_since = F.col("hour_start") - clock.minutes(self.quiet_days * HOURS_PER_DAY * 60)
         same_hour = Window.partitionBy("device", F.hour("hour_start")).orderBy("hour_start")
         return (
             self.rollup.read(needed)
+            .join(devices, "device", "left_semi")
             .withColumn("previous", F.lag("hour_start").over(same_hour))
             .where(F.col("previous").isNull() | (F.col("previous") < quiet_since))
             .where(clock.epoch_day("hour_start") >= first_day)

@@ -9,6 +9,7 @@ from roomtide.functions import clock
 from roomtide.functions.clock import QUARTERS_PER_HOUR
 from roomtide.operators.activity import kept_readings
 from roomtide.operators.health import SILENT_HOURS
+from roomtide.operators.partitioning import broadcast_if_small
 from roomtide.operators.visits import longest_pause, merge_bursts, quarter_bursts
 from roomtide.sources.workspace import materialize
 from roomtide.streaming.job import StreamJob, dates_from, is_pending
@@ -18,7 +19,8 @@ class OccupancySessions(StreamJob):
     """Each device's visits. A late reading may lengthen one or join two, and what it supersedes disappears.
 
     Sessions are partitioned by the date of their end: a batch can only reach those that end after its earliest
-    reading or within a pause of it, however long ago they began.
+    reading or within a pause of it, however long ago they began. Of these, only the sessions near the readings of
+    their own device are merged again; the others are copied.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -29,12 +31,18 @@ class OccupancySessions(StreamJob):
         if not is_pending(self.sessions, batch_id):
             return
         bursts = materialize(quarter_bursts(batch).drop("quarter"))
-        first_day = bursts.agg(clock.epoch_day(F.min("start") - longest_pause())).first()[0]
-        reached = [] if first_day is None else dates_from(self.sessions, first_day)
-        if reached:
-            bursts = self.sessions.read(reached).toDF(*bursts.columns).union(bursts)
-        sessions = merge_bursts(bursts, ["device"]).toDF("device", "session_start", "session_end", "readings")
-        self.sessions.replace_partitions(sessions, reached, batch_id=batch_id)
+        first_day, count = bursts.agg(clock.epoch_day(F.min("start") - longest_pause()), F.count("*")).first()
+        dates = [] if first_day is None else dates_from(self.sessions, first_day)
+        stored = self.sessions.read(dates).toDF(*bursts.columns) if dates else bursts.limit(0)
+        reach = bursts.groupBy("device").agg(
+            (F.min("start") - longest_pause()).alias("since"), (F.max("end") + longest_pause()).alias("until")
+        )
+        stored = stored.join(broadcast_if_small(reach, count), "device", "left")
+        is_reached = ((F.col("end") >= F.col("since")) & (F.col("start") <= F.col("until"))).eqNullSafe(True)
+        reached, others = (stored.where(chosen).select(*bursts.columns) for chosen in (is_reached, ~is_reached))
+        sessions = merge_bursts(reached.union(bursts), ["device"]).union(others)
+        named = sessions.toDF("device", "session_start", "session_end", "readings")
+        self.sessions.replace_partitions(named, dates, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.sessions.read()

@@ -1,6 +1,7 @@
 """Streaming jobs under shuffled arrival, empty batches and stops between any two commits."""
 
 import json
+from unittest.mock import patch
 
 import pytest
 
@@ -124,6 +125,20 @@ def test_the_panel_has_its_silent_hours_after_every_batch(spark, tmp_path):
     assert idle_hours_after(3, [("2016-07-01 23:59", "a")]) == {"a": [0, 0, 1, 2, 3], "b": [0, 0]}
 
 
+@pytest.mark.parametrize(
+    ("job_class", "module", "step"),
+    [(hourly.HourlyPanel, hourly, "fill_gaps"), (live.OccupancySessions, live, "merge_bursts")],
+)
+def test_one_late_reading_recomputes_only_its_device(spark, tmp_path, job_class, module, step):
+    job = job_class(spark, str(tmp_path))
+    job.apply(readings(spark, samples.weekly_schedule("2016-07-12")), 0)
+    others = rows_of(job.result().where("device != 'device_3'"))
+    with patch.object(module, step, wraps=getattr(module, step)) as recompute:
+        job.apply(readings(spark, [("2016-07-03 02:00", "device_3")]), 1)
+    assert {row.device for call in recompute.call_args_list for row in call.args[0].collect()} == {"device_3"}
+    assert rows_of(job.result().where("device != 'device_3'")) == others
+
+
 def test_a_late_reading_joins_two_sessions_across_midnight(spark, tmp_path):
     job = live.OccupancySessions(spark, str(tmp_path))
     job.apply(readings(spark, [("2016-07-01 23:50", "a"), ("2016-07-02 00:20", "a")]), 0)
