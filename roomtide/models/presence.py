@@ -33,7 +33,8 @@ DETECTION_PRIOR = (0.8, 50)
 FALSE_TRIGGER_PRIOR = (0.005, 500)
 ARRIVAL_PRIOR = (0.03, 5)
 STAYING_PRIOR = (0.75, 5)
-ITERATIONS = 6
+# A room is settled once an iteration moves its chances of being occupied by less than this on average.
+TOLERANCE = 1e-4
 QUARTERS_PER_CHUNK = 1_000_000
 
 ship_with_tasks(__name__)
@@ -117,25 +118,7 @@ def _infer_rooms(rooms: pd.DataFrame, first_hour: int, hours: int) -> pd.DataFra
     day_off = (hour // HOURS_PER_DAY + EPOCH_WEEKDAY) % DAYS_PER_WEEK >= OFFICE_WEEKDAYS
     habit = np.repeat(hour % HOURS_PER_DAY + HOURS_PER_DAY * day_off, QUARTERS_PER_HOUR)
 
-    def per_habit(amounts: np.ndarray) -> np.ndarray:
-        return pd.DataFrame(amounts * (working > 0)).groupby(habit).transform("sum").to_numpy()
-
-    def estimate(prior: tuple[float, int], events: np.ndarray, chances: np.ndarray) -> np.ndarray:
-        return (prior[0] * prior[1] + events) / (prior[1] + chances)
-
-    # The first guess takes every trusted firing for presence.
-    occupied = (trusted > 0).astype(float)
-    before = np.roll(occupied, 1, axis=0)
-    stayed, detection, false_trigger = before * occupied, DETECTION_PRIOR[0], FALSE_TRIGGER_PRIOR[0]
-    for _ in range(ITERATIONS):
-        staying = estimate(STAYING_PRIOR, per_habit(stayed), per_habit(before))
-        arrival = estimate(ARRIVAL_PRIOR, per_habit(occupied - stayed), per_habit(1 - before))
-        evidence = trusted * np.log(detection / false_trigger)
-        evidence += (working - trusted) * np.log((1 - detection) / (1 - false_trigger))
-        occupied, before, stayed = _smooth(np.exp(evidence.clip(-30, 30)), arrival, staying)
-        detection = estimate(DETECTION_PRIOR, (occupied * trusted).sum(0), (occupied * working).sum(0))
-        empty = 1 - occupied
-        false_trigger = estimate(FALSE_TRIGGER_PRIOR, (empty * trusted).sum(0), (empty * working).sum(0))
+    occupied, before, stayed = _fit_chains(trusted, working, habit)
 
     def by_hour(quarters: np.ndarray) -> np.ndarray:
         return quarters.reshape(hours, QUARTERS_PER_HOUR, len(rooms))
@@ -153,6 +136,50 @@ def _infer_rooms(rooms: pd.DataFrame, first_hour: int, hours: int) -> pd.DataFra
     )
 
 
+def _fit_chains(trusted: np.ndarray, working: np.ndarray, habit: np.ndarray) -> np.ndarray:
+    """Iterate each room until it has settled, and return the three results of :func:`_smooth`."""
+    # The first guess takes every trusted firing for presence.
+    occupied = (trusted > 0).astype(float)
+    before = np.roll(occupied, 1, axis=0)
+    chances = np.stack([occupied, before, before * occupied])
+    rooms = np.arange(trusted.shape[1])
+    chances = _refine(chances, DETECTION_PRIOR[0], FALSE_TRIGGER_PRIOR[0], trusted, working, habit)
+    while len(rooms):
+        current, fired, sensors = chances[..., rooms], trusted[:, rooms], working[:, rooms]
+        detection, false_trigger = (
+            _estimate(prior, (state * fired).sum(0), (state * sensors).sum(0))
+            for prior, state in ((DETECTION_PRIOR, current[0]), (FALSE_TRIGGER_PRIOR, 1 - current[0]))
+        )
+        chances[..., rooms] = refined = _refine(current, detection, false_trigger, fired, sensors, habit)
+        rooms = rooms[np.abs(refined[0] - current[0]).mean(axis=0) >= TOLERANCE]
+    return chances
+
+
+def _refine(
+    chances: np.ndarray,
+    detection: np.ndarray | float,
+    false_trigger: np.ndarray | float,
+    trusted: np.ndarray,
+    working: np.ndarray,
+    habit: np.ndarray,
+) -> np.ndarray:
+    """Estimate the rooms' habits from their chances so far, and their chances anew from those habits."""
+    occupied, before, stayed = chances
+
+    def per_habit(amounts: np.ndarray) -> np.ndarray:
+        return pd.DataFrame(amounts * (working > 0)).groupby(habit).transform("sum").to_numpy()
+
+    staying = _estimate(STAYING_PRIOR, per_habit(stayed), per_habit(before))
+    arrival = _estimate(ARRIVAL_PRIOR, per_habit(occupied - stayed), per_habit(1 - before))
+    evidence = trusted * np.log(detection / false_trigger)
+    evidence += (working - trusted) * np.log((1 - detection) / (1 - false_trigger))
+    return np.stack(_smooth(np.exp(evidence.clip(-30, 30)), arrival, staying))
+
+
+def _estimate(prior: tuple[float, int], events: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    return (prior[0] * prior[1] + events) / (prior[1] + chances)
+
+
 def _smooth(odds_ratio: np.ndarray, arrival: np.ndarray, staying: np.ndarray) -> tuple[np.ndarray, ...]:
     """Given all evidence: the chance of being occupied in each quarter, in the one before, and in both."""
     filtered = np.empty((len(odds_ratio) + 1, odds_ratio.shape[1]))

@@ -4,8 +4,8 @@ Devices are lined up so that similar ones stand close together, the line is cut
 passes on only each member's best matches. The work is linear in the number of devices, and a crowd of equal devices
 just fills more blocks.
 
-The first lines are sorted by MinHash values. In a fleet too large for those to cover, further lines put the matches
-of each device side by side, since a neighbour's neighbour is a likely neighbour (Dong et al., "Efficient K-Nearest
+The first lines are sorted by MinHash values. Further lines put the matches of each device side by side,
+since a neighbour's neighbour is a likely neighbour (Dong et al., "Efficient K-Nearest
 Neighbor Graph Construction for Generic Similarity Measures", 2011), until the matches have all but stopped improving.
 """
 
@@ -51,12 +51,10 @@ def similar_devices(readings: DataFrame, count: int = 5, lines: int = 8, block_s
             .applyInPandas(lambda block: _best_matches(block, leads), "device string, other string, similarity double")
         )
 
-    matches = _best(matches_along(_min_hashes(devices, lines), ["line", *HASHES]), leads)
-    if devices.count() > lines * block_size:
-        matches, before = materialize(matches), 0.0
-        while (total := matches.agg(F.sum("similarity")).first()[0] or 0.0) > before * (1 + SMALLEST_GAIN):
-            matches = materialize(_best(matches.union(matches_along(_circles(matches), ["centre"])), leads))
-            before = total
+    matches, before = materialize(_best(matches_along(_min_hashes(devices, lines), ["line", *HASHES]), leads)), 0.0
+    while (total := matches.agg(F.sum("similarity")).first()[0] or 0.0) > before * (1 + SMALLEST_GAIN):
+        matches = materialize(_best(matches.union(matches_along(_circles(matches), ["centre"])), leads))
+        before = total
 
     best = F.sort_array(F.collect_list(F.struct(-F.col("similarity"), "other", "similarity"))).alias("best")
     return devices.join(_best(matches, count).groupBy("device").agg(best), "device", "left").select(
