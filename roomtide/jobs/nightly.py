@@ -10,7 +10,7 @@ from roomtide.functions import clock
 from roomtide.functions.clock import Moment, Span
 from roomtide.jobs.feature_table import FeatureTable
 from roomtide.jobs.ingest import UploadStore
-from roomtide.models.classifier import Cells, small_forest, training_rows
+from roomtide.models.classifier import TrainingSet, small_forest, training_rows
 from roomtide.models.forecaster import Forecaster
 from roomtide.sources.csv_files import READING_COLUMNS
 from roomtide.sources.versioned import VersionedTable
@@ -50,7 +50,7 @@ def run_nightly_cycle(
         if VersionedTable(spark, model_path).exists:
             forecaster = Forecaster.load(spark, model_path)
         else:
-            model = Cells.from_rows(training_rows(features.read())).fit(classifier or small_forest())
+            model = TrainingSet.from_rows(training_rows(features.read())).fit(classifier or small_forest())
             forecaster = Forecaster(model, features.span.origin)
             forecaster.save(spark, model_path, cutoff=str(cutoff))
         rows = forecaster.predict(features.timed_rows().where(F.col("type") == "predict"))

@@ -12,6 +12,7 @@ from roomtide.functions import clock
 from roomtide.functions.clock import Moment, Span
 from roomtide.models import clusters, experiments
 from roomtide.models.classifier import DEFAULT_FEATURES, FIRST_TRAINING_SLOT
+from roomtide.models.configured import ConfiguredModels
 from roomtide.models.encoding import device_positions, one_hot_vectors
 from roomtide.operators import matrices, profile, roc, sketches
 from roomtide.operators.activity import Activity
@@ -60,8 +61,9 @@ def evaluate_model(readings: DataFrame, folder: str, classifier: Predictor | Non
     """Return the calendar-only model's ROC area on a random fifth; publish ``held_out`` and ``roc_curve``."""
     trial = experiments.holdout_trial(Activity.from_readings(readings), classifier=classifier)
     counts = roc.score_counts(publish(trial.held_out, f"{folder}/held_out"), [], "probability", LABEL)
-    publish(roc.roc_curve(counts), f"{folder}/roc_curve")
-    return roc.roc_auc(counts).select(
+    curve, area = roc.roc_curve_and_auc(counts)
+    publish(curve, f"{folder}/roc_curve")
+    return area.select(
         F.lit(trial.training.rows).cast("long").alias("train_rows"),
         (F.col("positives") + F.col("negatives")).alias("test_rows"),
         (F.col("positives") + trial.training.active_rows).alias("active_rows"),
@@ -69,6 +71,15 @@ def evaluate_model(readings: DataFrame, folder: str, classifier: Predictor | Non
     )
 
 
+def split_predictions(models: ConfiguredModels, folder: str, split_names: Sequence[str] | None = None) -> DataFrame:
+    """Publish and return the models' ``predictions``; publish a ``roc_curve`` for each model, split and part."""
+    predictions = publish(models.predictions(split_names), f"{folder}/predictions")
+    parts = ["config_name", "split_name", "is_test"]
+    counts = roc.score_counts(predictions.dropna(subset=LABEL), parts, "probability", LABEL)
+    publish(roc.roc_curve(counts, parts), f"{folder}/roc_curve")
+    return predictions
+
+
 def walk_forward_backtest(readings: DataFrame, cutoffs: Sequence[Moment], scores_path: str) -> DataFrame:
     """Return the replayed forecasts beside what happened; publish accuracy and ROC area per cut-off."""
     backtest = materialize(experiments.walk_forward(readings, cutoffs))

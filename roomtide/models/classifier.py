@@ -1,8 +1,7 @@
 """Fitting, applying, saving and loading occupancy classifiers.
 
-Encoded features take few values, so the training rows are first counted by their distinct combinations, called cells.
-MLlib then learns from the weighted cells. Every row takes part, but only the counting grows with the fleet: the default
-features have fewer than a million cells, however many rows there are.
+MLlib learns from unrounded rows. One parameter bounds the cost of a fit and the size of a model: the most labelled rows
+to learn from, drawn by a seeded hash. Features, the devices' encoding, row counts and scoring use every row.
 
 Trees and forests are grown as regression trees on the 0/1 label. Variance and Gini impurity choose the same splits for
 such a label, and a leaf's mean is its chance of occupancy. MLlib's classification trees would go on to merge
@@ -11,7 +10,7 @@ neighbouring leaves of the same majority class, which flattens the chances of al
 
 from __future__ import annotations
 
-import math
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -23,11 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.functions.clock import HOURS_PER_WEEK
-from roomtide.functions.draws import DEFAULT_SEED
+from roomtide.functions.draws import DEFAULT_SEED, random_share
 from roomtide.models.encoding import Encoding
-from roomtide.operators.features import LABEL, SEASONAL_RATES
-from roomtide.operators.partitioning import spread
-from roomtide.operators.roc import combine_counts, roc_auc
+from roomtide.operators.features import KEYS, LABEL, SEASONAL_RATES
+from roomtide.operators.roc import roc_auc, score_counts
 from roomtide.session import small_table
 from roomtide.sources.versioned import VersionedTable
 from roomtide.sources.workspace import fresh_name, materialize
@@ -39,11 +37,15 @@ FIRST_TRAINING_SLOT = HOURS_PER_WEEK
 
 MODEL_CLASSES = ("random_forest", "decision_tree", "gradient_boosting", "logistic_regression")
 FOREST_TREES = 100
-# Each level is one more pass for all trees, and held-out accuracy has stopped rising at this depth.
-TREE_DEPTH = 12
 MLLIB_MAX_DEPTH = 30
-# A leaf holds at least this share of the rows, which bounds a tree at 1,000 leaves for any fleet.
-SMALLEST_LEAF_SHARE = 0.001
+# A forest averages out the noise of deep trees; a single tree and boosting do not.
+DEFAULT_DEPTHS = {"random_forest": MLLIB_MAX_DEPTH, "decision_tree": 8, "gradient_boosting": 5}
+MIN_LEAF_ROWS = 20
+MAX_TRAINING_ROWS = 20_000
+# Every partition sends statistics for every tree node, so a bounded sample is fitted fastest in a few.
+FIT_PARTITIONS = 4
+
+log = logging.getLogger(__name__)
 
 
 class NoTrainingRows(ValueError):
@@ -55,36 +57,37 @@ def make_classifier(
     n_estimators: int | None = None,
     max_depth: int | None = None,
     seed: int = DEFAULT_SEED,
+    **parameters: Any,
 ) -> Predictor:
-    """One of ``MODEL_CLASSES`` as an MLlib estimator; without arguments, the default forest."""
+    """One of ``MODEL_CLASSES`` as an MLlib estimator; without arguments, the default forest.
+
+    ``parameters`` are any further ones of that estimator, such as ``minInstancesPerNode`` or ``featureSubsetStrategy``.
+    """
     if model_class not in MODEL_CLASSES:
         raise ValueError(f"model_class must be one of {MODEL_CLASSES}, got {model_class!r}")
     if model_class == "logistic_regression":
-        return classification.LogisticRegression(regParam=1e-4)
-    boosted = model_class == "gradient_boosting"
-    if max_depth is None:
-        max_depth = 5 if boosted else TREE_DEPTH
+        return classification.LogisticRegression(**{"regParam": 1e-4, **parameters})
+    depth = DEFAULT_DEPTHS[model_class] if max_depth is None else max_depth
+    if depth > MLLIB_MAX_DEPTH:
+        log.warning("MLlib grows trees to a depth of %d, not %d", MLLIB_MAX_DEPTH, depth)
     trees = {
-        "maxDepth": min(max_depth, MLLIB_MAX_DEPTH),
-        "minWeightFractionPerNode": SMALLEST_LEAF_SHARE,
+        "maxDepth": min(depth, MLLIB_MAX_DEPTH),
+        "maxBins": HOURS_PER_WEEK,
+        "minInstancesPerNode": MIN_LEAF_ROWS,
         "seed": seed,
+        **parameters,
     }
-    if boosted:
-        return classification.GBTClassifier(maxIter=n_estimators or 20, **trees)
+    if model_class == "gradient_boosting":
+        return classification.GBTClassifier(**{"maxIter": n_estimators or 20, **trees})
     if model_class == "decision_tree":
         return regression.DecisionTreeRegressor(**trees)
-    return regression.RandomForestRegressor(
-        numTrees=n_estimators or FOREST_TREES,
-        featureSubsetStrategy="sqrt",
-        cacheNodeIds=True,
-        checkpointInterval=MLLIB_MAX_DEPTH,
-        **trees,
-    )
+    forest = {"numTrees": n_estimators or FOREST_TREES, "featureSubsetStrategy": "sqrt", "cacheNodeIds": True}
+    return regression.RandomForestRegressor(**{**forest, **trees})
 
 
 def small_forest() -> Predictor:
-    """A forest for jobs that fit several times. It is nearly as accurate as the default one."""
-    return make_classifier("random_forest", n_estimators=24, max_depth=9)
+    """A forest of fewer trees, for jobs that fit several times. It is nearly as accurate as the default one."""
+    return make_classifier("random_forest", n_estimators=16)
 
 
 def usable_rows(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -107,67 +110,50 @@ def as_classes(cells: DataFrame) -> DataFrame:
     return cells.selectExpr("*", "stack(2, 0D, negatives, 1D, positives) AS (label, weight)").where("weight > 0")
 
 
-def as_shares(cells: DataFrame) -> DataFrame:
-    """Each cell with its active share as MLlib's ``label`` and its rows as ``weight``.
-
-    Shares are cut to multiples of 1/256. Their weighted sums are then exact, so the order in which tasks add them up
-    cannot tip the choice between two equally good splits.
-    """
-    weight = F.col("positives") + F.col("negatives")
-    return cells.withColumns({"label": F.rint(F.col("positives") / weight * 256) / 256, "weight": weight})
-
-
 def assemble(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add MLlib's input vector ``features``."""
     return VectorAssembler(inputCols=list(columns), outputCol="features").transform(rows)
 
 
-def in_fixed_order(cells: DataFrame, count: int, keys: Sequence[str]) -> DataFrame:
-    """Lay out ``count`` rows by their content alone. MLlib draws by position, so this makes a fit repeatable.
-
-    Every partition sends statistics for every tree node, so the best number of them grows with the root of the rows.
-    """
-    partitions = 2 ** (math.isqrt(count) // 56).bit_length()
-    return cells.repartition(partitions, *keys).sortWithinPartitions(*keys)
+def in_fixed_order(rows: DataFrame, keys: Sequence[str], partitions: int = FIT_PARTITIONS) -> DataFrame:
+    """Lay out a bounded number of rows by their keys alone. MLlib draws by position, so this makes a fit repeatable."""
+    return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
 @dataclass(frozen=True)
-class Cells:
-    """Encoded and counted labelled rows, on which any number of classifiers can be fitted or evaluated."""
+class TrainingSet:
+    """The encoding and the counts of all training rows, and the sample on which any number of models can be fitted."""
 
     encoding: Encoding
-    counts: DataFrame
-    size: int
+    sample: DataFrame
     rows: int
     active_rows: int
 
     @classmethod
-    def from_rows(cls, rows: DataFrame, features: Sequence[str] = DEFAULT_FEATURES) -> Cells:
-        """Fit an encoding on training rows and count them."""
-        return cls.encode(rows, Encoding.fit(rows, features))
-
-    @classmethod
-    def encode(cls, rows: DataFrame, encoding: Encoding) -> Cells:
-        """Count labelled rows under an encoding that is fitted already."""
-        counts = materialize(count_cells(encoding.transform(rows), encoding.levels))
-        totals = counts.selectExpr("count(*)", "sum(positives + negatives)", "sum(positives)").first()
-        return cls(encoding, counts, *(total or 0 for total in totals))
-
-    @property
-    def has_both_classes(self) -> bool:
-        return 0 < self.active_rows < self.rows
-
-    def fit(self, classifier: Predictor | None = None) -> OccupancyModel:
-        """Fit any probabilistic classifier or regressor of MLlib that takes weights; by default the full forest."""
+    def from_rows(
+        cls, rows: DataFrame, features: Sequence[str] = DEFAULT_FEATURES, max_rows: int = MAX_TRAINING_ROWS
+    ) -> TrainingSet:
+        """Fit an encoding on labelled rows, and keep the ``max_rows`` of them whose keys have the smallest hashes."""
+        devices = materialize(rows.groupBy("device").agg(F.count("*").alias("hours"), F.sum(LABEL).alias("active")))
+        count, active = (total or 0 for total in devices.agg(F.sum("hours"), F.sum("active")).first())
+        rates = devices.select("device", (F.col("active") / F.col("hours")).alias("device_rate"))
+        encoding = Encoding(tuple(features), rates if "device" in features else None, active / max(count, 1))
+
+        draw = random_share(DEFAULT_SEED, *KEYS)
+        # The filter leaves about twice the wanted rows, so that the tasks together send on no more than that.
+        hopeful = rows.select(*dict.fromkeys([*KEYS, *features, LABEL])).where(draw * count < 2 * max_rows + 100)
+        return cls(encoding, materialize(hopeful.orderBy(draw, *KEYS).limit(max_rows)), count, active)
+
+    def fit(self, classifier: Predictor | None = None, partitions: int = FIT_PARTITIONS) -> OccupancyModel:
+        """Fit any probabilistic classifier or regressor of MLlib; by default the full forest."""
         if not self.rows:
             raise NoTrainingRows(
                 f"no training row has a label and all of {', '.join(self.encoding.features)}; "
                 "the default model needs more than a week of readings before the cut-off"
             )
-        estimator = (classifier or make_classifier()).copy().setWeightCol("weight")
-        cells = in_fixed_order(self.counts, self.size, self.encoding.levels)
-        labelled = as_classes(cells) if isinstance(estimator, classification.Classifier) else as_shares(cells)
-        return OccupancyModel(self.encoding, estimator.fit(assemble(labelled, self.encoding.levels)))
+        encoded = in_fixed_order(self.encoding.transform(self.sample), KEYS, partitions)
+        labelled = assemble(encoded, self.encoding.inputs).select("features", F.col(LABEL).alias("label"))
+        return OccupancyModel(self.encoding, (classifier or make_classifier()).copy().fit(materialize(labelled)))
 
 
 @dataclass(frozen=True)
@@ -179,19 +165,19 @@ class OccupancyModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``probability``, the chance of occupancy, and ``activation_predicted``, 1 if that exceeds one half."""
-        scored = self.score_levels(self.encoding.transform(rows)).select(*rows.columns, "probability")
+        scored = self.score_inputs(self.encoding.transform(rows)).select(*rows.columns, "probability")
         return scored.withColumn("activation_predicted", (F.col("probability") > 0.5).cast("int"))
 
-    def score_levels(self, encoded: DataFrame) -> DataFrame:
+    def score_inputs(self, encoded: DataFrame) -> DataFrame:
         """Add ``probability`` to rows that are encoded already."""
-        scored = self.classifier.transform(assemble(encoded, self.encoding.levels))
+        scored = self.classifier.transform(assemble(encoded, self.encoding.inputs))
         probability = vector_to_array("probability")[1] if "probability" in scored.columns else F.col("prediction")
         return scored.select(*encoded.columns, probability.alias("probability"))
 
-    def auc(self, cells: Cells) -> float | None:
-        """The ROC area on rows counted under this model's encoding; ``None`` unless they hold both classes."""
-        scored = self.score_levels(spread(cells.counts, *self.encoding.levels))
-        return roc_auc(combine_counts(scored, [], "probability")).first().auc
+    def evaluate(self, rows: DataFrame) -> tuple[int, float | None]:
+        """The number of labelled ``rows`` and the ROC area on them, which is ``None`` unless they hold both classes."""
+        result = roc_auc(materialize(score_counts(self.predict(rows), [], "probability", LABEL))).first()
+        return result.positives + result.negatives, result.auc
 
     def tree_sizes(self, spark: SparkSession) -> DataFrame:
         """The depth and number of nodes of each tree of a forest."""

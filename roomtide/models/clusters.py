@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from roomtide.functions import clock, masks
 from roomtide.functions.clock import DAYS_PER_WEEK, EPOCH_WEEKDAY, HOURS_PER_DAY, HOURS_PER_WEEK
 from roomtide.functions.draws import DEFAULT_SEED
-from roomtide.models.classifier import in_fixed_order
 from roomtide.operators.activity import Activity
 from roomtide.operators.partitioning import broadcast_if_small, spread
 from roomtide.operators.ranking import first_rows
@@ -73,10 +72,9 @@ def usage_clusters(activity: Activity, count: int = 5, seed: int = DEFAULT_SEED)
 
 
 def _assign(profiles: DataFrame, count: int, seed: int) -> DataFrame:
-    size = profiles.count()
-    if size <= count:
+    if profiles.count() <= count:
         return first_rows(profiles, ["profile"], count, "place").withColumn("cluster_no", F.col("place") - 1)
-    profiles = in_fixed_order(profiles, size, ["profile"])
+    profiles = spread(profiles, "profile").sortWithinPartitions("profile")
     # k-means can start with too few centres or lose one on the way; another, more thorough start mends that.
     for start in range(STARTS):
         kmeans = KMeans(

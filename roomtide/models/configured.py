@@ -3,27 +3,39 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+from itertools import chain
+from typing import Any
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from roomtide.functions.clock import Span
-from roomtide.models.classifier import MODEL_CLASSES, Cells, make_classifier, usable_rows
+from roomtide.models.classifier import MODEL_CLASSES, OccupancyModel, TrainingSet, make_classifier, usable_rows
 from roomtide.operators.activity import Activity
-from roomtide.operators.features import LABEL, MODELLING_COLUMNS, feature_rows
-from roomtide.operators.splits import Split, holdout_flag
+from roomtide.operators.features import KEYS, LABEL, MODELLING_COLUMNS, feature_rows
+from roomtide.operators.roc import roc_auc, score_counts
+from roomtide.operators.splits import Split, holdout_flag, select_splits
 from roomtide.session import run_concurrently, small_table
+from roomtide.sources.versioned import publish
+from roomtide.sources.workspace import fresh_folder, materialize
 
 ALLOWED_FEATURES = frozenset(MODELLING_COLUMNS) - {LABEL, "type"}
+PREDICTIONS = (
+    "config_name string, split_name string, is_test boolean, device string, hour_slot bigint, is_active int, "
+    "probability double, activation_predicted int"
+)
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class ModelConfig:
-    """A classifier, its features, and the names of the splits to fit it on and to evaluate it on."""
+    """A classifier, its features, and the names of the splits to fit it on and to evaluate it on.
+
+    ``parameters`` are passed on to the MLlib estimator, for example its leaf size or its sampling of features.
+    """
 
     name: str
     model_class: str | None
@@ -32,6 +44,7 @@ class ModelConfig:
     eval_split: str | None
     n_estimators: int | None = None
     max_depth: int | None = None
+    parameters: Mapping[str, Any] = field(default_factory=dict)
 
     @classmethod
     def from_config(cls, config: Row) -> ModelConfig:
@@ -51,41 +64,85 @@ class ModelConfig:
         return problems
 
 
-def fit_configured_models(
-    activity: Activity, horizon: Span, configs: Sequence[ModelConfig], splits: Sequence[Split]
-) -> DataFrame:
-    """One row per configuration: ``invalid``, ``untrainable`` or ``fitted`` with its row counts and ROC area.
+@dataclass(frozen=True)
+class ConfiguredModel:
+    """What became of a configuration: ``invalid``, ``untrainable`` or ``fitted``.
+
+    A fitted one lacks a ``model`` only if every row was held out.
+    """
+
+    config: ModelConfig
+    status: str
+    fit_rows: int | None = None
+    model: OccupancyModel | None = None
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``probability`` and ``activation_predicted``. A model that has learnt nothing says one half."""
+        if self.model is None:
+            return rows.withColumns({"probability": F.lit(0.5), "activation_predicted": F.lit(0)})
+        return self.model.predict(rows)
+
+
+class ConfiguredModels:
+    """Fits every valid configuration on one shared feature table, and keeps the ``models`` by name.
 
     All configurations are validated before any is fitted, and a bad one does not stop the others.
     """
-    spark = activity.days.sparkSession
-    by_name = {split.name: split for split in splits}
-    valid = []
-    for config in configs:
-        if problems := config.problems(by_name):
-            log.warning("model configuration %r is invalid: %s", config.name, "; ".join(problems))
-        else:
-            valid.append(config)
-    fitted_on = [by_name[name] for name in sorted({config.data_split for config in valid})]
-    held_out = holdout_flag(feature_rows(activity, horizon, features=()), fitted_on)
-
-    def evaluate(config: ModelConfig) -> tuple:
-        if config not in valid:
-            return config.name, "invalid", None, None, None
-        rows = usable_rows(feature_rows(activity, horizon, config.features), config.features)
-        fitting = rows.where(by_name[config.data_split].selects()).withColumn("split_name", F.lit(config.data_split))
+
+    def __init__(self, activity: Activity, horizon: Span, configs: Sequence[ModelConfig], splits: Sequence[Split]):
+        self._spark = activity.days.sparkSession
+        self._splits = {split.name: split for split in splits}
+        self.models: dict[str, ConfiguredModel] = {}
+        for config in configs:
+            if problems := config.problems(self._splits):
+                log.warning("model configuration %r is invalid: %s", config.name, "; ".join(problems))
+                self.models[config.name] = ConfiguredModel(config, "invalid")
+        valid = [config for config in configs if config.name not in self.models]
+
+        features = sorted({feature for config in valid for feature in config.features})
+        rows = feature_rows(activity, horizon, features).select(*dict.fromkeys([*KEYS, "type", LABEL, *features]))
+        self._rows = publish(rows, fresh_folder(self._spark, "configured_features"))
+        self._held_out = holdout_flag(self._rows, self._named(config.data_split for config in valid))
+        self.models |= {model.config.name: model for model in run_concurrently(self._spark, self._fit, valid)}
+
+    def summary(self) -> DataFrame:
+        """One row per configuration with its status and, if fitted, its row counts and ROC area on ``eval_split``."""
+
+        def summarise(fitted: ConfiguredModel) -> tuple:
+            config = fitted.config
+            if fitted.status != "fitted":
+                return config.name, fitted.status, None, None, None
+            rows = select_splits(usable_rows(self._rows, config.features), self._named([config.eval_split]))
+            area = roc_auc(materialize(score_counts(fitted.predict(rows), [], "probability", LABEL))).first()
+            return config.name, fitted.status, fitted.fit_rows, area.positives + area.negatives, area.auc
+
+        schema = "config_name string, status string, fit_rows bigint, eval_rows bigint, auc double"
+        return small_table(self._spark, run_concurrently(self._spark, summarise, self.models.values()), schema)
+
+    def predictions(self, split_names: Sequence[str] | None = None) -> DataFrame:
+        """Each fitted model's keyed predictions for the named splits, by default for its own two.
+
+        ``is_test`` tells a split's holdout from the rest. Labelled rows that lack a feature are left out, as they are
+        when fitting; in the hours to forecast a missing feature counts 0.
+        """
+        fitted = [model for model in self.models.values() if model.status == "fitted"]
+        wanted = [split_names or (model.config.data_split, model.config.eval_split) for model in fitted]
+        is_test = holdout_flag(self._rows, self._named(chain.from_iterable(wanted)))
+        result = small_table(self._spark, [], PREDICTIONS)
+        for model, names in zip(fitted, wanted):
+            rows = usable_rows(self._rows, model.config.features).union(self._rows.where(F.isnull(LABEL)))
+            rows = model.predict(select_splits(rows, self._named(names)).withColumn("is_test", is_test))
+            result = result.union(rows.withColumn("config_name", F.lit(model.config.name)).select(*result.columns))
+        return result
+
+    def _fit(self, config: ModelConfig) -> ConfiguredModel:
+        fitting = select_splits(usable_rows(self._rows, config.features), self._named([config.data_split]))
         fit_rows, active_rows = fitting.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
         if not 0 < active_rows < fit_rows:
-            return config.name, "untrainable", None, None, None
-
-        training = Cells.from_rows(fitting.where(~held_out), config.features)
-        evaluation = Cells.encode(rows.where(by_name[config.eval_split].selects()), training.encoding)
-        if not training.rows:
-            # Everything was held out. A model that has learnt nothing gives all rows the same score.
-            return config.name, "fitted", fit_rows, evaluation.rows, 0.5 if evaluation.has_both_classes else None
-        model = training.fit(make_classifier(config.model_class, config.n_estimators, config.max_depth))
-        return config.name, "fitted", fit_rows, evaluation.rows, model.auc(evaluation)
-
-    results = run_concurrently(spark, evaluate, configs)
-    schema = "config_name string, status string, fit_rows bigint, eval_rows bigint, auc double"
-    return small_table(spark, results, schema)
+            return ConfiguredModel(config, "untrainable")
+        training = TrainingSet.from_rows(fitting.where(~self._held_out), config.features)
+        classifier = make_classifier(config.model_class, config.n_estimators, config.max_depth, **config.parameters)
+        return ConfiguredModel(config, "fitted", fit_rows, training.fit(classifier) if training.rows else None)
+
+    def _named(self, names: Iterable[str]) -> list[Split]:
+        return [self._splits[name] for name in sorted(set(names))]

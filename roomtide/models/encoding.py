@@ -5,34 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.operators.features import DEVICE_RATES, FLEET_RATES, LABEL, SEASONAL_RATES
 from roomtide.operators.ranking import number_rows
-from roomtide.sources.workspace import materialize
-
-# Into how many steps each rate from 0 to 1 is cut. Rates that stay in a narrow band get finer steps.
-RATE_STEPS = {
-    **dict.fromkeys(SEASONAL_RATES, 12),
-    **dict.fromkeys(DEVICE_RATES, 16),
-    **dict.fromkeys(("device", *FLEET_RATES), 31),
-}
-
-
-def level_name(feature: str) -> str:
-    return f"{feature}_level"
-
-
-def level(feature: str, value: Column) -> Column:
-    """A feature's value as a whole number. A missing value counts 0, and only a rate of 0 has the level 0."""
-    stepped = F.ceil(value * RATE_STEPS[feature]) if feature in RATE_STEPS else value
-    return F.coalesce(stepped.cast("int"), F.lit(0))
 
 
 @dataclass(frozen=True)
 class Encoding:
-    """Features as small whole numbers, fitted once on the training rows and reused when scoring.
+    """Features as numbers, fitted once on the training rows and reused when scoring. A missing value counts 0.
 
     A device is represented by its mean label, the order in which a tree would split the devices anyway. That takes one
     column and a join, where a one-hot encoding takes a column per device and a list of all names in every task. A
@@ -43,28 +24,18 @@ class Encoding:
     device_rates: DataFrame | None = None
     unknown_device_rate: float = 0.0
 
-    @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str]) -> Encoding:
-        if "device" not in features:
-            return cls(tuple(features))
-        totals = materialize(rows.groupBy("device").agg(F.sum(LABEL).alias("active"), F.count("*").alias("hours")))
-        overall = totals.agg(F.sum("active") / F.sum("hours")).first()[0]
-        rates = totals.select("device", (F.col("active") / F.col("hours")).alias("device_rate"))
-        return cls(tuple(features), rates, overall or 0.0)
-
     @property
-    def levels(self) -> list[str]:
-        return [level_name(feature) for feature in self.features]
+    def inputs(self) -> list[str]:
+        return [f"{feature}_input" for feature in self.features]
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the columns named in ``levels``."""
-        values = {feature: F.col(feature) for feature in self.features}
+        """Add the columns named in ``inputs``."""
+        values = {feature: F.coalesce(F.col(feature).cast("double"), F.lit(0.0)) for feature in self.features}
         if self.device_rates is not None:
             # Feature rows are partitioned by device already, and a hash join leaves them unsorted.
             rows = rows.join(self.device_rates.hint("shuffle_hash"), "device", "left")
             values["device"] = F.coalesce("device_rate", F.lit(self.unknown_device_rate))
-        levels = {level_name(feature): level(feature, value) for feature, value in values.items()}
-        return rows.withColumns(levels).drop("device_rate")
+        return rows.withColumns(dict(zip(self.inputs, values.values()))).drop("device_rate")
 
 
 def device_positions(devices: DataFrame, first_position: int = 0) -> DataFrame:

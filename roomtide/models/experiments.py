@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.functions import clock
-from roomtide.functions.clock import Moment, Span
+from roomtide.functions.clock import HOURS_PER_WEEK, Moment, Span
 from roomtide.functions.confusion import accuracy, at_least_half, confusion_counts
 from roomtide.models.classifier import (
     CALENDAR_FEATURES,
     DEFAULT_FEATURES,
     FIRST_TRAINING_SLOT,
-    Cells,
     OccupancyModel,
+    TrainingSet,
     make_classifier,
     small_forest,
     training_rows,
@@ -48,7 +48,7 @@ FEATURE_SETS = {
 class HoldoutTrial:
     """The training set of a split, and its held-out rows with their label and predicted ``probability``."""
 
-    training: Cells
+    training: TrainingSet
     held_out: DataFrame
 
 
@@ -60,7 +60,7 @@ def holdout_trial(
 ) -> HoldoutTrial:
     """Fit on a split without its holdout, which takes no part in the encoding either, and score the holdout."""
     rows = split_rows(feature_rows(activity, features=features).dropna(subset=list(features)), [split])
-    training = Cells.from_rows(rows.where(~F.col("is_test")), features)
+    training = TrainingSet.from_rows(rows.where(~F.col("is_test")), features)
     held_out = rows.where("is_test")
     if training.rows:
         held_out = training.fit(classifier).predict(held_out)
@@ -85,14 +85,15 @@ def tune_forest(
     spark = activity.days.sparkSession
     rows = training_rows(feature_rows(activity, features=DEFAULT_FEATURES))
     fitting, validation = split_in_time(rows, last_fitting_slot)
-    training = Cells.from_rows(fitting)
-    validation = Cells.encode(validation, training.encoding)
+    training = TrainingSet.from_rows(fitting)
+    validation = materialize(validation)
+    validation_rows = validation.count()
 
     def evaluate(setting: tuple[int, int]) -> tuple[OccupancyModel | None, float | None]:
         if not training.rows:
             return None, None
         model = training.fit(make_classifier("random_forest", *setting))
-        return model, model.auc(validation)
+        return model, model.evaluate(validation)[1]
 
     # The largest forests start first, so that the small ones fill the gaps they leave.
     grid = sorted(product(sizes, depths), reverse=True)
@@ -101,7 +102,7 @@ def tune_forest(
 
     results = small_table(
         spark,
-        [(*setting, training.rows, validation.rows, areas[setting], setting == best) for setting in sorted(grid)],
+        [(*setting, training.rows, validation_rows, areas[setting], setting == best) for setting in sorted(grid)],
         "n_estimators int, max_depth int, train_rows bigint, validation_rows bigint, auc double, is_best boolean",
     )
     return results, Forecaster(models[best], activity.span.origin) if training.rows else None
@@ -119,9 +120,10 @@ def compare_feature_sets(
     fitting, validation = split_in_time(rows, last_fitting_slot)
 
     def evaluate(name: str) -> tuple:
-        training = Cells.from_rows(fitting, feature_sets[name])
-        later = Cells.encode(validation, training.encoding)
-        return name, training.rows, later.rows, training.fit(small_forest()).auc(later) if training.rows else None
+        training = TrainingSet.from_rows(fitting, feature_sets[name])
+        if not training.rows:
+            return name, 0, validation.count(), None
+        return name, training.rows, *training.fit(small_forest()).evaluate(validation)
 
     results = run_concurrently(spark, evaluate, feature_sets)
     return small_table(spark, results, "feature_set string, train_rows bigint, validation_rows bigint, auc double")
@@ -141,7 +143,7 @@ def unseen_device_validation(activity: Activity, folds: int = 3) -> DataFrame:
 
     def validate(fold: int) -> DataFrame:
         in_fold = F.col("fold") == fold
-        training = Cells.from_rows(rows.where(~in_fold))
+        training = TrainingSet.from_rows(rows.where(~in_fold))
         if not training.rows:
             return devices.where(in_fold).select("device", F.lit(None).cast("long").alias("correct_hours"))
         predicted = training.fit(small_forest()).predict(rows.where(in_fold))
@@ -155,7 +157,10 @@ def unseen_device_validation(activity: Activity, folds: int = 3) -> DataFrame:
 
 
 def walk_forward(readings: DataFrame, cutoffs: Sequence[Moment]) -> DataFrame:
-    """Refit and forecast at each cut-off from the readings up to it, and set the forecast beside the ``actual``."""
+    """Refit and forecast at each cut-off from the readings up to it, and set the forecast beside the ``actual``.
+
+    Where a week of history or less leaves nothing to fit on, the daily rate stands in for that cut-off.
+    """
     cutoffs = sorted(map(clock.as_datetime, cutoffs))
     # One scan serves all cut-offs: a reading's era is the number of cut-offs that it comes after.
     era = sum((F.col("time") > clock.wall_clock(cutoff)).cast("int") for cutoff in cutoffs)
@@ -164,10 +169,11 @@ def walk_forward(readings: DataFrame, cutoffs: Sequence[Moment]) -> DataFrame:
     def replay(number: int) -> DataFrame:
         horizon = Span.horizon(cutoffs[number])
         activity = Activity.from_days(combine_days(eras.where(F.col("era") <= number))).before(horizon.first_hour)
-        if activity.span.hours:
+        if activity.span.hours > HOURS_PER_WEEK:
             rows = Forecaster.fit(activity, small_forest()).forecast(activity, horizon)
         else:
-            rows = horizon_features(activity, horizon, DEFAULT_FEATURES).withColumn("probability", F.lit(0.0))
+            rows = horizon_features(activity, horizon, DEFAULT_FEATURES)
+            rows = rows.withColumn("probability", F.coalesce("daily_activation_rate", F.lit(0.0)))
         cutoff = clock.wall_clock(cutoffs[number]).alias("cutoff")
         return materialize(rows.select(cutoff, "device", "time", "weekly_activation_rate", "probability"))
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from roomtide.functions import clock
 from roomtide.functions.clock import HOURS_PER_DAY, Moment, Span
-from roomtide.models.classifier import DEFAULT_FEATURES, Cells, OccupancyModel, training_rows
+from roomtide.models.classifier import DEFAULT_FEATURES, MAX_TRAINING_ROWS, OccupancyModel, TrainingSet, training_rows
 from roomtide.operators.activity import Activity
 from roomtide.operators.features import feature_rows, horizon_features
+from roomtide.operators.partitioning import look_up
 from roomtide.operators.requests import Sightings, forecast_entry, horizon_rates, requested_devices
 from roomtide.sources.workspace import materialize
 
@@ -26,10 +27,12 @@ class Forecaster:
     origin: int
 
     @classmethod
-    def fit(cls, activity: Activity, classifier: Predictor | None = None) -> Forecaster:
+    def fit(
+        cls, activity: Activity, classifier: Predictor | None = None, max_rows: int = MAX_TRAINING_ROWS
+    ) -> Forecaster:
         """Learn from the default features. Raises ``NoTrainingRows`` unless the history is longer than a week."""
         rows = training_rows(feature_rows(activity, features=DEFAULT_FEATURES))
-        return cls(Cells.from_rows(rows).fit(classifier), activity.span.origin)
+        return cls(TrainingSet.from_rows(rows, max_rows=max_rows).fit(classifier), activity.span.origin)
 
     def forecast(self, activity: Activity, horizon: Span) -> DataFrame:
         """The feature rows of ``horizon`` with ``probability`` and ``activation_predicted``."""
@@ -79,15 +82,17 @@ def answer_requests(
     asks = requested_devices(requests).join(sightings.devices(), "device", "left")
     asks = materialize(asks.select("request_id", "device", "cutoff", status.alias("status")))
 
-    accepted = sightings.with_history_end(asks.where(F.col("status") == "ok"))
+    # Requests that ask for the same device at the same cut-off share one answer.
+    accepted = sightings.with_history_end(asks.where(F.col("status") == "ok").select("device", "cutoff").distinct())
     hours = horizon_rates(accepted, sightings.by_hour_of_day(), sightings.span.first_hour, "last_hour")
     in_order = F.sort_array(F.collect_list(F.struct("time", "activation_predicted")))
     answered = (
         forecaster.predict(hours)
-        .groupBy("request_id", "device", "status")
+        .groupBy("device", "cutoff")
         .agg(F.min("time").alias("first_hour"), in_order["activation_predicted"].alias("predictions"))
     )
-    return answered.unionByName(asks.where(F.col("status") != "ok").drop("cutoff"), allowMissingColumns=True)
+    answers = look_up(asks, answered, ["device", "cutoff"], "left")
+    return answers.select("request_id", "device", "status", "first_hour", "predictions")
 
 
 def is_refused(model_cutoff: Moment) -> Column:

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.clock import HOURS_PER_WEEK
 from roomtide.functions.draws import DEFAULT_SEED, random_long
-from roomtide.models.classifier import DEFAULT_FEATURES, Cells, OccupancyModel, training_rows
+from roomtide.models.classifier import DEFAULT_FEATURES, OccupancyModel, TrainingSet, training_rows
 from roomtide.models.experiments import split_in_time
 from roomtide.operators.activity import Activity
-from roomtide.operators.features import feature_rows
+from roomtide.operators.features import KEYS, LABEL, feature_rows
 from roomtide.operators.partitioning import spread
-from roomtide.operators.roc import combine_counts, roc_auc
+from roomtide.operators.roc import roc_auc, score_counts
 from roomtide.session import small_table
 from roomtide.sources.workspace import materialize
 
@@ -34,14 +34,14 @@ def feature_importance(
     kept_back = min(HOURS_PER_WEEK, (span.hours - HOURS_PER_WEEK) // 2)
     rows = training_rows(feature_rows(activity, features=DEFAULT_FEATURES))
     fitting, later = split_in_time(rows, span.last_hour - span.origin - max(kept_back, 1))
-    model = Cells.from_rows(fitting).fit(classifier)
-    quality = _quality_when_shuffled(model, Cells.encode(later, model.encoding), repeats)
+    model = TrainingSet.from_rows(fitting).fit(classifier)
+    quality = _quality_when_shuffled(model, materialize(model.encoding.transform(later)), repeats)
 
     base_brier, base_auc = quality[UNSHUFFLED]
     results = []
     shares = model.classifier.featureImportances.toArray()
-    for feature, level, share in zip(model.encoding.features, model.encoding.levels, shares):
-        brier, auc = quality[level]
+    for feature, name, share in zip(model.encoding.features, model.encoding.inputs, shares):
+        brier, auc = quality[name]
         results.append((feature, float(share), brier - base_brier, None if auc is None else base_auc - auc))
     ranked = sorted(results, key=lambda result: (-result[2], result[0]))
     return small_table(
@@ -51,31 +51,33 @@ def feature_importance(
     )
 
 
-def _quality_when_shuffled(model: OccupancyModel, cells: Cells, repeats: int) -> dict[str, tuple[float, float | None]]:
+def _quality_when_shuffled(
+    model: OccupancyModel, rows: DataFrame, repeats: int
+) -> dict[str, tuple[float, float | None]]:
     """The Brier score and ROC area with each feature shuffled in turn, and with none.
 
     Shuffling a column over many rows amounts to drawing each row's value from the column's distribution, which can be
     done in place from a list of its quantiles.
     """
-    levels = model.encoding.levels
+    inputs = model.encoding.inputs
     shares = f"array({', '.join(f'{(step + 0.5) / QUANTILES}D' for step in range(QUANTILES))})"
-    percentiles = (f"percentile({level}, {shares}, positives + negatives)" for level in levels)
-    quantiles = cells.counts.selectExpr(*percentiles).first()
+    percentiles = (f"percentile({name}, {shares})" for name in inputs)
+    quantiles = rows.selectExpr(*percentiles).first()
 
     trials = (
-        spread(cells.counts, *levels)
-        .withColumn("shuffled", F.explode(F.lit([UNSHUFFLED, *levels])))
+        spread(rows, *KEYS)
+        .withColumn("shuffled", F.explode(F.lit([UNSHUFFLED, *inputs])))
         .withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
-        .withColumn("draw", F.pmod(random_long(DEFAULT_SEED, "repeat", *levels), QUANTILES).cast("int"))
+        .withColumn("draw", F.pmod(random_long(DEFAULT_SEED, "repeat", *KEYS), QUANTILES).cast("int"))
     )
     drawn = {
-        level: F.expr(f"array({', '.join(str(int(value)) for value in values)})[draw]")
-        for level, values in zip(levels, quantiles)
+        name: F.expr(f"array({', '.join(f'{value!r}D' for value in values)})[draw]")
+        for name, values in zip(inputs, quantiles)
     }
     trials = trials.withColumns(
-        {level: F.when(F.col("shuffled") == level, drawn[level]).otherwise(F.col(level)) for level in levels}
+        {name: F.when(F.col("shuffled") == name, drawn[name]).otherwise(F.col(name)) for name in inputs}
     )
-    counts = materialize(combine_counts(model.score_levels(trials), ["shuffled"], "probability"))
+    counts = materialize(score_counts(model.score_inputs(trials), ["shuffled"], "probability", LABEL))
 
     score, positives, negatives = F.col("score"), F.col("positives"), F.col("negatives")
     brier = F.sum(positives * F.pow(1 - score, 2) + negatives * F.pow(score, 2)) / F.sum(positives + negatives)

@@ -40,7 +40,7 @@ def logistic_rate_model(
         solver = LogisticRegression(
             weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-10, maxIter=1000
         )
-        model = solver.fit(assemble(as_classes(in_fixed_order(cells, size, features)), features))
+        model = solver.fit(assemble(as_classes(in_fixed_order(cells, features)), features))
         coefficients = [model.intercept, *model.coefficients.toArray().tolist()]
     return small_table(
         cells.sparkSession,

@@ -1,134 +1,63 @@
-"""One forest per building, for all buildings in one job.
+"""One forest per building.
 
-MLlib fits one model at a time, which would take a sequence of jobs for each of thousands of buildings. So Spark builds
-every building's features and counts them into cells, as for the fleet's model, and tasks grow the trees from those
-counts. A task sees the cells of one building, of which there are fewer than a million however large the building is,
-and grows only a part of its trees.
+Every building's features are built in one pass and stored in a folder of their own. Each building then goes through
+the same MLlib fit as a whole fleet does, several at a time, reading only its own folder. A large building is thus
+spread over the cluster like any fleet, and the cost grows by one fit per building.
 """
 
 from __future__ import annotations
 
-import math
+from itertools import batched
 
-import numpy as np
-import pandas as pd
+from pyspark.ml import Predictor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.functions.clock import Moment, Span, floor_div
-from roomtide.functions.draws import DEFAULT_SEED
-from roomtide.models.classifier import DEFAULT_FEATURES, FOREST_TREES, SMALLEST_LEAF_SHARE, TREE_DEPTH, training_rows
-from roomtide.models.encoding import Encoding, level_name
+from roomtide.functions.clock import Moment, Span
+from roomtide.models.classifier import DEFAULT_FEATURES, TrainingSet, training_rows
 from roomtide.operators.activity import active_days, dense_calendar, kept_readings, span_bounds
 from roomtide.operators.features import LABEL, device_feature_rows
-from roomtide.operators.partitioning import look_up, spread
-from roomtide.session import ship_with_tasks
-from roomtide.sources.workspace import materialize
+from roomtide.operators.partitioning import look_up
+from roomtide.session import run_concurrently, small_table
+from roomtide.sources.workspace import fresh_folder, materialize
 
-TREES_PER_TASK = 25
-SMALLEST_LEAF_ROWS = 10
-# Blocks of six hours keep histograms short; with the hour of the day they still tell every hour of the week apart.
-WEEK_BLOCK_HOURS = 6
-
-ship_with_tasks(__name__)
+FORECASTS = "time timestamp_ntz, device string, building_id bigint, train_rows bigint, activation_predicted int"
+BUILDINGS_PER_QUEUE = 1_000
 
 
 def per_building_forecast(
-    readings: DataFrame, places: DataFrame, cutoff: Moment, trees: int = FOREST_TREES
+    readings: DataFrame, places: DataFrame, cutoff: Moment, classifier: Predictor | None = None, threads: int = 4
 ) -> DataFrame:
     """Forecast each building from its own readings alone, with its own origin, history and forest.
 
-    ``train_rows`` counts the building's training rows; where it is 0, ``activation_predicted`` is null.
+    ``train_rows`` counts the building's training rows; where it is 0, ``activation_predicted`` is null. ``threads``
+    buildings are fitted at a time.
     """
-    horizon = Span.horizon(cutoff)
+    spark, horizon = readings.sparkSession, Span.horizon(cutoff)
     buildings = places.select("device", "building_id")
     days = materialize(active_days(kept_readings(readings, cutoff)).join(buildings, "device"))
+    nothing = small_table(spark, [], FORECASTS)
+    if days.isEmpty():
+        return nothing
     spans = days.groupBy("building_id").agg(*span_bounds())
     spans = spans.withColumn("last_hour", F.least("last_hour", F.lit(horizon.first_hour - 1)))
     calendar = dense_calendar(look_up(days, spans, "building_id"), horizon)
     rows = device_feature_rows(calendar, horizon, DEFAULT_FEATURES, keep=["building_id"])
-
-    training = training_rows(rows)
-    encoding = Encoding.fit(training, DEFAULT_FEATURES)
-    levels, week = encoding.levels, level_name("hour_of_week")
-    cell = ["building_id", *levels]
-
-    def encode(chosen: DataFrame) -> DataFrame:
-        return encoding.transform(chosen).withColumn(week, floor_div(week, WEEK_BLOCK_HOURS).cast("int"))
-
-    ahead = rows.where((F.col("day") >= horizon.first_day) & (F.col("type") == "predict"))
-    ahead = materialize(encode(ahead).select("time", "device", *cell))
-    cells = materialize(
-        encode(training)
-        .select(*cell, LABEL)
-        .unionByName(ahead.select(*cell), allowMissingColumns=True)
-        .groupBy(*cell)
-        .agg(
-            F.count_if(F.col(LABEL) == 1).alias("active"),
-            F.count_if(F.col(LABEL) == 0).alias("silent"),
-            F.bool_or(F.col(LABEL).isNull()).alias("asked"),
-        )
-    )
-
-    def vote(key: tuple, building: pd.DataFrame) -> pd.DataFrame:
-        return _votes(building, levels, range(key[1], min(key[1] + TREES_PER_TASK, trees)))[[*cell, "votes"]]
-
-    tasks = cells.withColumn("first_tree", F.explode(F.lit(list(range(0, trees, TREES_PER_TASK)))))
-    votes = (
-        spread(tasks, "building_id", "first_tree")
-        .groupBy("building_id", "first_tree")
-        .applyInPandas(vote, cells.select(*cell).schema.add("votes", "double"))
-        .groupBy(*cell)
-        .agg((F.sum("votes") / trees).alias("probability"))
-    )
-    sizes = cells.groupBy("building_id").agg(F.sum(F.col("active") + F.col("silent")).alias("train_rows"))
-    predicted = F.when(F.col("train_rows") > 0, (F.round("probability", 9) > 0.5).cast("int"))
-    scored = look_up(look_up(ahead, votes, cell), sizes, "building_id")
-    return scored.select("time", "device", "building_id", "train_rows", predicted.alias("activation_predicted"))
-
-
-def _votes(cells: pd.DataFrame, levels: list[str], tree_numbers: range) -> pd.DataFrame:
-    """The asked cells with the summed probabilities of some trees, each grown on its own bootstrap sample."""
-    cells = cells.sort_values(levels)
-    values, asked = cells[levels].to_numpy(np.int64), cells["asked"].to_numpy()
-    votes = np.zeros(asked.sum())
-    for number in tree_numbers:
-        random = np.random.default_rng([DEFAULT_SEED, number])
-        active, silent = random.poisson(cells["active"]), random.poisson(cells["silent"])
-        used = asked | (active + silent > 0)
-        votes += _leaf_shares(values[used], active[used], (active + silent)[used], random)[asked[used]]
-    return cells[asked].assign(votes=votes)
-
-
-def _leaf_shares(values: np.ndarray, active: np.ndarray, rows: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Grow one tree, a whole level at a time, and give each cell the active share of its leaf."""
-    features, bins = values.shape[1], values.max(initial=0) + 1
-    tried = math.ceil(math.sqrt(features))
-    smallest_leaf = max(SMALLEST_LEAF_ROWS, SMALLEST_LEAF_SHARE * rows.sum())
-    shares = np.zeros(len(values))
-    cells, node, nodes = np.arange(len(values)), np.zeros(len(values), np.int64), 1
-
-    for depth in range(TREE_DEPTH + 1):
-        # Rows and active rows to the left of every threshold, by node and by each of its randomly chosen features.
-        chosen = random.random((nodes, features)).argsort(axis=1)[:, :tried]
-        slots = ((node[:, None] * tried + np.arange(tried)) * bins + values[cells[:, None], chosen[node]]).ravel()
-        left, left_active = (
-            np.bincount(slots, np.repeat(count[cells], tried), nodes * tried * bins).reshape(-1, bins).cumsum(axis=1)
-            for count in (rows, active)
-        )
-        total, total_active = left[:, -1:], left_active[:, -1:]
-        share = total_active / np.maximum(total, 1)
-        shares[cells] = share[node * tried, 0]
-
-        # For a 0/1 label, this is proportional to the fall in Gini impurity.
-        gain = (left_active - left * share) ** 2 / np.maximum(left * (total - left), 1)
-        gain = np.where(np.minimum(left, total - left) >= smallest_leaf, gain, 0).reshape(nodes, -1)
-        splits = gain.max(axis=1) > 1e-12
-        if depth == TREE_DEPTH or not splits.any():
-            break
-        choice, threshold = np.divmod(gain.argmax(axis=1), bins)
-        feature = chosen[np.arange(nodes), choice]
-        cells, node = cells[splits[node]], node[splits[node]]
-        node = 2 * (splits.cumsum() - 1)[node] + (values[cells, feature[node]] > threshold[node])
-        nodes = 2 * splits.sum()
-    return shares
+    rows = rows.select("building_id", "time", "hour_slot", "type", LABEL, *DEFAULT_FEATURES)
+    folder = fresh_folder(spark, "buildings")
+    rows.hint("rebalance", "building_id").write.partitionBy("building_id").parquet(f"{folder}/features")
+
+    def forecast(building: int) -> None:
+        own = spark.read.parquet(f"{folder}/features/building_id={building}")
+        training, ahead = TrainingSet.from_rows(training_rows(own)), own.where(F.col("type") == "predict")
+        if training.rows:
+            ahead = training.fit(classifier).predict(ahead)
+        else:
+            ahead = ahead.withColumn("activation_predicted", F.lit(None).cast("int"))
+        train_rows = F.lit(training.rows).cast("long").alias("train_rows")
+        result = ahead.select("time", "device", train_rows, "activation_predicted")
+        result.write.parquet(f"{folder}/forecasts/building_id={building}")
+
+    for queue in batched(spans.select("building_id").toLocalIterator(), BUILDINGS_PER_QUEUE):
+        run_concurrently(spark, forecast, (row.building_id for row in queue), threads)
+    return spark.read.schema(FORECASTS).parquet(f"{folder}/forecasts").select(*nothing.columns)

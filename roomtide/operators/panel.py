@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roomtide.functions import clock
 from roomtide.functions.clock import HOURS_PER_DAY, Moment, Span
-from roomtide.operators.activity import kept_readings
+from roomtide.operators.activity import active_days, active_hours, kept_readings
 from roomtide.operators.gaps import fill_gaps, spread
 from roomtide.sources.workspace import materialize
 
@@ -52,6 +52,20 @@ def time_bounds(rollup: DataFrame) -> DataFrame:
     return rollup.agg(F.min("earliest_activation").alias("first_time"), F.max("latest_activation").alias("last_time"))
 
 
+def reading_bounds(readings: DataFrame) -> DataFrame:
+    """As :func:`time_bounds`, straight from the readings."""
+    return kept_readings(readings).agg(F.min("time").alias("first_time"), F.max("time").alias("last_time"))
+
+
+def active_devices_by_slot(readings: DataFrame, extent: str = "observed") -> DataFrame:
+    """Each slot of the panel with its number of active devices, counted on the active hours alone."""
+    span = grid_span(*reading_bounds(readings).first(), extent)
+    counts = active_hours(active_days(readings)).groupBy("hour").agg(F.count("*").alias("active_devices"))
+    hours = readings.sparkSession.range(span.first_hour, span.last_hour + 1).toDF("hour")
+    filled = hours.join(counts, "hour", "left").fillna(0)
+    return filled.select((F.col("hour") - span.origin).alias("hour_slot"), "active_devices")
+
+
 def grid_span(first_time: datetime | None, last_time: datetime | None, extent: str = "observed") -> Span:
     """The hours of the panel.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.clock import ColumnLike, as_column
 from roomtide.functions.confusion import accuracy
-from roomtide.operators.partitioning import look_up
+from roomtide.operators.partitioning import broadcast_if_small
 from roomtide.operators.ranking import running_totals
 from roomtide.sources.workspace import materialize
 
@@ -29,7 +29,7 @@ def combine_counts(counts: DataFrame, groups: Sequence[str], score: ColumnLike)
 
 
 def _thresholds(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
-    amounts = {"true_pos": F.col("positives"), "false_pos": F.col("negatives")}
+    amounts = {"point_no": F.lit(1), "true_pos": F.col("positives"), "false_pos": F.col("negatives")}
     return running_totals(counts, groups, [F.desc("score")], amounts)
 
 
@@ -41,8 +41,16 @@ def _area() -> Column:
 
 def roc_curve(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """One point per distinct score, highest first, after a starting point with a null threshold."""
-    amounts = {"point_no": F.lit(1), "true_pos": F.col("positives"), "false_pos": F.col("negatives")}
-    points = running_totals(counts, groups, [F.desc("score")], amounts)
+    return _curve(_thresholds(counts, groups), groups)
+
+
+def roc_curve_and_auc(counts: DataFrame, groups: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Both :func:`roc_curve` and :func:`roc_auc`, from one sort."""
+    points = _thresholds(counts, groups)
+    return _curve(points, groups), _auc(points, groups)
+
+
+def _curve(points: DataFrame, groups: Sequence[str]) -> DataFrame:
     # The first point is emitted twice, the first time with everything multiplied by 0.
     scaled = points.withColumn("scale", F.explode(F.sequence((F.col("point_no") > 1).cast("int"), F.lit(1))))
     true_pos, false_pos = F.col("true_pos") * F.col("scale"), F.col("false_pos") * F.col("scale")
@@ -59,14 +67,14 @@ def roc_curve(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 
 def roc_auc(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """``positives``, ``negatives`` and the exact ``auc`` per group; the area is null unless both classes occur."""
-    return (
-        _thresholds(counts, groups)
-        .groupBy(*groups)
-        .agg(
-            F.coalesce(F.sum("positives"), F.lit(0)).alias("positives"),
-            F.coalesce(F.sum("negatives"), F.lit(0)).alias("negatives"),
-            _area().alias("auc"),
-        )
+    return _auc(_thresholds(counts, groups), groups)
+
+
+def _auc(points: DataFrame, groups: Sequence[str]) -> DataFrame:
+    return points.groupBy(*groups).agg(
+        F.coalesce(F.sum("positives"), F.lit(0)).alias("positives"),
+        F.coalesce(F.sum("negatives"), F.lit(0)).alias("negatives"),
+        _area().alias("auc"),
     )
 
 
@@ -128,7 +136,9 @@ def compact_roc_curve(rows: DataFrame, group: str) -> DataFrame:
 def _with_quantile_bin(rows: DataFrame, group: str) -> DataFrame:
     levels = F.expr(f"array({', '.join(f'{level / 2**SEARCH_STEPS}D' for level in range(1, 2**SEARCH_STEPS))})")
     cuts = rows.where(F.col("actual") == 0).groupBy(group).agg(F.percentile_approx("score", levels).alias("cuts"))
-    searched = look_up(rows, cuts, group).withColumn("below", F.lit(0))
+    cuts = materialize(cuts)
+    # A row of cuts counts as one narrow row per cut.
+    searched = rows.join(broadcast_if_small(cuts, cuts.count() * 2**SEARCH_STEPS), group).withColumn("below", F.lit(0))
     # A binary search for the number of cuts below the score.
     for step in (2**power for power in reversed(range(SEARCH_STEPS))):
         advance = F.col("cuts")[F.col("below") + (step - 1)] < F.col("score")

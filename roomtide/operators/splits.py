@@ -6,12 +6,15 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from roomtide.functions.draws import DEFAULT_SEED, random_long
 from roomtide.operators.features import KEYS
+from roomtide.session import small_table
+from roomtide.sources.tables import config_rows
 
 DRAW_BITS = 60
 BITS_PER_PASS = 10
@@ -21,43 +24,63 @@ MAX_CANDIDATES = 10_000
 
 @dataclass(frozen=True)
 class Split:
-    """A selection by slots (both ends included), devices and row type. ``None`` leaves a criterion open."""
+    """A selection by slots (both ends included), devices and row type. ``None`` leaves a criterion open.
+
+    ``devices`` is a list of names, or a table of any size with the column ``device``.
+    """
 
     name: str
     test_perc: float = 0.0
     start_hour: int = 0
     end_hour: int | None = None
-    devices: Sequence[str] | None = None
+    devices: DataFrame | Sequence[str] | None = None
     row_type: str | None = None
 
-    @classmethod
-    def from_config(cls, config: Row) -> Split:
-        """Read a row of ``split_configs``. A share that is missing or outside 0 to 1 holds nothing out."""
-        share, devices = config.test_perc, config.devices
-        return cls(
+    def admits(self) -> Column:
+        """Whether a row has the right slot and type; :func:`select_splits` also looks up its device."""
+        admitted = F.col("hour_slot") >= self.start_hour
+        if self.end_hour is not None:
+            admitted &= F.col("hour_slot") <= self.end_hour
+        if self.row_type is not None:
+            admitted &= F.col("type") == self.row_type
+        return admitted
+
+
+def configured_splits(configs: DataFrame) -> list[Split]:
+    """Read ``split_configs``; its device lists stay in Spark. A share that is not from 0 to 1 holds nothing out."""
+
+    def read(config: Row) -> Split:
+        share = config.test_perc
+        devices = configs.where(F.col("split_name") == config.split_name).select(F.explode("devices").alias("device"))
+        return Split(
             name=config.split_name,
             test_perc=share if share is not None and 0 <= share <= 1 else 0.0,
             start_hour=config.start_hour or 0,
             end_hour=config.end_hour,
-            devices=None if devices is None else tuple(sorted(set(devices) - {None})),
+            devices=devices if config.has_list else None,
             row_type=config.row_type,
         )
 
-    def selects(self) -> Column:
-        selected = F.col("hour_slot") >= self.start_hour
-        if self.end_hour is not None:
-            selected &= F.col("hour_slot") <= self.end_hour
-        if self.devices is not None:
-            selected &= F.col("device").isin(list(self.devices))
-        if self.row_type is not None:
-            selected &= F.col("type") == self.row_type
-        return selected
+    return list(map(read, config_rows(configs.withColumn("has_list", F.isnotnull("devices")).drop("devices"))))
 
 
 def select_splits(rows: DataFrame, splits: Sequence[Split]) -> DataFrame:
-    """Repeat each row for every split that selects it, adding ``split_name``. One pass serves all splits."""
-    names = F.array(*(F.when(split.selects(), split.name) for split in splits)).cast("array<string>")
-    return rows.withColumn("split_name", F.explode(names)).where(F.col("split_name").isNotNull())
+    """Repeat each row for every split that selects it, adding ``split_name``. One pass and one join serve them all."""
+    lists, names = [], []
+    for split in splits:
+        selected, devices = split.admits(), split.devices
+        if devices is not None:
+            if not isinstance(devices, DataFrame):
+                devices = small_table(rows.sparkSession, zip(devices), "device string")
+            lists.append(devices.select("device", F.lit(split.name).alias("name")))
+            selected &= F.array_contains("_listed_in", split.name)
+        names.append(F.when(selected, split.name))
+    columns = rows.columns
+    if lists:
+        listed = reduce(DataFrame.union, lists).groupBy("device").agg(F.collect_set("name").alias("_listed_in"))
+        rows = rows.join(listed.hint("shuffle_hash"), "device", "left")
+    named = rows.select(*columns, F.explode(F.array(*names).cast("array<string>")).alias("split_name"))
+    return named.where(F.col("split_name").isNotNull())
 
 
 def split_rows(rows: DataFrame, splits: Sequence[Split], seed: int = DEFAULT_SEED) -> DataFrame:

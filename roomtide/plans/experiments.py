@@ -8,9 +8,9 @@ from roomtide.functions.clock import Span
 from roomtide.jobs import reports
 from roomtide.models import configured, experiments, importance, linear, rules
 from roomtide.operators.activity import Activity
-from roomtide.operators.splits import Split
+from roomtide.operators.splits import configured_splits
 from roomtide.plans.dates import BACKTEST_CUTOFFS, FORECAST_CUTOFF
-from roomtide.sources.tables import load_configs, load_readings
+from roomtide.sources.tables import config_rows, load_readings, load_table
 from roomtide.sources.workspace import fresh_folder
 
 
@@ -21,9 +21,12 @@ def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_configured_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate each stored model configuration, fit it on its named split and evaluate it on another."""
-    configs = [configured.ModelConfig.from_config(config) for config in load_configs(spark, data_dir, "model_configs")]
-    splits = [Split.from_config(config) for config in load_configs(spark, data_dir, "split_configs")]
-    return configured.fit_configured_models(_history(spark, data_dir), Span.horizon(FORECAST_CUTOFF), configs, splits)
+    return _configured_models(spark, data_dir).summary()
+
+
+def configured_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each configured model's predictions for the train and test part of its splits; their ROC points are stored."""
+    return reports.split_predictions(_configured_models(spark, data_dir), fresh_folder(spark, "split_predictions"))
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +72,9 @@ def history_length_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _history(spark: SparkSession, data_dir: str) -> Activity:
     return Activity.from_readings(load_readings(spark, data_dir), FORECAST_CUTOFF)
+
+
+def _configured_models(spark: SparkSession, data_dir: str) -> configured.ConfiguredModels:
+    configs = list(map(configured.ModelConfig.from_config, config_rows(load_table(spark, data_dir, "model_configs"))))
+    splits = configured_splits(load_table(spark, data_dir, "split_configs"))
+    return configured.ConfiguredModels(_history(spark, data_dir), Span.horizon(FORECAST_CUTOFF), configs, splits)

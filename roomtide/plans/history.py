@@ -12,9 +12,9 @@ from roomtide.models.classifier import training_rows
 from roomtide.operators import feature_quality, features, panel, profile, requests
 from roomtide.operators.activity import Activity
 from roomtide.operators.features import HISTORY_FEATURES, KEYS, LABEL, SEASONAL_RATES
-from roomtide.operators.splits import Split, split_rows
+from roomtide.operators.splits import configured_splits, split_rows
 from roomtide.plans.dates import ENCODING_DATE, FORECAST_CUTOFF, MIDDAY_CUTOFF
-from roomtide.sources.tables import load_configs, load_readings, load_table
+from roomtide.sources.tables import load_readings, load_table
 from roomtide.sources.workspace import fresh_folder
 
 
@@ -71,7 +71,7 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def named_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modelling table cut into all configured splits, each with its random holdout."""
-    splits = [Split.from_config(config) for config in load_configs(spark, data_dir, "split_configs")]
+    splits = configured_splits(load_table(spark, data_dir, "split_configs"))
     shown = ["weekly_activation_rate", "yesterdays_all_device_activation_rate"]
     rows = features.modelling_table(load_readings(spark, data_dir), FORECAST_CUTOFF, shown)
     return split_rows(rows, splits).select("split_name", *KEYS, LABEL, *shown, "is_test")

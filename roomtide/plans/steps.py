@@ -16,10 +16,10 @@ from roomtide.models.experiments import EXPERIMENT_SPLIT, LAST_FITTING_SLOT
 from roomtide.operators import features, panel, profile, scoring
 from roomtide.operators.activity import Activity, kept_readings
 from roomtide.operators.features import DEVICE_RATES, FLEET_RATES, HISTORY_FEATURES, KEYS, LABEL, SLOT_FIELDS
-from roomtide.operators.splits import Split, select_splits, split_rows
+from roomtide.operators.splits import Split, configured_splits, select_splits, split_rows
 from roomtide.plans.dates import FORECAST_CUTOFF, FORECAST_DATE, MIDSUMMER_ORIGIN
 from roomtide.sources import csv_files
-from roomtide.sources.tables import load_configs, load_readings, load_table
+from roomtide.sources.tables import load_readings, load_table
 from roomtide.sources.workspace import fresh_folder
 
 # From readings to the time axis.
@@ -62,7 +62,7 @@ def slot_to_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last time of the readings, and the origin that follows from them."""
-    bounds = panel.time_bounds(panel.hourly_rollup(load_readings(spark, data_dir)))
+    bounds = panel.reading_bounds(load_readings(spark, data_dir))
     return bounds.withColumn("origin", F.col("first_time").cast("date"))
 
 
@@ -81,13 +81,12 @@ def hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slot_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slots of a panel of whole days from the first reading, each with its number of active devices."""
-    hours = panel.hourly_panel(load_readings(spark, data_dir), extent="whole_days")
-    return hours.groupBy("hour_slot").agg(F.sum(LABEL).alias("active_devices"))
+    return panel.active_devices_by_slot(load_readings(spark, data_dir), extent="whole_days")
 
 
 def device_hour_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every device with every hour of the history."""
-    activity = Activity.from_readings(load_readings(spark, data_dir))
+    activity = _all_days(spark, data_dir)
     return panel.hour_grid(activity.devices(), activity.span).select("device", "time")
 
 
@@ -134,7 +133,10 @@ def horizon_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours to forecast on the history's axis, with their calendar fields and without a label."""
-    return _modelling(spark, data_dir).where(F.col("type") == "predict").select(*KEYS, *SLOT_FIELDS, LABEL)
+    history = _history(spark, data_dir)
+    hours = panel.hour_grid(history.devices(), Span.horizon(FORECAST_CUTOFF))
+    slots = hours.withColumn("hour_slot", F.col("hour") - history.span.origin).withColumns(clock.slot_fields())
+    return slots.select(*KEYS, *SLOT_FIELDS, F.lit(None).cast("int").alias(LABEL))
 
 
 def union_history_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,24 +184,24 @@ def running_max_slot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_device_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's active share of each day."""
-    rates = features.daily_device_rates(_history(spark, data_dir))
+    rates = features.daily_device_rates(_all_days(spark, data_dir))
     return rates.select("device", "day_num", "activation_rate")
 
 
 def rolling_week_device_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of each device's last seven daily shares."""
-    rates = features.daily_device_rates(_history(spark, data_dir))
+    rates = features.daily_device_rates(_all_days(spark, data_dir))
     return rates.select("device", "day_num", "weeks_activation_rate")
 
 
 def daily_fleet_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet's active share of each day."""
-    return features.daily_fleet_rates(_history(spark, data_dir)).select("day_num", "activation_rate")
+    return features.daily_fleet_rates(_all_days(spark, data_dir)).select("day_num", "activation_rate")
 
 
 def rolling_week_fleet_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of the fleet's last seven daily shares."""
-    return features.daily_fleet_rates(_history(spark, data_dir)).select("day_num", "weeks_activation_rate")
+    return features.daily_fleet_rates(_all_days(spark, data_dir)).select("day_num", "weeks_activation_rate")
 
 
 def prior_day_device_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,19 +224,19 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_slot_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows in the experiment's range of slots, both ends included."""
-    return _modelling(spark, data_dir).where(EXPERIMENT_SPLIT.selects()).select(*KEYS, LABEL)
+    return _modelling(spark, data_dir).where(EXPERIMENT_SPLIT.admits()).select(*KEYS, LABEL)
 
 
 def filter_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each configured split that has a list of devices, the rows of those devices."""
-    splits = map(Split.from_config, load_configs(spark, data_dir, "split_configs"))
+    splits = configured_splits(load_table(spark, data_dir, "split_configs"))
     lists = [Split(split.name, devices=split.devices) for split in splits if split.devices is not None]
     return select_splits(_modelling(spark, data_dir), lists).select("split_name", *KEYS, LABEL)
 
 
 def filter_row_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of type ``train``."""
-    return _modelling(spark, data_dir).where(Split("train", row_type="train").selects()).select(*KEYS, LABEL)
+    return _modelling(spark, data_dir).where(Split("train", row_type="train").admits()).select(*KEYS, LABEL)
 
 
 def select_features_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,7 +272,7 @@ def fit_configured_model(spark: SparkSession, data_dir: str) -> DataFrame:
     later = Split("validation", start_hour=LAST_FITTING_SLOT + 1)
     config = configured.ModelConfig("calendar", "random_forest", CALENDAR_FEATURES, "experiment", later.name, 20, 8)
     history, horizon = _history(spark, data_dir), Span.horizon(FORECAST_CUTOFF)
-    return configured.fit_configured_models(history, horizon, [config], [EXPERIMENT_SPLIT, later])
+    return configured.ConfiguredModels(history, horizon, [config], [EXPERIMENT_SPLIT, later]).summary()
 
 
 def attach_prediction_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,7 +308,7 @@ def sort_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_forecast_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly-rate forecast as published to CSV and read back."""
-    return csv_files.write_forecast_csv(_rate_forecast(spark, data_dir), fresh_folder(spark, "forecast")).read()
+    return csv_files.write_forecast_csv(_rate_forecast(spark, data_dir), fresh_folder(spark, "forecast"))
 
 
 def sink_forecast_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,6 +325,10 @@ def _time_fields(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
     return panel.with_time_fields(load_readings(spark, data_dir), MIDSUMMER_ORIGIN).select("time", "device", *fields)
 
 
+def _all_days(spark: SparkSession, data_dir: str) -> Activity:
+    return Activity.from_readings(load_readings(spark, data_dir))
+
+
 def _history(spark: SparkSession, data_dir: str) -> Activity:
     return Activity.from_readings(load_readings(spark, data_dir), FORECAST_CUTOFF)
 

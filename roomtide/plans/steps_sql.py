@@ -2,7 +2,7 @@
 
 from roomtide.operators.features import DEVICE_RATES, FLEET_RATES, HISTORY_FEATURES
 from roomtide.plans.exploration_sql import TIME_FIELDS
-from roomtide.plans.shared_sql import ACTIVE, CONFUSION, HORIZON, KEPT, MODELLING, PANEL, ROLLUP_MEASURES
+from roomtide.plans.shared_sql import ACTIVE, CONFUSION, DAY_RATES, HORIZON, KEPT, MODELLING, PANEL, ROLLUP_MEASURES
 
 
 def _time_fields(columns: str) -> str:
@@ -63,10 +63,10 @@ RUNNING_MAX_SLOT = _modelling(
     "hour_slot AS running_max_slot",
     "lag(hour_slot) OVER (PARTITION BY device, hour_of_day ORDER BY hour_slot) AS latest_slot_used",
 )
-DAILY_DEVICE_RATE = f"WITH {MODELLING} SELECT device, day_num, activation_rate FROM device_days"
-ROLLING_WEEK_DEVICE_RATE = f"WITH {MODELLING} SELECT device, day_num, weeks_activation_rate FROM device_days"
-DAILY_FLEET_RATE = f"WITH {MODELLING} SELECT day_num, activation_rate FROM fleet_days"
-ROLLING_WEEK_FLEET_RATE = f"WITH {MODELLING} SELECT day_num, weeks_activation_rate FROM fleet_days"
+DAILY_DEVICE_RATE = f"WITH {PANEL}, {DAY_RATES} SELECT device, day_num, activation_rate FROM device_days"
+ROLLING_WEEK_DEVICE_RATE = f"WITH {PANEL}, {DAY_RATES} SELECT device, day_num, weeks_activation_rate FROM device_days"
+DAILY_FLEET_RATE = f"WITH {PANEL}, {DAY_RATES} SELECT day_num, activation_rate FROM fleet_days"
+ROLLING_WEEK_FLEET_RATE = f"WITH {PANEL}, {DAY_RATES} SELECT day_num, weeks_activation_rate FROM fleet_days"
 PRIOR_DAY_DEVICE_RATES = _modelling(*DEVICE_RATES)
 PRIOR_DAY_FLEET_RATES = _modelling(*FLEET_RATES)
 ASSEMBLE_FEATURES = _modelling(*HISTORY_FEATURES)

@@ -51,9 +51,9 @@ def load_places(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "device_rooms").join(load_table(spark, data_dir, "rooms"), "room_id")
 
 
-def load_configs(spark: SparkSession, data_dir: str, name: str) -> list[Row]:
+def config_rows(configs: DataFrame) -> list[Row]:
     """The rows of a configuration table. Each becomes part of a plan, so their number is checked."""
-    rows = load_table(spark, data_dir, name).take(MAX_CONFIGS + 1)
+    rows = configs.take(MAX_CONFIGS + 1)
     if len(rows) > MAX_CONFIGS:
-        raise ValueError(f"{name} has more than the {MAX_CONFIGS} configurations that one run can take")
+        raise ValueError(f"there are more than the {MAX_CONFIGS} configurations that one run can take")
     return rows

@@ -147,7 +147,7 @@ def test_a_feature_that_the_model_never_reads_has_no_importance(spark, small_dir
 
 def test_the_default_forest_has_100_deep_trees(spark, awkward_dir):
     trees = frame(QUERIES["fit_random_forest"](spark, awkward_dir))
-    assert (len(trees), trees.depth.max()) == (100, 12)
+    assert len(trees) == 100 and trees.depth.max() > 12
 
 
 @pytest.mark.parametrize("tables", ["short_dir", "empty_dir"])

@@ -20,7 +20,7 @@ from roomtide.plans.dates import NIGHTLY_CUTOFF, SERVING_MODEL_CUTOFF
 from roomtide.plans.shared_sql import modelling, panel
 from roomtide.plans.uploads_sql import CHECKED
 from roomtide.session import small_table
-from roomtide.sources.csv_files import forecast_csv, write_readings_csv
+from roomtide.sources.csv_files import write_readings_csv
 from roomtide.sources.tables import load_readings, load_table
 from roomtide.sources.versioned import VersionedTable
 from tests.samples import CUTOFF, awkward_readings, is_scheduled, weekly_schedule
@@ -68,10 +68,10 @@ def test_the_csv_job_recovers_a_planted_schedule_and_replaces_its_output(spark,
     write_readings_csv(readings(spark, weekly_schedule()), source)
     jobs.run_random_baseline(spark, "2016-08-01 12:30:00", source, output)
     jobs.run_forecast(spark, CUTOFF, source, output)
-    (folder,) = forecast_csv(spark, output).folders()
     devices = [f"device_{k}" for k in range(1, 8)]
     expected = [f"{time},{device},{is_scheduled(time, device)}" for time in NEXT_DAY for device in devices]
-    assert lines_in(folder) == ["time,device,activation_predicted", *expected]
+    assert lines_in(output) == ["time,device,activation_predicted", *expected]
+    assert spark.read.csv(output, header=True, recursiveFileLookup=True).count() == len(expected)
 
 
 def test_the_default_forest_rivals_the_weekly_rate(spark, medium_dir):
@@ -189,8 +189,8 @@ def test_each_building_is_forecast_from_its_own_readings(spark, tmp_path):
     places = small_table(spark, placed, "device string, building_id bigint")
     everything = [*weekly_schedule(), *awkward_readings(), ("2016-08-30 10:00", "young")]
     together = jobs.run_building_forecasts(scrambled(spark, everything), places, CUTOFF, f"{tmp_path}/all")
-    alone = jobs.run_building_forecasts(readings(spark, awkward_readings()), places, CUTOFF, f"{tmp_path}/one")
-    assert_same_rows(together.where("building_id = 2"), alone)
+    alone = forecast(readings(spark, awkward_readings()).where("device IN ('desk', 'far')"), CUTOFF).drop("probability")
+    assert_same_rows(together.where("building_id = 2").select(*alone.columns), alone)
 
     scheduled, _, young = (rows for _, rows in frame(together).groupby("building_id"))
     assert (len(scheduled), set(scheduled.train_rows)) == (168, {9121})
