@@ -25,6 +25,7 @@ from roomtide.sources.workspace import fresh_name, materialize
 
 # Each source is sampled in lots of about this many documents, so that a large source is spread over many tasks.
 LOT_DOCUMENTS = 1_000
+GOLDEN_RATIO = (1 + 5**0.5) / 2
 
 Weigher = Callable[[DataFrame], DataFrame]
 
@@ -120,16 +121,18 @@ def _plan_distinct_rows(docs: DataFrame, recipe: Recipe) -> DataFrame:
 def _draw_copies(lot: pa.Table) -> pa.Table:
     """Selection sampling by words: each document's chance is the share of the remaining words that is still wanted.
 
-    The longest go first, so that the short ones can settle the balance. A draw is overruled only where it would put
-    the target out of reach.
+    The longest go first, so that the short ones can settle the balance. From a seeded start the draws step evenly
+    round the unit interval, so every length gets its share. A draw is overruled only where it would put the target out
+    of reach.
     """
-    lot = lot.sort_by([("size", "descending"), ("row_key", "ascending"), ("doc_id", "ascending")])
+    lot = lot.sort_by([("size", "descending"), ("draw", "ascending")])
+    draws = (lot["draw"].to_numpy().sum() + np.arange(len(lot)) * GOLDEN_RATIO) % 1
     whole_epochs, fraction = divmod(lot["target"][0].as_py() / max(lot["source_size"][0].as_py(), 1), 1)
     sizes = (lot["size"].to_numpy() * lot["repeats"].to_numpy()).tolist()
     left = sum(sizes)
     wanted = fraction * left
     copies = np.full(len(lot), int(whole_epochs))
-    for position, (size, draw) in enumerate(zip(sizes, lot["draw"].to_pylist())):
+    for position, (size, draw) in enumerate(zip(sizes, draws.tolist())):
         excess_if_taken, shortfall_if_not = max(size - wanted, 0), max(wanted - (left - size), 0)
         is_free = excess_if_taken == shortfall_if_not
         if size and (draw * left < wanted if is_free else excess_if_taken < shortfall_if_not):
