@@ -58,7 +58,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format each conversation, read it back, and give digests of its turns and of the text under its loss mask."""
-    formatted = reply_trees.format_best_branches(reply_trees.as_reply_chains(conversations))
+    formatted = reply_trees.format_conversations(conversations)
     read_back = formatted.select(
         F.col("tree_id").alias("conv_id"),
         chat_template.read_turns(F.col("text")).alias("turns"),

@@ -2,38 +2,46 @@
 
 The table of parent links is joined with itself, and the result with itself again, which gives every message's
 ancestors at distances 1, 2, 4 and so on. Joining the leaves through those tables lists every path to a root, in a
-number of steps that grows with the logarithm of the depth. Only ids take part; texts are joined to the chosen paths at
-the end. No step gathers a tree, so one tree may hold any share of the messages.
+number of steps that grows with the logarithm of the depth. Only ids take part; texts meet the chosen paths at the end.
+
+The texts of a small tree are shuffled once, to the task that formats all its branches. Those of a large tree are spread
+by message and then by branch, so one tree may hold any share of the messages.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtide.llm.chat_template import TURN_END, escape, turn_opening
+from roomtide.operators.partitioning import broadcast_if_small
 from roomtide.sources.workspace import materialize
 
 MESSAGE = ["tree_id", "message_id"]
 BRANCH = ["tree_id", "leaf_id"]
+LOSS_ROLES = ("assistant",)
+SMALL_TREE_ROWS = 1_000
+LAST_TURN = 2**63 - 1
 
 
-def as_reply_chains(conversations: DataFrame) -> DataFrame:
-    """Turn rows of ``conv_id, turn, role, text`` into messages, each of which replies to the one before it.
+def format_conversations(conversations: DataFrame, loss_roles: Sequence[str] = LOSS_ROLES) -> DataFrame:
+    """Like :func:`format_best_branches` for rows of ``conv_id, turn, role, text``: each turn replies to the one before.
 
-    Every row is a message, repeated ones too. Rows without a turn come last, and ties go by role and then text.
+    Every row with a ``conv_id`` is formatted, repeated ones too. Turns are integers and may have gaps. Rows without a
+    turn come last, and ties go by role and then text.
     """
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
-    rows = conversations.select(F.col("conv_id").alias("tree_id"), "turn", role, text).dropna(subset="tree_id")
-    in_order = Window.partitionBy("tree_id").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
-    numbered = rows.withColumn("message_id", F.row_number().over(in_order)).drop("turn")
-    return numbered.withColumns({"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)})
+    turn = F.coalesce(F.col("turn").cast("long"), F.lit(LAST_TURN))
+    rows = conversations.select(F.col("conv_id").alias("tree_id"), turn.alias("message_id"), *_role_and_text())
+    rows = rows.dropna(subset="tree_id")
+    before = F.lag("message_id").over(Window.partitionBy("tree_id").orderBy("message_id"))
+    links = rows.groupBy(*MESSAGE).count().withColumns({"parent_id": before, "score": F.lit(0.0)})
+    return _format_trees(materialize(links), rows, 1, loss_roles)
 
 
 def format_best_branches(
-    messages: DataFrame, branches_per_tree: int | None = 1, loss_roles: Sequence[str] = ("assistant",)
+    messages: DataFrame, branches_per_tree: int | None = 1, loss_roles: Sequence[str] = LOSS_ROLES
 ) -> DataFrame:
     """Format the best root-to-leaf paths of each tree of ``tree_id, message_id, parent_id, role, text, score``.
 
@@ -46,21 +54,11 @@ def format_best_branches(
     their ancestors form a cycle, are on no path. Of several rows with one id, the best scored counts. Other columns are
     ignored, and an empty table gives an empty result.
     """
-    messages = materialize(_distinct_messages(messages))
-    steps = materialize(root_to_leaf_paths(messages))
-    chosen = _best_branches(steps, messages, branches_per_tree)
-
-    turns = steps.join(chosen, BRANCH).join(messages.select(*MESSAGE, "role", "text"), MESSAGE)
-    turns = turns.withColumns({"opening": turn_opening(F.col("role")), "text": escape(F.col("text"))})
-    turns = turns.withColumn("turn", F.concat("opening", "text", F.lit(TURN_END)))
-    so_far = Window.partitionBy(*BRANCH).orderBy(F.desc("height")).rowsBetween(Window.unboundedPreceding, 0)
-    turns = turns.withColumn("stop", F.sum(F.length("turn")).over(so_far) - len(TURN_END))
-    span = F.struct((F.col("stop") - F.length("text")).alias("start"), "stop")
-    return turns.groupBy(*BRANCH, "score").agg(
-        F.count("*").alias("n_turns"),
-        F.array_join(F.sort_array(F.collect_list(F.struct("stop", "turn")))["turn"], "").alias("text"),
-        F.sort_array(F.collect_list(F.when(F.col("role").isin(*loss_roles), span))).alias("loss_spans"),
-    )
+    score = F.nanvl(F.col("score").cast("double"), F.lit(None)).alias("score")
+    rows = messages.select(*MESSAGE, score, "parent_id", *_role_and_text()).dropna(subset=MESSAGE)
+    links = materialize(_best_rows(rows.drop("role", "text")))
+    repeated, single = _divide(rows, links.where("count > 1").select(*MESSAGE))
+    return _format_trees(links, single.union(_best_rows(repeated).drop("count")), branches_per_tree, loss_roles)
 
 
 def root_to_leaf_paths(messages: DataFrame) -> DataFrame:
@@ -97,11 +95,60 @@ def _ancestor_tables(parents: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     return jumps, jump
 
 
-def _distinct_messages(messages: DataFrame) -> DataFrame:
-    score = F.nanvl(F.col("score").cast("double"), F.lit(None)).alias("score")
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
-    best = F.max(F.struct(score, "parent_id", role, text)).alias("best")
-    return messages.dropna(subset=MESSAGE).groupBy(*MESSAGE).agg(best).select(*MESSAGE, "best.*")
+def _role_and_text() -> list[Column]:
+    return [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")]
+
+
+def _best_rows(rows: DataFrame) -> DataFrame:
+    """Each message's greatest row, in the order of the columns, and the ``count`` of its rows."""
+    best = F.max(F.struct(*rows.drop(*MESSAGE).columns)).alias("best")
+    return rows.groupBy(*MESSAGE).agg(best, F.count("*").alias("count")).select(*MESSAGE, "best.*", "count")
+
+
+def _divide(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that have one of the ``keys`` and those that do not. They stay in place unless there are many keys."""
+    if not (count := keys.count()):
+        return rows.where(F.lit(False)), rows
+    keys = broadcast_if_small(keys, count)
+    return rows.join(keys, keys.columns, "left_semi"), rows.join(keys, keys.columns, "left_anti")
+
+
+def _format_trees(
+    links: DataFrame, rows: DataFrame, branches_per_tree: int | None, loss_roles: Sequence[str]
+) -> DataFrame:
+    """Choose paths on the narrow ``links`` of the messages, and fill them with the roles and texts of ``rows``."""
+    steps = materialize(root_to_leaf_paths(links))
+    chosen = steps.join(_best_branches(steps, links, branches_per_tree), BRANCH)
+    trees = links.groupBy("tree_id").agg(F.sum("count").alias("count"))
+    large = materialize(trees.where(F.col("count") > SMALL_TREE_ROWS).select("tree_id"))
+    large_steps, small_steps = _divide(chosen, large)
+    large_rows, small_rows = _divide(rows.select(*MESSAGE, "role", "text"), large)
+    small = _format_turns(_join_by_tree(small_steps, small_rows), loss_roles)
+    return small.union(_format_turns(large_steps.join(large_rows, MESSAGE), loss_roles))
+
+
+def _join_by_tree(steps: DataFrame, rows: DataFrame) -> DataFrame:
+    """Join by message in partitions that hold whole trees, so that gathering the branches needs no further shuffle."""
+    places = steps.select(*MESSAGE, F.struct("leaf_id", "score", "height").alias("place"))
+    both = rows.unionByName(places, allowMissingColumns=True).repartition("tree_id")
+    placed = both.withColumn("places", F.collect_list("place").over(Window.partitionBy(*MESSAGE)))
+    return placed.dropna(subset="text").select("tree_id", "role", "text", F.inline("places"))
+
+
+def _format_turns(turns: DataFrame, loss_roles: Sequence[str]) -> DataFrame:
+    in_order = Window.partitionBy(*BRANCH).orderBy(F.desc("height"), "role", "text")
+    turns = turns.withColumn("position", F.row_number().over(in_order))
+    turns = turns.withColumns({"opening": turn_opening(F.col("role")), "text": escape(F.col("text"))})
+    so_far = Window.partitionBy(*BRANCH).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    length = F.length("opening") + F.length("text") + len(TURN_END)
+    turns = turns.withColumn("stop", F.sum(length).over(so_far) - len(TURN_END))
+    turn = F.struct("stop", F.concat("opening", "text", F.lit(TURN_END)).alias("turn"))
+    span = F.struct((F.col("stop") - F.length("text")).alias("start"), "stop")
+    return turns.groupBy(*BRANCH, "score").agg(
+        F.count("*").alias("n_turns"),
+        F.array_join(F.sort_array(F.collect_list(turn))["turn"], "").alias("text"),
+        F.sort_array(F.collect_list(F.when(F.col("role").isin(*loss_roles), span))).alias("loss_spans"),
+    )
 
 
 def _best_branches(steps: DataFrame, messages: DataFrame, branches_per_tree: int | None) -> DataFrame:

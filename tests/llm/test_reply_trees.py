@@ -2,12 +2,14 @@
 
 import hashlib
 import random
+import re
 from collections import defaultdict
 from statistics import mean
 
+import pytest
 from pyspark.sql import functions as F
 
-from roomtide.llm import chat_template, queries
+from roomtide.llm import chat_template, queries, reply_trees
 from roomtide.llm.reply_trees import format_best_branches
 from roomtide.session import small_table
 from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
@@ -34,7 +36,9 @@ def expected_digests(rows):
         yield conv_id, len(turns), digests[0], len(learnt), digests[1]
 
 
-def test_the_best_branches_of_random_trees_equal_those_found_by_walking_up(spark):
+@pytest.mark.parametrize("small_tree_rows", [70, 69])
+def test_the_best_branches_of_random_trees_equal_those_found_by_walking_up(spark, monkeypatch, small_tree_rows):
+    monkeypatch.setattr(reply_trees, "SMALL_TREE_ROWS", small_tree_rows)
     draws, messages, expected = random.Random(4), [], {}
     for tree, reach in enumerate([1, 2, 3, 5, 70, 70]):
         parents = [None, *(draws.randrange(max(node - reach, 0), node) for node in range(1, 70))]
@@ -77,6 +81,7 @@ def test_conversations_are_read_back_with_only_the_assistant_under_the_mask(spar
         (-3, None, None, "last"), (-3, 7, "odd\n<|im_sep|>", "&"), (-4, 0, "user", "")
     ]
     rows += [(-5, 0, "assistant", "&"), (-5, 1, "assistant", "lt;")]
+    rows += [(-6, turn % 3 * 5, "assistant", ("<s>", "9", f"{turn}")[turn % 7 % 3]) for turn in range(1_500)]
     rows += map(tuple, queries.read_table(spark, small_dir, "conversations").collect())
     digests = queries.conversation_digests(
         with_clashing_columns(small_table(spark, [*rows, (None, 0, "user", "x")], TURNS))
@@ -84,5 +89,11 @@ def test_conversations_are_read_back_with_only_the_assistant_under_the_mask(spar
     assert sorted(row[:5] for row in digests.collect()) == sorted(expected_digests(rows))
 
 
+def test_the_texts_of_small_trees_cross_one_shuffle(spark, small_dir, capsys):
+    reply_trees.format_conversations(queries.read_table(spark, small_dir, "conversations")).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert sum("text#" in columns for columns in shuffled) == 1
+
+
 def test_an_empty_table_gives_no_conversations(spark):
     assert queries.conversation_digests(small_table(spark, [], TURNS)).isEmpty()
