@@ -2,7 +2,8 @@
 
 Two devices are linked if the Jaccard similarity of their active hours reaches a threshold. Pairs are never listed per
 building. Devices with equal hours become one, and the others meet only through their rarest hours (the prefix filter
-of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). Each filter is lossless.
+of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008), and only in the bands of sizes with
+which a link is still possible at that hour. Each filter is lossless.
 """
 
 from __future__ import annotations
@@ -12,12 +13,16 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roomtide.functions.clock import floor_div
 from roomtide.operators.activity import active_days, active_hours
 from roomtide.operators.components import component_roots
 from roomtide.operators.partitioning import look_up, spread
 from roomtide.sources.workspace import materialize
 
 SIGNATURE_WORDS = [f"word_{number}" for number in range(8)]
+# The numbers of hours within one band differ by less than this factor.
+BAND_RATIO = 1.125
+POSTING_LIST = ["building_id", "hour", "band"]
 
 
 def co_occupancy_groups(
@@ -39,7 +44,8 @@ def co_occupancy_groups(
             *(F.first(name).alias(name) for name in ["hours", *SIGNATURE_WORDS]),
         )
     )
-    links = materialize(_verify(_candidates(patterns, threshold, devices_per_salt), patterns, threshold))
+    larger, smaller = _postings(materialize(_prefixes(patterns, threshold)), threshold, devices_per_salt)
+    links = materialize(_verify(_candidates(larger, smaller, threshold), patterns, threshold))
 
     ends = links.selectExpr("a AS pattern", "b_copies AS linked").union(links.select("b", "a_copies"))
     roots = component_roots(links, "a", "b").withColumnRenamed("node", "pattern")
@@ -69,8 +75,8 @@ def _signature() -> list[Column]:
     ]
 
 
-def _candidates(patterns: DataFrame, threshold: Fraction, devices_per_salt: int) -> DataFrame:
-    """Pairs ``a, b`` that share one of their rarest hours and whose sizes and signatures allow a link."""
+def _prefixes(patterns: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each pattern's rarest hours: so many that it shares one of them with any pattern that it is linked to."""
     part, whole = threshold.numerator, threshold.denominator
     hours = patterns.select(
         "building_id", "pattern", F.size("hours").alias("size"), *SIGNATURE_WORDS, F.explode("hours").alias("hour")
@@ -78,27 +84,51 @@ def _candidates(patterns: DataFrame, threshold: Fraction, devices_per_salt: int)
     frequencies = hours.groupBy("building_id", "hour").agg(F.count("*").alias("frequency"))
     rarest_first = Window.partitionBy("pattern").orderBy("frequency", "hour")
     # ``remaining`` bounds what two patterns can share if this is the rarest hour they have in common.
-    prefixes = (
+    return (
         hours.join(frequencies, ["building_id", "hour"])
         .withColumn("remaining", F.col("size") - F.row_number().over(rarest_first) + 1)
         .where((F.col("remaining") * whole >= F.col("size") * part) & (F.col("frequency") > 1))
-        .withColumn("salts", F.ceil(F.col("frequency") / devices_per_salt))
+        .drop("frequency")
     )
-    # A busy hour is split over salts: the smaller pattern of a pair lies in one, and the larger visits all of them.
-    larger = prefixes.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
-    smaller = prefixes.where(F.col("remaining") * (whole + part) >= F.col("size") * 2 * part)
-    smaller = smaller.withColumn("salt", F.pmod(F.xxhash64("pattern"), F.col("salts")))
 
-    keys = ["building_id", "hour", "salt"]
+
+def _postings(prefixes: DataFrame, threshold: Fraction, devices_per_salt: int) -> tuple[DataFrame, DataFrame]:
+    """The prefixes with a ``band`` and a ``salt``, as the larger and as the smaller pattern of a pair.
+
+    The smaller lies in its own band, under one salt of a long list. The larger visits all salts of the bands that it
+    can be linked with, which get fewer as its remaining hours do.
+    """
+    part, whole = threshold.numerator, threshold.denominator
+    size = F.col("size")
+    fewest = floor_div(size * part + whole - 1, whole)
+    most = F.least(size, floor_div(F.col("remaining") * (whole + part), part) - size)
+    larger = prefixes.withColumn("band", F.explode(F.sequence(_band(fewest), _band(most))))
+    smaller = prefixes.where(most == size).withColumn("band", _band(size))
+    lists = materialize(smaller.groupBy(*POSTING_LIST).agg(F.ceil(F.count("*") / devices_per_salt).alias("salts")))
+    return (
+        larger.join(lists, POSTING_LIST).withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1))),
+        smaller.join(lists, POSTING_LIST).withColumn("salt", F.pmod(F.xxhash64("pattern"), F.col("salts"))),
+    )
+
+
+def _band(size: Column) -> Column:
+    return F.floor(F.log(BAND_RATIO, size))
+
+
+def _candidates(larger: DataFrame, smaller: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs ``a, b`` that meet in a list and whose sizes, remaining hours and signatures allow a link."""
+    part, whole = threshold.numerator, threshold.denominator
+    keys = [*POSTING_LIST, "salt"]
     size_a, size_b = F.col("a.size"), F.col("b.size")
     ordered = (size_a > size_b) | ((size_a == size_b) & (F.col("a.pattern") > F.col("b.pattern")))
+    reachable = F.least("a.remaining", "b.remaining") * (whole + part) >= (size_a + size_b) * part
     differing = sum(F.bit_count(F.col(f"a.{word}").bitwiseXOR(F.col(f"b.{word}"))) for word in SIGNATURE_WORDS)
     close = F.greatest(differing, size_a - size_b) * (whole + part) <= (size_a + size_b) * (whole - part)
     return (
         spread(larger, *keys)
         .alias("a")
         .join(smaller.alias("b"), keys)
-        .where(ordered & close)
+        .where(ordered & reachable & close)
         .selectExpr("a.pattern AS a", "b.pattern AS b")
         .distinct()
     )

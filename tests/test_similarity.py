@@ -1,12 +1,14 @@
 """Groups, neighbours and clusters of devices against brute force."""
 
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from roomtide.jobs import reports
+from roomtide.operators import co_occupancy
 from roomtide.operators.co_occupancy import co_occupancy_groups
 from roomtide.operators.components import component_roots
 from roomtide.operators.neighbours import similar_devices
@@ -63,6 +65,29 @@ def test_salted_similarity_join_loses_no_link(spark, families_dir):
     assert_same_rows(groups, run_sql(families_dir, sql_of("co_occupancy_groups")))
 
 
+def test_a_large_building_is_joined_in_short_lists_of_similar_sizes(spark, tmp_path):
+    draw = random.Random(8)
+    hour_sets = [draw.sample(range(60), draw.randint(2, 50)) for _ in range(600)]
+    data_dir = write_tables(
+        tmp_path,
+        device_activations=[
+            reading(at("2016-07-01") + hour * HOUR, f"d{n}") for n, hours in enumerate(hour_sets) for hour in hours
+        ],
+        device_rooms=[(f"d{n}", 0) for n in range(len(hour_sets))],
+        rooms=[(0, 1, 0, 1, "store")],
+    )
+    with patch.object(co_occupancy, "_candidates", wraps=co_occupancy._candidates) as join:
+        groups = co_occupancy_groups(load_readings(spark, data_dir), load_places(spark, data_dir), devices_per_salt=8)
+    assert_same_rows(groups, run_sql(data_dir, sql_of("co_occupancy_groups")))
+
+    larger, smaller = map(frame, join.call_args.args[:2])
+    keys = [*co_occupancy.POSTING_LIST, "salt"]
+    met = larger.merge(smaller, on=keys)
+    assert smaller.groupby(keys).size().max() <= 3 * 8
+    assert (met.size_y / met.size_x).between(0.7 / co_occupancy.BAND_RATIO, co_occupancy.BAND_RATIO).all()
+    assert len(met) < len(larger.drop_duplicates(["pattern", "hour"]).merge(smaller, on="hour")) / 3
+
+
 def share_of_best_similarity(found, data_dir):
     """Check that each list is exact and in order, and compare the lists' total with that of the true best five."""
     active = sql_frame(data_dir, f"WITH {ACTIVE} SELECT * FROM active")
