@@ -22,8 +22,8 @@ from roomtide.streaming.job import StreamJob, is_pending
 ANSWER_FORMAT = {"ignoreNullFields": False, "maxStringLen": 2**31 - 1, "mode": "FAILFAST"}
 
 
-class RateForecast(StreamJob):
-    """Each device's daily and weekly rates for the 24 hours after the latest reading, with the weekly-rate forecast.
+class SeasonalRatesJob(StreamJob):
+    """A job that keeps a ``forecast`` from each device's daily and weekly rates.
 
     The rates come from at most 168 counters per device, so a refresh costs the same however long the history is. The
     stored day masks only serve to tell which of a batch's hours have not been counted before.
@@ -35,19 +35,22 @@ class RateForecast(StreamJob):
         self.days = self.table("days", clock.day_date("day"))
         self.forecast = self.table("forecast")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    @property
+    def span(self) -> Span:
+        """The history that has been counted so far."""
+        return Span(*self.counters.properties.get("span", ()))
+
+    def result(self) -> DataFrame:
+        return self.forecast.read()
+
+    def _count(self, batch: DataFrame, batch_id: int) -> None:
         arrived = Activity.from_readings(batch)
         # The counters go first: they must see the masks as they were before this batch.
         if is_pending(self.counters, batch_id):
-            span = Span(*self.counters.properties.get("span", ())).union(arrived.span)
+            span = self.span.union(arrived.span)
             self.counters.replace(self._counters_with(arrived), batch_id=batch_id, span=astuple(span))
         if is_pending(self.days, batch_id):
             self.days.upsert(arrived.days, combine_days, batch_id=batch_id)
-        if is_pending(self.forecast, batch_id):
-            self.forecast.replace(self._forecast(), batch_id=batch_id)
-
-    def result(self) -> DataFrame:
-        return self.forecast.read()
 
     def _counters_with(self, arrived: Activity) -> DataFrame:
         fresh = arrived.days
@@ -61,8 +64,9 @@ class RateForecast(StreamJob):
         counts = self.counters.read().union(counts) if self.counters.exists else counts
         return counts.groupBy("device", "hour_of_week").agg(F.sum("active_hours").alias("active_hours"))
 
-    def _forecast(self) -> DataFrame:
-        span, counters = Span(*self.counters.properties["span"]), self.counters.read()
+    def _rates_ahead(self) -> DataFrame:
+        """``time``, ``device`` and both rates for the 24 hours after the latest reading."""
+        span, counters = self.span, self.counters.read()
         devices = counters.select("device").distinct()
         hours = hour_grid(devices, span.following()).withColumn("hour_of_day", F.hour("time"))
         same_hour = counters.withColumn("hour_of_day", F.pmod("hour_of_week", HOURS_PER_DAY))
@@ -79,11 +83,20 @@ class RateForecast(StreamJob):
                 rate(F.col("active_hours"), HOURS_PER_DAY).alias("daily_activation_rate"),
                 rate(F.when(same_weekday, F.col("active_hours")), HOURS_PER_WEEK).alias("weekly_activation_rate"),
             )
-            .withColumn("activation_predicted", at_least_half("weekly_activation_rate"))
             .drop("hour")
         )
 
 
+class RateForecast(SeasonalRatesJob):
+    """Each device's daily and weekly rates for the 24 hours after the latest reading, with the weekly-rate forecast."""
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self._count(batch, batch_id)
+        if is_pending(self.forecast, batch_id):
+            rows = self._rates_ahead().withColumn("activation_predicted", at_least_half("weekly_activation_rate"))
+            self.forecast.replace(rows, batch_id=batch_id)
+
+
 class ForecastScoring(StreamJob):
     """Each predictor's confusion counts and accuracy per date, revised as forecasts and readings come in any order."""
 

@@ -9,30 +9,31 @@ from roomtide.functions import clock
 from roomtide.functions.clock import HOURS_PER_WEEK, Span
 from roomtide.models.classifier import DEFAULT_FEATURES, small_forest
 from roomtide.models.forecaster import Forecaster
-from roomtide.operators.activity import Activity, active_days, combine_days
-from roomtide.operators.features import LABEL, feature_rows, horizon_features
+from roomtide.operators.activity import Activity
+from roomtide.operators.features import LABEL, feature_rows
 from roomtide.session import small_table
 from roomtide.sources.workspace import fresh_name
-from roomtide.streaming.job import StreamJob, is_pending
+from roomtide.streaming.forecasts import SeasonalRatesJob
+from roomtide.streaming.job import is_pending
 
 DECISION_SCHEMA = "batch_id bigint, champion_brier double, challenger_brier double, promoted boolean, model_version int"
 
 
-class ModelRetraining(StreamJob):
+class ModelRetraining(SeasonalRatesJob):
     """The forecast for the 24 hours after the latest reading, from the best model so far.
 
     Whenever the history has grown by ``retrain_hours``, a challenger is fitted on all but its last ``trial_hours``. It
     is promoted only if its Brier score on those hours, which neither model has learnt from, beats the serving model's.
     The table ``decisions`` logs every trial, and its commit names the serving model, so a restart serves the same one.
     Until there is enough history for a model (``model_version`` 0), the daily rate stands in.
+
+    Only a trial reads the whole history; every forecast comes from the counters.
     """
 
     def __init__(self, spark: SparkSession, folder: str, trial_hours: int = HOURS_PER_WEEK, retrain_hours: int = 24):
         super().__init__(spark, folder)
         self.trial_hours, self.retrain_hours = trial_hours, retrain_hours
-        self.days = self.table("days", clock.day_date("day"))
         self.decisions = self.table("decisions")
-        self.forecast = self.table("forecast")
         serving = self.decisions.properties.get("serving")
         self.champion = Forecaster.load(spark, f"{folder}/{serving}") if serving else None
 
@@ -42,17 +43,11 @@ class ModelRetraining(StreamJob):
         return self.decisions.properties.get("model_version", 0)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if is_pending(self.days, batch_id):
-            self.days.upsert(active_days(batch), combine_days, batch_id=batch_id)
-        days = self.days.read()
-        activity = Activity(days, Activity.span_of(days))
-        if is_pending(self.decisions, batch_id) and self._is_due(activity.span):
-            self._hold_trial(activity, batch_id)
+        self._count(batch, batch_id)
+        if is_pending(self.decisions, batch_id) and self._is_due(self.span):
+            self._hold_trial(Activity(self.days.read(), self.span), batch_id)
         if is_pending(self.forecast, batch_id):
-            self.forecast.replace(self._forecast(activity), batch_id=batch_id)
-
-    def result(self) -> DataFrame:
-        return self.forecast.read()
+            self.forecast.replace(self._forecast(), batch_id=batch_id)
 
     def fit_challenger(self, activity: Activity) -> Forecaster:
         return Forecaster.fit(activity, small_forest())
@@ -80,8 +75,8 @@ class ModelRetraining(StreamJob):
         if promoted:
             self.champion = challenger
 
-    def _forecast(self, activity: Activity) -> DataFrame:
-        rows = horizon_features(activity, activity.span.following(), DEFAULT_FEATURES)
+    def _forecast(self) -> DataFrame:
+        rows = self._rates_ahead()
         if self.champion:
             rows = self.champion.predict(rows)
         else:

@@ -7,6 +7,7 @@ import pytest
 
 from roomtide.models.classifier import make_classifier
 from roomtide.models.forecaster import Forecaster
+from roomtide.operators.activity import Activity
 from roomtide.sources.tables import load_places, load_readings
 from roomtide.streaming import forecasts, hourly, live
 from roomtide.streaming.feeds import read_stream, replay
@@ -164,6 +165,19 @@ def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
     assert job.rollup.properties["batch_id"] == 2
 
 
+def test_a_batch_between_trials_reads_only_its_own_dates_and_forecasts_as_from_all_history(spark, tmp_path):
+    history = samples.weekly_schedule("2016-07-25")
+    late = [(f"2016-07-12 {hour:02}:30", device) for hour in range(24) for device in ("device_3", "newcomer")]
+    job = ModelRetraining(spark, str(tmp_path))
+    job.apply(readings(spark, history), 0)
+    with patch.object(job.days, "read", wraps=job.days.read) as read:
+        job.apply(readings(spark, late), 1)
+    assert read.called and all(call.args for call in read.call_args_list)
+
+    activity, forecast = Activity.from_readings(readings(spark, history + late)), job.result().drop("model_version")
+    assert_same_rows(forecast, job.champion.forecast(activity, activity.span.following()).select(*forecast.columns))
+
+
 def test_only_a_better_challenger_is_promoted_and_a_restart_keeps_it(spark, tmp_path):
     def catch_up(depth):
         class Job(ModelRetraining):
@@ -181,8 +195,10 @@ def test_only_a_better_challenger_is_promoted_and_a_restart_keeps_it(spark, tmp_
         land(tmp_path, READINGS, number, rows[landed:])
         landed = len(rows)
         if number == 2:
-            with stopping_before_commit(3):
-                catch_up(depth)
+            # One stop just before the decision is committed, and one just after.
+            for commit in (3, 2):
+                with stopping_before_commit(commit):
+                    catch_up(depth)
         job, forecast = catch_up(depth)
         assert set(forecast.model_version) == {version}
         assert (len(forecast), forecast.time.min()) == (7 * 24, at(f"{last_day} 16:00"))
