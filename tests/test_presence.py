@@ -3,9 +3,11 @@
 import random
 from datetime import timedelta
 
+import numpy as np
 import pandas as pd
 import pytest
 
+from roomtide.models import presence
 from roomtide.models.presence import hidden_presence
 from roomtide.session import small_table
 from tests.support import QUERIES, at, frame, readings
@@ -60,6 +62,24 @@ def test_habits_stand_in_for_dead_sensors(labels):
     assert errors(dead, "is_present") < errors(dead, "any_firing") / 3
 
 
+def test_each_room_is_iterated_until_it_has_settled_whatever_the_others_need(monkeypatch):
+    quarters = np.arange(14 * 96)
+    habit = quarters // 4 % 24
+    occupied = (habit >= 9) & (habit < 17) & (quarters // 12 % 3 > 0)
+    chances = np.where(occupied[:, None], [0.95, 0.6, 0.3], 0.015)
+    fired = (np.random.default_rng(2).random(chances.shape) < chances).astype(float)
+
+    def fit(rooms):
+        return presence._fit_chains(rooms, np.ones_like(rooms), habit)[0]
+
+    settled = fit(fired)
+    assert settled == pytest.approx(np.hstack([fit(fired[:, [room]]) for room in range(3)]))
+    monkeypatch.setattr(presence, "TOLERANCE", 1e-7)
+    limit = fit(fired)
+    monkeypatch.setattr(presence, "TOLERANCE", 1)
+    assert np.abs(settled - limit).mean(axis=0).max() < 0.005 < np.abs(fit(fired) - limit).mean(axis=0).max()
+
+
 @pytest.mark.parametrize("tables, rooms", [("awkward_dir", 5), ("short_dir", 2), ("empty_dir", 0)])
 def test_every_room_with_a_reading_gets_every_hour(spark, request, tables, rooms):
     found = frame(QUERIES["infer_hidden_presence"](spark, request.getfixturevalue(tables)))
