@@ -4,6 +4,7 @@ The upper levels of the trees are tables. Level by level, Spark splits the nodes
 replaces each undecided pair of nodes by the pairs of their children. A pair whose covering balls are too far apart is
 dropped, and one whose balls lie wholly within the threshold is counted without looking at its vectors, so a crowd of
 copies costs no more than its size. What is left are pairs of small cells, whose own trees are traversed inside tasks.
+Vectors travel in the precision in which they are stored, and only tasks widen them.
 
 Vectors that fill many dimensions evenly leave no bound to prune by. The work then approaches that of comparing all
 cells of a label, as for any exact method, but still in tasks of bounded size.
@@ -30,11 +31,12 @@ from roomtide.sources.workspace import materialize
 
 # A share of a row's links, and the id of a vector in the same component.
 FINDINGS = "row_no long, node long, root long, links long"
-ROUTED = (
-    "parent string, cell string, row_no long, vec_id long, vector array<double>, centre array<double>, reach double"
-)
+ROUTED = "parent string, cell string, row_no long, vec_id long, vector {vector}, centre array<double>, reach double"
 MAX_FAN_OUT = 16
 
+# A cell's tree, and the row numbers and ids of its points.
+Cell = tuple[CoverTree, np.ndarray]
+
 
 @dataclass(frozen=True)
 class CoverSearch:
@@ -57,15 +59,16 @@ def near_duplicate_vectors(embeddings: DataFrame, search: CoverSearch = CoverSea
     no component and is kept. Repeated rows are vectors of their own and link with each other. Other columns are
     ignored, and an empty table gives an empty result.
     """
-    rows = embeddings.select(F.col("vec_id").cast("long"), "label", "embedding")
-    rows = materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))
-    vector = F.col("embedding").cast("array<double>")
-    is_usable = F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
-    tree = F.to_json(F.struct("label", F.size(vector).alias("length")))
-    points = rows.dropna(subset=["vec_id", "label"]).where(is_usable)
-    points = points.select(tree.alias("cell"), "row_no", "vec_id", vector.alias("vector"))
-
-    findings = materialize(_traverse(points, search))
+    is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
+    rows = embeddings.select(F.col("vec_id").cast("long"), "label", vector.alias("vector"))
+    has_keys = F.isnotnull("vec_id") & F.isnotnull("label")
+    has_direction = F.forall("vector", lambda x: F.abs(x) < math.inf) & F.exists("vector", lambda x: x != 0)
+    tree = F.when(has_keys & has_direction, F.to_json(F.struct("label", F.size("vector").alias("length"))))
+    rows = rows.select(tree.alias("cell"), F.monotonically_increasing_id().alias("row_no"), "vec_id", "vector")
+    rows = materialize(rows)
+
+    findings = materialize(_traverse(rows.dropna(subset="cell"), search))
     degrees = findings.groupBy("row_no").agg(F.sum("links").alias("n_links"))
     counted = rows.join(degrees, "row_no", "left").select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
     return with_components(counted, "vec_id", smallest_reachable(findings.select("node", "root")))
@@ -98,7 +101,8 @@ def _traverse(points: DataFrame, search: CoverSearch) -> DataFrame:
 
 def _split(points: DataFrame, cells: DataFrame, search: CoverSearch, level: int) -> DataFrame:
     """Send every point to a child of its cell. A large cell is routed in shards, which all see the same sample."""
-    schema = arrow_schema(ROUTED)
+    columns = ROUTED.format(vector=dict(points.dtypes)["vector"])
+    schema = arrow_schema(columns)
     sizes = cells.select(F.col("cell").alias("sized"), "size")
     points = points.select("cell", "row_no", "vec_id", "vector")
     sized = join_back(points, {"sized": points["cell"]}, sizes, "inner").drop("sized")
@@ -128,7 +132,7 @@ def _split(points: DataFrame, cells: DataFrame, search: CoverSearch, level: int)
 
     return rows.groupBy("cell", "shard").cogroup(
         sample.groupBy("sample_cell", "sample_shard")
-    ).applyInArrow(route, ROUTED)
+    ).applyInArrow(route, columns)
 
 
 class _Router:
@@ -199,32 +203,37 @@ def _whole_pair_findings(points: DataFrame, cells: DataFrame, linked: DataFrame)
 
 
 def _cell_findings(points: DataFrame, undecided: DataFrame, min_cosine: float) -> DataFrame:
-    """Build each cell's cover tree once, and traverse it against the trees of its undecided partners."""
+    """Build each cell's cover tree once, and let the trees of its undecided partners visit it, one after another."""
     schema = arrow_schema(FINDINGS)
 
     def build(cell: pa.Table) -> pa.Table:
         tree, packed = CoverTree.build(_units(cell["vector"])), io.BytesIO()
         keys = np.stack([cell["row_no"].to_numpy(), cell["vec_id"].to_numpy()])[:, tree.order]
-        np.savez(packed, keys=keys, **vars(tree))
+        np.savez(packed, keys=keys, **vars(tree) | {"points": as_matrix(cell["vector"])[tree.order]})
         return pa.table({"cell": cell["cell"][:1], "tree": [packed.getvalue()]})
 
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        host = None
         for batch in batches:
-            for left, right in zip(batch["left_tree"], batch["right_tree"]):
-                yield pa.record_batch(_pair_findings(left.as_py(), right.as_py(), min_cosine), schema=schema)
+            for is_visit, packed in zip(batch["is_visit"].to_pylist(), batch["tree"]):
+                cell = _unpack(packed.as_py()) if packed.is_valid else None
+                if is_visit:
+                    yield pa.record_batch(_pair_findings(host, cell, min_cosine), schema=schema)
+                else:
+                    host = cell
 
     cells = points.select("cell", "row_no", "vec_id", "vector").groupBy("cell")
     trees = materialize(cells.applyInArrow(build, "cell string, tree binary"))
-    tiles = undecided.join(trees.toDF("left", "left_tree"), "left")
-    tiles = spread(tiles, "right").join(trees.toDF("right", "right_tree"), "right")
-    other_tree = F.when(F.col("left") != F.col("right"), F.col("right_tree"))
-    return tiles.select("left_tree", other_tree.alias("right_tree")).mapInArrow(traverse, FINDINGS)
+    hosts = trees.select(F.col("cell").alias("host"), F.lit(False).alias("is_visit"), "tree")
+    visitor = F.when(F.col("left") != F.col("right"), F.col("tree"))
+    visits = join_back(trees, {"left": trees["cell"]}, undecided, "inner").select("right", F.lit(True), visitor)
+    return spread(hosts.union(visits), "host").sortWithinPartitions("host", "is_visit").mapInArrow(traverse, FINDINGS)
 
 
-def _pair_findings(left: bytes, right: bytes | None, min_cosine: float) -> list[np.ndarray]:
+def _pair_findings(left: Cell, right: Cell | None, min_cosine: float) -> list[np.ndarray]:
     """The columns of ``FINDINGS`` for two cells, or without ``right`` for one cell with itself."""
-    ours, our_keys = _unpack(left)
-    theirs, their_keys = _unpack(right) if right else (ours, our_keys[:, :0])
+    ours, our_keys = left
+    theirs, their_keys = right or (ours, our_keys[:, :0])
     row_nos, ids = np.hstack([our_keys, their_keys])
     count, shift = len(ids), len(ours.points) if right else 0
     sides = [(ours, theirs, 0), (theirs, ours, shift)] if right else [(ours, theirs, 0)]
@@ -242,14 +251,17 @@ def _pair_findings(left: bytes, right: bytes | None, min_cosine: float) -> list[
     return [column[links > 0] for column in (row_nos, ids, ids[roots], links)]
 
 
-def _unpack(packed: bytes) -> tuple[CoverTree, np.ndarray]:
+def _unpack(packed: bytes) -> Cell:
     arrays = dict(np.load(io.BytesIO(packed)))
-    keys = arrays.pop("keys")
-    return CoverTree(**arrays), keys
+    keys, points = arrays.pop("keys"), arrays.pop("points")
+    return CoverTree(_normalised(points), **arrays), keys
 
 
 def _units(vectors: pa.ChunkedArray) -> np.ndarray:
-    """The vectors at length 1. Dividing by the largest component first keeps their squares within range."""
-    matrix = as_matrix(vectors)
-    matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
+    return _normalised(as_matrix(vectors))
+
+
+def _normalised(matrix: np.ndarray) -> np.ndarray:
+    """The rows as doubles at length 1. Dividing by the largest component first keeps their squares within range."""
+    matrix = matrix.astype(np.float64) / np.abs(matrix).max(axis=1, keepdims=True)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)

@@ -7,6 +7,7 @@ import pytest
 from roomtide.llm import embedding_dedup, queries
 from roomtide.llm.cover_tree import SLACK, CoverTree, distances, linked_nodes
 from roomtide.llm.embedding_dedup import CoverSearch, near_duplicate_vectors
+from roomtide.session import small_table
 from tests.llm.corpus import smallest_reached, table
 from tests.support import rows_of
 
@@ -63,6 +64,15 @@ def test_links_and_groups_equal_brute_force_with_cells_of_any_size(spark, dimens
     assert sorted(map(tuple, found.collect())) == by_brute_force(rows)
 
 
+def test_single_precision_vectors_at_the_threshold_are_compared_in_double_precision(spark):
+    angles = np.random.default_rng(3).uniform(0, 2 * math.pi, (150, 1)) + [0, math.acos(0.98)]
+    vectors = np.stack([np.cos(angles.ravel()), np.sin(angles.ravel())], axis=1).astype(np.float32)
+    rows = [(vec_id, vector, 0) for vec_id, vector in enumerate(vectors.tolist())]
+    embeddings = small_table(spark, rows, "vec_id long, embedding array<float>, label int")
+    found = near_duplicate_vectors(embeddings, CoverSearch(cell_vectors=200))
+    assert sorted(map(tuple, found.collect())) == by_brute_force(rows)
+
+
 def test_crowds_of_copies_are_counted_without_comparing_cells(spark):
     rows = [(vec_id, [1.0, 0.0] if vec_id % 3 else [0.0, 1.0], 0) for vec_id in range(900)]
     with patch.object(embedding_dedup, "_cell_findings", wraps=embedding_dedup._cell_findings) as compare:
