@@ -131,10 +131,19 @@ class TrainingSet:
 
     @classmethod
     def from_rows(
-        cls, rows: DataFrame, features: Sequence[str] = DEFAULT_FEATURES, max_rows: int = MAX_TRAINING_ROWS
+        cls,
+        rows: DataFrame,
+        features: Sequence[str] = DEFAULT_FEATURES,
+        max_rows: int = MAX_TRAINING_ROWS,
+        device_totals: DataFrame | None = None,
     ) -> TrainingSet:
-        """Fit an encoding on labelled rows, and keep the ``max_rows`` of them whose keys have the smallest hashes."""
-        devices = materialize(rows.groupBy("device").agg(F.count("*").alias("hours"), F.sum(LABEL).alias("active")))
+        """Fit an encoding on labelled rows, and keep the ``max_rows`` of them whose keys have the smallest hashes.
+
+        ``device_totals`` saves a pass over the rows where each device's ``hours`` and ``active`` ones are known.
+        """
+        if device_totals is None:
+            device_totals = rows.groupBy("device").agg(F.count("*").alias("hours"), F.sum(LABEL).alias("active"))
+        devices = materialize(device_totals)
         count, active = (total or 0 for total in devices.agg(F.sum("hours"), F.sum("active")).first())
         rates = devices.select("device", (F.col("active") / F.col("hours")).alias("device_rate"))
         encoding = Encoding(tuple(features), rates if "device" in features else None, active / max(count, 1))

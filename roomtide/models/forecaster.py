@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.functions import clock
-from roomtide.functions.clock import HOURS_PER_DAY, Moment, Span
+from roomtide.functions.clock import HOURS_PER_DAY, HOURS_PER_WEEK, Moment, Span
 from roomtide.models.classifier import DEFAULT_FEATURES, MAX_TRAINING_ROWS, OccupancyModel, TrainingSet, training_rows
 from roomtide.operators.activity import Activity
-from roomtide.operators.features import feature_rows, horizon_features
+from roomtide.operators.features import feature_rows, horizon_features, reusable_feature_rows, rows_to_predict
 from roomtide.operators.partitioning import look_up
 from roomtide.operators.requests import Sightings, forecast_entry, horizon_rates, requested_devices
 from roomtide.sources.workspace import materialize
@@ -28,11 +28,21 @@ class Forecaster:
 
     @classmethod
     def fit(
-        cls, activity: Activity, classifier: Predictor | None = None, max_rows: int = MAX_TRAINING_ROWS
+        cls,
+        activity: Activity,
+        classifier: Predictor | None = None,
+        max_rows: int = MAX_TRAINING_ROWS,
+        rows: DataFrame | None = None,
     ) -> Forecaster:
-        """Learn from the default features. Raises ``NoTrainingRows`` unless the history is longer than a week."""
-        rows = training_rows(feature_rows(activity, features=DEFAULT_FEATURES))
-        return cls(TrainingSet.from_rows(rows, max_rows=max_rows).fit(classifier), activity.span.origin)
+        """Learn from the default features, whose ``rows`` for this activity the caller may have built already.
+
+        Raises ``NoTrainingRows`` unless the history is longer than a week.
+        """
+        rows = training_rows(feature_rows(activity, features=DEFAULT_FEATURES) if rows is None else rows)
+        # The training rows are exactly the hours that have a weekly rate.
+        totals = activity.device_totals(Span(activity.span.first_hour + HOURS_PER_WEEK, activity.span.last_hour))
+        training = TrainingSet.from_rows(rows, max_rows=max_rows, device_totals=totals)
+        return cls(training.fit(classifier), activity.span.origin)
 
     def forecast(self, activity: Activity, horizon: Span) -> DataFrame:
         """The feature rows of ``horizon`` with ``probability`` and ``activation_predicted``."""
@@ -58,9 +68,10 @@ class Forecaster:
 
 def forecast(readings: DataFrame, cutoff: Moment, classifier: Predictor | None = None) -> DataFrame:
     """Fit on the readings up to ``cutoff`` and forecast every device for the 24 hours from there."""
-    activity = Activity.from_readings(readings, cutoff)
-    rows = Forecaster.fit(activity, classifier).forecast(activity, Span.horizon(cutoff))
-    return rows.select("time", "device", "probability", "activation_predicted")
+    activity, horizon = Activity.from_readings(readings, cutoff), Span.horizon(cutoff)
+    rows = reusable_feature_rows(activity, horizon, DEFAULT_FEATURES)
+    predicted = Forecaster.fit(activity, classifier, rows=rows).predict(rows_to_predict(rows, horizon))
+    return predicted.select("time", "device", "probability", "activation_predicted")
 
 
 def answer_requests(

@@ -113,6 +113,12 @@ class Activity:
     def devices(self) -> DataFrame:
         return self.days.select("device").distinct()
 
+    def device_totals(self, span: Span) -> DataFrame:
+        """Per device: the ``hours`` of ``span``, a part of the history, and how many of them were ``active``."""
+        active = F.col("active_mask").bitwiseAND(masks.span_mask("day", span.first_hour, span.last_hour))
+        totals = self.days.groupBy("device").agg(F.sum(F.bit_count(active)).alias("active"))
+        return totals.withColumn("hours", F.lit(span.hours)).where(F.col("hours") > 0)
+
     def calendar(self, horizon: Span | None = None) -> DataFrame:
         """One row per device and day of the history and of ``horizon``; see :func:`dense_calendar`."""
         bounds = {"first_hour": F.lit(self.span.first_hour), "last_hour": F.lit(self.span.last_hour)}

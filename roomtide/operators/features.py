@@ -15,6 +15,7 @@ from roomtide.functions import clock, masks
 from roomtide.functions.clock import DAYS_PER_WEEK, HOURS_PER_DAY, HOURS_PER_WEEK, Moment, Span
 from roomtide.operators.activity import Activity, each_hour
 from roomtide.operators.partitioning import broadcast_if_small
+from roomtide.sources.workspace import materialize
 
 LABEL = "is_active"
 KEYS = ("device", "hour_slot")
@@ -48,10 +49,12 @@ def feature_rows(
     The columns are those of the modelling table, with only the history features named in ``features``, and ``time``,
     the start of the hour. Features that are not asked for are not computed.
     """
-    days = _with_device_history(activity.calendar(horizon), features)
-    if set(features) & set(FLEET_RATES):
-        days = days.join(broadcast_if_small(_fleet_history(activity), len(activity.span.days)), "day", "left")
-    return _hourly_rows(days, horizon, features)
+    return _hourly_rows(_feature_days(activity, horizon, features), horizon, features)
+
+
+def reusable_feature_rows(activity: Activity, horizon: Span | None, features: Sequence[str]) -> DataFrame:
+    """As :func:`feature_rows`, for several readers: the days are checkpointed, and only their expansion is repeated."""
+    return _hourly_rows(materialize(_feature_days(activity, horizon, features)), horizon, features)
 
 
 def device_feature_rows(calendar: DataFrame, horizon: Span, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
@@ -61,7 +64,11 @@ def device_feature_rows(calendar: DataFrame, horizon: Span, features: Sequence[s
 
 def horizon_features(activity: Activity, horizon: Span, features: Sequence[str] = HISTORY_FEATURES) -> DataFrame:
     """Only the ``predict`` rows of :func:`feature_rows`; days of the history are never expanded to hours."""
-    rows = feature_rows(activity, horizon, features)
+    return rows_to_predict(feature_rows(activity, horizon, features), horizon)
+
+
+def rows_to_predict(rows: DataFrame, horizon: Span) -> DataFrame:
+    """The feature rows of ``horizon``. The condition on the day takes effect before days are expanded to hours."""
     return rows.where((F.col("day") >= horizon.first_day) & (F.col("type") == "predict"))
 
 
@@ -144,6 +151,13 @@ def _full_week_mean(rate: str, ending: int) -> Column:
     return F.when(F.count(rate).over(week) == DAYS_PER_WEEK, F.avg(rate).over(week))
 
 
+def _feature_days(activity: Activity, horizon: Span | None, features: Sequence[str]) -> DataFrame:
+    days = _with_device_history(activity.calendar(horizon), features)
+    if set(features) & set(FLEET_RATES):
+        days = days.join(broadcast_if_small(_fleet_history(activity), len(activity.span.days)), "day", "left")
+    return days
+
+
 def _with_device_history(calendar: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add, under each feature's name, what the day's 24 values are read from: a mask, 24 counts or a rate."""
     earlier = (Window.unboundedPreceding, -1)
