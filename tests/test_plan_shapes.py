@@ -1,10 +1,15 @@
 """Properties of the physical plans that decide whether a job holds at scale."""
 
 import re
+from unittest.mock import patch
 
+import pytest
 from pyspark.sql import functions as F
 
 from roomtide.functions import clock
+from roomtide.jobs.serving import export_runs
+from roomtide.models import forecaster
+from roomtide.models.classifier import TrainingSet, make_classifier
 from roomtide.operators import panel, partitioning, scoring, uploads
 from roomtide.operators.activity import active_days, kept_readings
 from roomtide.operators.features import FLEET_RATES, HISTORY_FEATURES, modelling_table
@@ -47,6 +52,46 @@ def test_the_panel_is_filled_without_a_join(spark, small_dir, capsys):
     assert plan.count("Exchange") == 1 and "Join" not in plan
 
 
+def test_fitting_and_scoring_share_one_calendar_and_take_device_means_from_the_masks(spark, small_dir, capsys):
+    with patch.object(TrainingSet, "from_rows", wraps=TrainingSet.from_rows) as prepare:
+        rows = forecaster.forecast(load_readings(spark, small_dir), CUTOFF, make_classifier("decision_tree"))
+    learnt, totals = prepare.call_args.args[0], prepare.call_args.kwargs["device_totals"]
+    counted = learnt.groupBy("device").agg(F.sum("is_active").alias("active"), F.count("*").cast("int").alias("hours"))
+    assert "Window" not in final_plan(rows, capsys) + final_plan(counted, capsys)
+    assert_same_rows(totals, counted)
+
+
+def test_the_time_bounds_shuffle_one_row_per_task(spark, small_dir, capsys):
+    plan = final_plan(QUERIES["time_bounds"](spark, small_dir), capsys)
+    assert re.findall(r"Exchange (\w+)", plan) == ["SinglePartition"]
+
+
+@pytest.mark.parametrize("name", ["slot_range", "forecast_horizon"])
+def test_listing_hours_does_not_build_the_panel(spark, small_dir, capsys, name):
+    plan = final_plan(QUERIES[name](spark, small_dir), capsys)
+    assert "Window" not in plan and plan.count("Generate") <= 1
+
+
+def test_scored_rows_meet_their_quantiles_where_they_are(spark, small_dir, capsys):
+    with settings(spark, AS_IF_LARGE):
+        plan = final_plan(QUERIES["approx_roc_curve"](spark, small_dir), capsys)
+    assert set(re.findall(r"\w+Join", plan)) == {"BroadcastHashJoin"}
+
+
+def test_the_lines_of_a_huge_run_are_sorted_by_many_tasks(spark, tmp_path):
+    forecasts = spark.range(0, 30_000, 1, 8).select(
+        F.lit(1).cast("long").alias("run_id"),
+        clock.wall_clock("2016-08-08 10:00").alias("time"),
+        F.md5(F.col("id").cast("string")).alias("device"),
+        F.lit(1).alias("activation_predicted"),
+    )
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        lines = export_runs(forecasts, str(tmp_path))
+    assert lines.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 10_000
+    _, *written = (tmp_path / "run_id_1.csv").read_text().splitlines()
+    assert len(written) == 30_000 and written == sorted(written)
+
+
 def test_a_top_ten_is_cut_before_its_shuffle(spark, small_dir, capsys):
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(QUERIES["hardest_devices"](spark, small_dir), capsys))
 
