@@ -18,8 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.llm.frames import arrow_schema, as_matrix, deal_into_pools, join_back, map_texts, texts_of
+from roomtide.llm.frames import arrow_schema, as_matrix, deal_into_pools, map_texts, texts_of
 from roomtide.llm.linking import LINKS, smallest_reachable, with_components
+from roomtide.llm.membership import rows_in, rows_not_in
 from roomtide.llm.signatures import FullSets, MinHash, merged_labels
 from roomtide.llm.tally import with_corpus_counts
 from roomtide.llm.words import scramble
@@ -72,12 +73,12 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     """
     verdicts = near_duplicates(docs, minhash).dropna(subset="doc_id").groupBy("doc_id", "kept").count()
     unusual = materialize(verdicts.where("NOT kept OR count > 1").drop("count"))
-    usual_rows = join_back(docs, {"doc_id": docs["doc_id"]}, unusual, "left_anti")
+    usual_rows = rows_not_in(docs, {"doc_id": docs["doc_id"]}, unusual)
     repeated = unusual.where("kept")
     if repeated.isEmpty():
         return usual_rows
     row = fresh_name("row")
-    repeated_rows = join_back(docs, {"doc_id": docs["doc_id"]}, repeated, "left_semi").withColumn(row, F.struct("*"))
+    repeated_rows = rows_in(docs, {"doc_id": docs["doc_id"]}, repeated).withColumn(row, F.struct("*"))
     single_rows = repeated_rows.groupBy("doc_id", "text").agg(F.min_by(row, F.to_json(row)).alias(row))
     return usual_rows.union(single_rows.select(f"`{row}`.*"))
 
@@ -150,7 +151,7 @@ def _with_block_counts(members: DataFrame, minhash: MinHash) -> DataFrame:
 
 def _with_shingles(profiles: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """Read the candidates' texts again; storing the sets of all documents would take more room than the corpus."""
-    wanted = join_back(texts, {"first_id": texts["doc_id"]}, materialize(profiles.select("first_id")), "left_semi")
+    wanted = rows_in(texts, {"first_id": texts["doc_id"]}, materialize(profiles.select("first_id")))
     sets = map_texts(wanted, minhash.shingle_sets, "fingerprint binary, shingles array<long>").drop("doc_id")
     return sets.dropDuplicates(["fingerprint"]).join(profiles, "fingerprint").drop("fingerprint", "values")
 
