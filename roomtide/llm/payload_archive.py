@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.llm import warc
-from roomtide.operators.partitioning import MAX_BROADCAST_ROWS
+from roomtide.llm.membership import sift
 from roomtide.sources.workspace import materialize
 
 TABLES = {"headers": "header binary, payload_key binary", "payloads": "payload_key binary, payload binary"}
@@ -54,17 +54,11 @@ class PayloadArchive:
         keyed = payloads.where(F.length("payload") > 0)
         keyed = keyed.select(warc.payload_key(F.col("payload")).alias("payload_key"), "payload")
         uses = materialize(keyed.groupBy("payload_key").count())
-        distinct_keys, repeated_keys = uses.agg(F.count("*"), F.count_if(F.col("count") > 1)).first()
-        if repeated_keys <= MAX_BROADCAST_ROWS:
-            # Payloads that occur once go from the input straight to the archive.
-            repeated = F.broadcast(uses.where("count > 1").select("payload_key"))
-            once, often = (keyed.join(repeated, "payload_key", how) for how in ("left_anti", "left_semi"))
-            distinct = once.union(often.distinct())
-        else:
-            distinct = keyed.distinct()
-
-        distinct.write.parquet(f"{self.path}/payloads", compression="zstd")
-        if (stored := self._read("payloads").count()) != distinct_keys:
+        # Payloads that certainly occur once go from the input straight to the archive.
+        once, others = sift(keyed, {"payload_key": keyed["payload_key"]}, uses.where("count > 1"))
+        once.union(others.distinct()).write.parquet(f"{self.path}/payloads", compression="zstd")
+        stored, distinct_keys = self._read("payloads").count(), uses.count()
+        if stored != distinct_keys:
             raise ValueError(f"{stored} different payloads have {distinct_keys} digests; did the input change?")
         # Headers go last, so an archive that has them is complete.
         headers.write.parquet(f"{self.path}/headers", compression="zstd")

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from roomtide.llm import payload_archive, warc
+from roomtide.llm import membership, payload_archive, warc
 from roomtide.llm.payload_archive import PayloadArchive
 from roomtide.session import small_table
 from tests.llm.corpus import table
@@ -51,10 +51,10 @@ def records_of(rows):
     return sorted(bytes(row.record) for row in rows.collect())
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 1_000])
-def test_pages_are_stored_once_and_revisits_resolve(spark, tmp_path, broadcast_rows):
+@pytest.mark.parametrize("bits_per_key", [1, 4])
+def test_pages_are_stored_once_and_revisits_resolve(spark, tmp_path, bits_per_key):
     archive = PayloadArchive(spark, tmp_path / "archive")
-    with patch.object(payload_archive, "MAX_BROADCAST_ROWS", broadcast_rows):
+    with patch.object(membership, "BITS_PER_KEY", bits_per_key):
         archive.write_pages(table(spark, "pages", PAGES))
     assert sorted(map(len, pq.read_table(f"{archive.path}/payloads")["payload"].to_pylist())) == [5, 1_800, 3_000_000]
     assert rows_of(warc.describe_records(archive.records()).drop("payload_digest")) == [
@@ -69,6 +69,15 @@ def test_pages_are_stored_once_and_revisits_resolve(spark, tmp_path, broadcast_r
     ]
 
 
+def test_payloads_are_stored_once_even_if_the_filter_of_repeated_ones_is_full(spark, tmp_path):
+    pages = [(page_id, None, f"page {page_id % 700}") for page_id in range(1_200)]
+    archive = PayloadArchive(spark, tmp_path / "archive")
+    with patch.object(membership, "MAX_FILTER_WORDS", 1):
+        archive.write_pages(table(spark, "pages", pages))
+    stored = pq.read_table(f"{archive.path}/payloads")["payload"].to_pylist()
+    assert sorted(stored) == sorted({html.encode() for *_, html in pages})
+
+
 def test_rebuilt_records_make_well_formed_files(spark, tmp_path):
     archive = PayloadArchive(spark, tmp_path / "archive")
     archive.write_pages(table(spark, "pages", PAGES))
