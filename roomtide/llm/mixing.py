@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from roomtide.functions.draws import DEFAULT_SEED, random_long, random_share
 from roomtide.llm.frames import join_back, texts_of
+from roomtide.llm.membership import rows_in
 from roomtide.llm.words import WORD_PATTERN
 from roomtide.operators.ranking import number_rows
 from roomtide.sources.workspace import fresh_name, materialize
@@ -89,12 +90,18 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """The rows of ``docs``, with all their columns, each as often as :func:`plan_mix` says."""
-    doc_id, row_key, copies = (fresh_name(name) for name in ("doc_id", "row_key", "copies"))
-    plan = _plan_distinct_rows(docs, recipe).where("copies > 0").select("doc_id", "row_key", "copies")
-    plan = materialize(plan.toDF(doc_id, row_key, copies))
-    planned = join_back(docs, {doc_id: docs["doc_id"], row_key: _row_key(docs)}, plan, "inner")
-    return _repeat(planned, F.col(copies)).drop(*plan.columns)
+    """The rows of ``docs``, with all their columns, each as often as :func:`plan_mix` says.
+
+    Whole epochs follow from a row's source, so only the texts in the sampled fractions have to meet their plan.
+    """
+    plan = materialize(_plan_distinct_rows(docs, recipe))
+    whole_epochs = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
+    name, epochs = fresh_name("source"), fresh_name("epochs")
+    sources = materialize(plan.where(whole_epochs > 0).select("source", whole_epochs).distinct().toDF(name, epochs))
+    in_full = _repeat(join_back(docs, {name: docs["source"].cast("string")}, sources, "inner"), F.col(epochs))
+    sampled = materialize(plan.where(F.col("copies") > whole_epochs).select("doc_id", "row_key"))
+    once_more = rows_in(docs, {"doc_id": docs["doc_id"], "row_key": _row_key(docs)}, sampled)
+    return in_full.drop(name, epochs).union(once_more)
 
 
 def _plan_distinct_rows(docs: DataFrame, recipe: Recipe) -> DataFrame:
