@@ -20,6 +20,8 @@ SLICE_BYTES = 1 << 20
 # What a row counts for besides its text, so that a slice or pool of empty texts is bounded too.
 ROW_BYTES = 256
 
+Measure = Callable[[pa.StringArray], Mapping[str, Sequence]]
+
 
 def arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns))
@@ -35,7 +37,7 @@ def texts_of(docs: DataFrame, *others: Column | str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *others)
 
 
-def map_texts(rows: DataFrame, measure: Callable[[pa.StringArray], Mapping[str, Sequence]], columns: str) -> DataFrame:
+def map_texts(rows: DataFrame, measure: Measure, columns: str) -> DataFrame:
     """Replace ``text`` by the ``columns`` that ``measure`` computes from about a megabyte of whole texts at a time.
 
     A null text is passed as an empty one. Nothing is shuffled.
@@ -55,6 +57,17 @@ def map_texts(rows: DataFrame, measure: Callable[[pa.StringArray], Mapping[str,
     return rows.mapInArrow(measure_batches, StructType([*carried, *StructType.fromDDL(columns)]))
 
 
+def measures_of(text: Column, measure: Measure, columns: str) -> Column:
+    """The ``columns`` of :func:`map_texts` as one struct. A filter on it leaves all other columns in the JVM."""
+    schema = arrow_schema(columns)
+
+    def measure_batch(texts: pa.Array) -> pa.Array:
+        parts = (measure(part["text"]) for part in _slices(pa.record_batch({"text": texts.fill_null("")})))
+        return pa.concat_arrays([pa.record_batch(dict(part), schema=schema).to_struct_array() for part in parts])
+
+    return F.arrow_udf(measure_batch, StructType.fromDDL(columns))(text.cast("string"))
+
+
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy() + ROW_BYTES)
     starts = np.flatnonzero(np.diff(ends // SLICE_BYTES, prepend=-1))

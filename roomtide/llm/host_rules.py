@@ -7,6 +7,7 @@ the more hosts really differ, the fewer pages it takes to judge one.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.llm.frames import join_back, map_texts, texts_of
+from roomtide.llm.frames import Measure, map_texts, measures_of, texts_of
+from roomtide.llm.membership import rows_not_in
 from roomtide.llm.text_statistics import TextStatistics
 from roomtide.operators.partitioning import broadcast_if_small
 from roomtide.sources.workspace import materialize
@@ -40,18 +42,23 @@ class Rules:
     max_host_rate: float = 0.5
     host_margin: float = 0.1
 
-    def failures(self) -> dict[str, Column]:
-        """Whether a row of ``MEASURES`` fails each rule."""
-        words = F.col("n_words")
+    def failures(self, measure: Callable[[str], Column] = F.col) -> dict[str, Column]:
+        """Whether a document fails each rule; ``measure`` gives each of ``MEASURES`` by name."""
+        words = measure("n_words")
         shortest, longest = self.word_length_range
         return {
             "too_short": words < self.min_words,
-            "repetitive": 100 * F.col("n_repeat_words") > self.max_repeat_percent * words,
-            "repeats_lines": 100 * F.col("n_dup_lines") > self.max_dup_line_percent * F.col("n_lines"),
-            "symbol_heavy": F.col("n_symbols") > self.max_symbols_per_word * words,
-            "odd_word_length": ~F.col("word_chars").between(shortest * words, longest * words),
+            "repetitive": 100 * measure("n_repeat_words") > self.max_repeat_percent * words,
+            "repeats_lines": 100 * measure("n_dup_lines") > self.max_dup_line_percent * measure("n_lines"),
+            "symbol_heavy": measure("n_symbols") > self.max_symbols_per_word * words,
+            "odd_word_length": ~measure("word_chars").between(shortest * words, longest * words),
         }
 
+    def fails_outright(self, measure: Callable[[str], Column] = F.col) -> Column:
+        """Whether a document is rejected whatever its host. This takes ``n_words`` and ``n_repeat_words`` only."""
+        failures = self.failures(measure)
+        return failures["too_short"] | failures["repetitive"]
+
 
 @dataclass(frozen=True)
 class BetaPrior:
@@ -100,36 +107,49 @@ def judge(docs: DataFrame, host: str = "source", rules: Rules = Rules()) -> Verd
     count for nobody. Repeated rows each count and each get a row; a value exactly at a limit passes. Other columns are
     ignored, and an empty table gives empty results. Only counts are shuffled, summed within each task first.
     """
-    failures = rules.failures()
-    rows = texts_of(docs, docs[host].cast("string").alias("host"), _row_key(docs, host).alias("row_key"))
-    measured = materialize(map_texts(rows, _measure, ", ".join(f"{name} long" for name in MEASURES)))
-    checked = measured.withColumns(failures).withColumn("failed", F.greatest(*failures))
-
-    tallies = (F.count_if(name).alias(name) for name in ("failed", *failures))
-    hosts = materialize(checked.dropna(subset="host").groupBy("host").agg(F.count("*").alias("documents"), *tallies))
-    prior = BetaPrior.fit(hosts)
-    limit = max(rules.max_host_rate, prior.mean + rules.host_margin)
-    hosts = hosts.withColumn("host_rate", prior.shrunk_rate()).withColumn("host_kept", F.col("host_rate") <= limit)
-
+    measured = materialize(_measured(docs, host))
+    prior, hosts = _judge_hosts(measured, rules)
     documents = (
-        checked.join(broadcast_if_small(hosts.select("host", "host_rate", "host_kept"), hosts.count()), "host", "left")
+        measured.withColumns(rules.failures())
+        .join(broadcast_if_small(hosts.select("host", "host_rate", "host_kept"), hosts.count()), "host", "left")
         .fillna({"host_kept": True})
-        .withColumn("base_failed", F.col("too_short") | F.col("repetitive"))
+        .withColumns({"failed": F.greatest(*rules.failures()), "base_failed": rules.fails_outright()})
         .withColumn("kept", ~F.col("base_failed") & F.col("host_kept"))
     )
     return Verdicts(prior, hosts, documents)
 
 
 def drop_rejected(docs: DataFrame, host: str = "source", rules: Rules = Rules()) -> DataFrame:
-    """The rows of ``docs`` that :func:`judge` keeps, with all their columns. ``doc_id`` may be null or repeated."""
-    rejected = materialize(judge(docs, host, rules).documents.where(~F.col("kept")).select("doc_id", "row_key"))
-    return join_back(docs, {"doc_id": docs["doc_id"], "row_key": _row_key(docs, host)}, rejected, "left_anti")
+    """The rows of ``docs`` that :func:`judge` keeps, with all their columns. ``doc_id`` may be null or repeated.
+
+    Only the rejected hosts are joined back. The base rules are applied where the texts lie, which measures the texts a
+    second time but spares them a shuffle, however many are rejected.
+    """
+    _, hosts = _judge_hosts(_measured(docs, host), rules)
+    rejected = materialize(hosts.where(~F.col("host_kept")).select("host"))
+    measures = measures_of(docs["text"], *_measuring(["n_words", "n_repeat_words"]))
+    from_kept_hosts = rows_not_in(docs, {"host": docs[host].cast("string")}, rejected)
+    return from_kept_hosts.where(~rules.fails_outright(measures.getField))
 
 
-def _row_key(docs: DataFrame, host: str) -> Column:
-    return F.xxhash64(docs[host], docs["text"])
+def _measured(docs: DataFrame, host: str) -> DataFrame:
+    return map_texts(texts_of(docs, docs[host].cast("string").alias("host")), *_measuring(MEASURES))
 
 
-def _measure(texts: pa.StringArray) -> dict[str, np.ndarray]:
-    statistics = TextStatistics(texts)
-    return {name: getattr(statistics, name) for name in MEASURES}
+def _measuring(names: Sequence[str]) -> tuple[Measure, str]:
+    """How to compute the named statistics, and their columns."""
+
+    def measure(texts: pa.StringArray) -> dict[str, np.ndarray]:
+        statistics = TextStatistics(texts)
+        return {name: getattr(statistics, name) for name in names}
+
+    return measure, ", ".join(f"{name} long" for name in names)
+
+
+def _judge_hosts(measured: DataFrame, rules: Rules) -> tuple[BetaPrior, DataFrame]:
+    failures = {"failed": F.greatest(*rules.failures().values()), **rules.failures()}
+    tallies = (F.count_if(fails).alias(name) for name, fails in failures.items())
+    hosts = materialize(measured.dropna(subset="host").groupBy("host").agg(F.count("*").alias("documents"), *tallies))
+    prior = BetaPrior.fit(hosts)
+    limit = max(rules.max_host_rate, prior.mean + rules.host_margin)
+    return prior, hosts.withColumns({"host_rate": prior.shrunk_rate(), "host_kept": prior.shrunk_rate() <= limit})

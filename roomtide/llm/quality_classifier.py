@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.draws import DEFAULT_SEED, random_long
 from roomtide.llm.boosted_trees import BoostedTrees, Boosting
-from roomtide.llm.frames import as_matrix, join_back, map_texts, texts_of
+from roomtide.llm.frames import Measure, as_matrix, join_back, map_texts, measures_of, texts_of
 from roomtide.llm.text_statistics import TextStatistics
 from roomtide.sources.workspace import materialize
 
@@ -48,14 +48,16 @@ def score(docs: DataFrame, model: BoostedTrees, *carried: Column) -> DataFrame:
     Every row gets a row, repeated ones and those without an id too. A null text scores like an empty one, equal texts
     score alike, other columns are ignored, and an empty table gives an empty result.
     """
-    return map_texts(texts_of(docs, *carried), lambda batch: {"score": model.predict(_inputs(batch))}, "score double")
+    return map_texts(texts_of(docs, *carried), _scorer(model), "score double")
 
 
 def drop_low_quality(docs: DataFrame, model: BoostedTrees, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows of ``docs`` that score ``min_score`` or more, with all their columns."""
-    text_key = F.xxhash64(docs["text"])
-    rejected = score(docs, model, text_key.alias("text_key")).where(F.col("score") < min_score).drop("score")
-    return join_back(docs, {"doc_id": docs["doc_id"], "text_key": text_key}, materialize(rejected), "left_anti")
+    """The rows of ``docs`` that score ``min_score`` or more, with all their columns, in one pass without a shuffle."""
+    return docs.where(measures_of(docs["text"], _scorer(model), "score double")["score"] >= min_score)
+
+
+def _scorer(model: BoostedTrees) -> Measure:
+    return lambda texts: {"score": model.predict(_inputs(texts))}
 
 
 def _inputs(texts: pa.StringArray) -> np.ndarray:

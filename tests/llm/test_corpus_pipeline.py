@@ -1,6 +1,9 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
+from roomtide.operators import partitioning
 from tests.llm.corpus import ODD_TEXTS, documents, edited, numbered, prose, write_corpus
 
 CLEAN = [(doc_id, prose(doc_id, 100 + 3 * doc_id), ("a", "b", None)[doc_id % 3]) for doc_id in range(60)]
@@ -11,7 +14,9 @@ ROWS = [*CLEAN, *JUNK, *COPIES, *numbered(ODD_TEXTS, None, 300), (None, None, No
 LABELS = [(doc_id, 1) for doc_id, *_ in CLEAN] + [(doc_id, 0) for doc_id, *_ in JUNK]
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_rows", [0, partitioning.MAX_BROADCAST_ROWS])
+def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_ROWS", broadcast_rows)
     data_dir, docs, ids = write_corpus(tmp_path, labels=LABELS), documents(spark, ROWS), {}
     columns = docs.dtypes
     for name, stage in corpus_pipeline.STAGES:
@@ -27,6 +32,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert ids["packing"] == ids["source_mixing"]
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.apply_quality_rules, corpus_pipeline.apply_quality_classifier])
+def test_the_quality_stages_shuffle_no_text_however_many_they_reject(spark, tmp_path, monkeypatch, capsys, stage):
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_ROWS", 3)
+    stage(spark, documents(spark, ROWS), write_corpus(tmp_path, labels=LABELS)).explain()
+    plan = capsys.readouterr().out
+    assert " Exchange " not in plan and plan.count("measure_batch") == 1
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, write_corpus(tmp_path))
     assert pieces.isEmpty() and "sequence_id" in pieces.columns
