@@ -4,7 +4,8 @@ The upper levels of the trees are tables. Level by level, Spark splits the nodes
 replaces each undecided pair of nodes by the pairs of their children. A pair whose covering balls are too far apart is
 dropped, and one whose balls lie wholly within the threshold is counted without looking at its vectors, so a crowd of
 copies costs no more than its size. What is left are pairs of small cells, whose own trees are traversed inside tasks.
-Vectors travel in the precision in which they are stored, and only tasks widen them.
+A task holds a block of neighbouring cells, and any other cell visits it once for all its partners there. Vectors travel
+in the precision in which they are stored, and only tasks widen them.
 
 Vectors that fill many dimensions evenly leave no bound to prune by. The work then approaches that of comparing all
 cells of a label, as for any exact method, but still in tasks of bounded size.
@@ -26,7 +27,7 @@ from roomtide.functions.draws import random_long, random_share
 from roomtide.llm.cover_tree import SLACK, CoverTree, chord, distances, linked_nodes
 from roomtide.llm.frames import arrow_schema, as_matrix, join_back
 from roomtide.llm.linking import smallest_reachable, unite, with_components
-from roomtide.operators.partitioning import spread
+from roomtide.operators.ranking import running_totals
 from roomtide.sources.workspace import materialize
 
 # A share of a row's links, and the id of a vector in the same component.
@@ -42,6 +43,8 @@ Cell = tuple[CoverTree, np.ndarray]
 class CoverSearch:
     """Vectors link at ``min_cosine`` or more; a cell has at most ``cell_vectors`` of them.
 
+    The cells that one task holds together take about ``block_bytes`` as stored, and up to twice that in memory.
+
     The centres of a large node are chosen among about ``centre_sample`` of its vectors. That sample shapes the tree
     but not the result: every vector is indexed, and every radius is measured on all of a node's vectors.
     """
@@ -49,6 +52,7 @@ class CoverSearch:
     min_cosine: float = 0.98
     cell_vectors: int = 2_048
     centre_sample: int = 256
+    block_bytes: int = 32 << 20
 
 
 def near_duplicate_vectors(embeddings: DataFrame, search: CoverSearch = CoverSearch()) -> DataFrame:
@@ -93,7 +97,7 @@ def _traverse(points: DataFrame, search: CoverSearch) -> DataFrame:
         findings.append(_whole_pair_findings(points, cells, pairs.where("is_linked")))
         undecided = pairs.where("NOT is_linked").select("left", "right")
 
-    result = _cell_findings(points, undecided, search.min_cosine)
+    result = _cell_findings(points, undecided, search)
     for level_findings in findings:
         result = result.unionByName(level_findings)
     return result
@@ -202,9 +206,9 @@ def _whole_pair_findings(points: DataFrame, cells: DataFrame, linked: DataFrame)
     return members.unionByName(partners.select("node", "root"), allowMissingColumns=True)
 
 
-def _cell_findings(points: DataFrame, undecided: DataFrame, min_cosine: float) -> DataFrame:
-    """Build each cell's cover tree once, and let the trees of its undecided partners visit it, one after another."""
-    schema = arrow_schema(FINDINGS)
+def _cell_findings(points: DataFrame, undecided: DataFrame, search: CoverSearch) -> DataFrame:
+    """Build each cell's cover tree once, and traverse it with those of its undecided partners, block by block."""
+    schema, min_cosine = arrow_schema(FINDINGS), search.min_cosine
 
     def build(cell: pa.Table) -> pa.Table:
         tree, packed = CoverTree.build(_units(cell["vector"])), io.BytesIO()
@@ -213,21 +217,43 @@ def _cell_findings(points: DataFrame, undecided: DataFrame, min_cosine: float) -
         return pa.table({"cell": cell["cell"][:1], "tree": [packed.getvalue()]})
 
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        host = None
+        current, residents = None, {}
         for batch in batches:
-            for is_visit, packed in zip(batch["is_visit"].to_pylist(), batch["tree"]):
-                cell = _unpack(packed.as_py()) if packed.is_valid else None
-                if is_visit:
-                    yield pa.record_batch(_pair_findings(host, cell, min_cosine), schema=schema)
-                else:
-                    host = cell
+            described = (batch[name].to_pylist() for name in ("block", "cell", "partners"))
+            for block, name, partners, packed in zip(*described, batch["tree"]):
+                if block != current:
+                    current, residents = block, {}
+                cell = _unpack(packed.as_py()) if packed.is_valid else residents[name]
+                if partners is None:
+                    residents[name] = cell
+                for partner in partners or ():
+                    found = _pair_findings(residents[partner], None if partner == name else cell, min_cosine)
+                    yield pa.record_batch(found, schema=schema)
 
     cells = points.select("cell", "row_no", "vec_id", "vector").groupBy("cell")
     trees = materialize(cells.applyInArrow(build, "cell string, tree binary"))
-    hosts = trees.select(F.col("cell").alias("host"), F.lit(False).alias("is_visit"), "tree")
-    visitor = F.when(F.col("left") != F.col("right"), F.col("tree"))
-    visits = join_back(trees, {"left": trees["cell"]}, undecided, "inner").select("right", F.lit(True), visitor)
-    return spread(hosts.union(visits), "host").sortWithinPartitions("host", "is_visit").mapInArrow(traverse, FINDINGS)
+    return _in_blocks(trees, undecided, search.block_bytes).mapInArrow(traverse, FINDINGS)
+
+
+def _in_blocks(trees: DataFrame, undecided: DataFrame, block_bytes: int) -> DataFrame:
+    """``block, cell, partners, tree``: block after block, first its residents and then the cells with partners there.
+
+    Cells are cut into blocks in the order of their paths, which keeps siblings together, and into at least one block
+    per partition. A resident's ``partners`` are null, and its second row comes without the tree.
+    """
+    partitions = int(trees.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = materialize(trees.select("cell", F.length("tree").alias("bytes")))
+    capacity = F.least(F.lit(block_bytes), F.ceil(F.col("end_total") / partitions))
+    home = F.floor((F.col("end") - F.col("bytes")) / capacity)
+    homes = materialize(running_totals(sizes, [], ["cell"], {"end": F.col("bytes")}).select("cell", home))
+
+    visits = undecided.join(homes.toDF("right", "block"), "right").groupBy("left", "block")
+    stays = visits.agg(F.collect_list("right").alias("partners")).join(homes.toDF("left", "home"), "left")
+    stays = materialize(stays.unionByName(homes.toDF("left", "block"), allowMissingColumns=True))
+    tree = F.when(~F.col("home").eqNullSafe(F.col("block")), F.col("tree")).alias("tree")
+    rows = join_back(trees, {"left": trees["cell"]}, stays, "inner").select("block", "cell", "partners", tree)
+    dealt = rows.repartitionById(partitions, (F.col("block") % partitions).cast("int"))
+    return dealt.sortWithinPartitions("block", F.isnotnull("partners"))
 
 
 def _pair_findings(left: Cell, right: Cell | None, min_cosine: float) -> list[np.ndarray]:

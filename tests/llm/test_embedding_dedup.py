@@ -81,6 +81,21 @@ def test_crowds_of_copies_are_counted_without_comparing_cells(spark):
     assert compare.call_args.args[1].isEmpty()
 
 
+def test_a_task_may_work_through_many_small_blocks(spark):
+    rows = [(vec_id, vector.tolist(), 0) for vec_id, vector in enumerate(clustered(5, 600, 16))]
+    found = near_duplicate_vectors(table(spark, "embeddings", rows), CoverSearch(cell_vectors=100, block_bytes=4_000))
+    assert sorted(map(tuple, found.collect())) == by_brute_force(rows)
+
+
+def test_a_tree_travels_once_to_each_block_and_not_once_to_each_partner(spark):
+    names = [f"cell{number:02}" for number in range(64)]
+    trees = small_table(spark, [(name, bytes(100)) for name in names], "cell string, tree binary")
+    pairs = [(left, right) for left in names for right in names if left <= right]
+    rows = embedding_dedup._in_blocks(trees, small_table(spark, pairs, "left string, right string"), 800).collect()
+    assert sorted((row.cell, partner) for row in rows for partner in row.partners or ()) == pairs
+    assert sum(row.tree is not None for row in rows) == 8 * sum(range(1, 9))
+
+
 def test_the_given_vectors_equal_brute_force(spark, medium_dir):
     rows = queries.read_table(spark, medium_dir, "embeddings").select("vec_id", "embedding", "label").collect()
     assert sorted(map(tuple, queries.near_duplicate_embeddings(spark, medium_dir).collect())) == by_brute_force(rows)
