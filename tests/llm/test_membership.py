@@ -9,7 +9,7 @@ from tests.support import rows_of
 
 
 @pytest.mark.parametrize(("broadcast_rows", "filter_words"), [(1_000, 1), (0, 1_000), (0, 1)])
-def test_results_are_exact_by_broadcast_and_by_a_roomy_or_a_full_filter(spark, monkeypatch, broadcast_rows, filter_words):
+def test_results_are_exact_by_broadcast_and_by_any_filter(spark, monkeypatch, broadcast_rows, filter_words):
     monkeypatch.setattr(partitioning, "MAX_BROADCAST_ROWS", broadcast_rows)
     monkeypatch.setattr(membership, "MAX_FILTER_WORDS", filter_words)
     named = [(number, "a") for number in range(0, 600, 3)] + [(0, "a"), (None, "a"), (1, None)]
