@@ -13,6 +13,7 @@ from roomtide.models.classifier import TrainingSet, make_classifier
 from roomtide.operators import panel, partitioning, scoring, uploads
 from roomtide.operators.activity import active_days, kept_readings
 from roomtide.operators.features import FLEET_RATES, HISTORY_FEATURES, modelling_table
+from roomtide.operators.ranking import number_rows
 from roomtide.sources.tables import load_readings
 from roomtide.sources.workspace import materialize
 from tests.samples import CUTOFF, HEADER
@@ -92,6 +93,20 @@ def test_the_lines_of_a_huge_run_are_sorted_by_many_tasks(spark, tmp_path):
     assert len(written) == 30_000 and written == sorted(written)
 
 
+def test_numbered_ranges_stay_apart_when_their_offsets_turn_out_small(spark):
+    rows = spark.range(0, 30_000, 1, 8).selectExpr("id % 50 AS run_id", "md5(string(id)) AS device")
+    broadcast_found_late = {
+        "spark.sql.shuffle.partitions": "200",
+        "spark.sql.autoBroadcastJoinThreshold": "20k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "150k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    with settings(spark, broadcast_found_late):
+        numbered = materialize(number_rows(rows, ["run_id"], ["device"], "row_no"))
+    assert numbered.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 10_000
+    assert numbered.where("row_no BETWEEN 1 AND 600").select("run_id", "row_no").distinct().count() == 30_000
+
+
 def test_a_top_ten_is_cut_before_its_shuffle(spark, small_dir, capsys):
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(QUERIES["hardest_devices"](spark, small_dir), capsys))
 
