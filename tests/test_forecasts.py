@@ -2,6 +2,7 @@
 
 import json
 from datetime import timedelta
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.clock import Span
 from roomtide.jobs import forecast as jobs
-from roomtide.models import linear, rules
+from roomtide.models import linear, per_building, rules
 from roomtide.models.classifier import NoTrainingRows, make_classifier, small_forest
 from roomtide.models.forecaster import Forecaster, forecast
 from roomtide.operators.activity import Activity
@@ -199,6 +200,15 @@ def test_each_building_is_forecast_from_its_own_readings(spark, tmp_path):
     assert sorted(path.name for path in tmp_path.glob("all/*/building_id=*")) == [f"building_id={n}" for n in (1, 2, 3)]
 
 
+@pytest.mark.parametrize(("cores", "fits"), [(10, 10), (400, per_building.MAX_DEFAULT_THREADS)])
+def test_a_larger_cluster_fits_more_buildings_at_a_time(spark, monkeypatch, cores, fits):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+    places = small_table(spark, [("young", 3)], "device string, building_id bigint")
+    with patch.object(per_building, "run_concurrently", wraps=per_building.run_concurrently) as run:
+        rows = per_building.per_building_forecast(readings(spark, [("2016-08-30 10:00", "young")]), places, CUTOFF)
+    assert (run.call_args.args[-1], rows.count()) == (fits, 24)
+
+
 def test_building_forests_rival_the_weekly_rate(spark, medium_dir):
     assert_rivals_the_weekly_rate(beside_truth(frame(QUERIES["per_building_forecast"](spark, medium_dir)), medium_dir))
 
