@@ -11,7 +11,7 @@ from roomtide.functions import clock
 from roomtide.functions.clock import DAYS_PER_WEEK, Moment
 from roomtide.models.rules import weekly_rate_forecasts
 from roomtide.operators.activity import Activity
-from roomtide.operators.partitioning import spread
+from roomtide.operators.partitioning import heavy_keys, spread
 from roomtide.operators.submissions import csv_lines, latest_forecasts, run_predictions
 from roomtide.sources.exports import export_files
 from roomtide.sources.versioned import VersionedTable
@@ -36,14 +36,24 @@ def upsert_latest_forecasts(runs: DataFrame, path: str) -> DataFrame:
 def export_runs(forecasts: DataFrame, path: str) -> DataFrame:
     """Replace the export in the folder ``path`` with one UTF-8 file ``run_id_<id>.csv`` per run; return the lines.
 
-    Lines are sorted, formatted and joined into chunks all over the cluster. A run's writer only appends its chunks.
+    A small run is shuffled once, to the partition in which it is sorted, formatted and written. The lines of a large
+    run are sorted, formatted and joined into chunks all over the cluster, and its writer only appends the chunks.
     """
-    lines = materialize(csv_lines(run_predictions(forecasts)))
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"], "\n")
-    chunks = lines.groupBy("run_id", clock.floor_div("line_no", LINES_PER_CHUNK).alias("chunk")).agg(text.alias("text"))
-    in_file_order = spread(chunks, "run_id").sortWithinPartitions("run_id", "chunk").drop("chunk")
+    runs = forecasts.where(F.col("run_id").isNotNull())
+    is_large = F.col("run_id").isin(heavy_keys(runs, "run_id", LINES_PER_CHUNK))
+    small = materialize(csv_lines(run_predictions(spread(runs.where(~is_large), "run_id")), small_runs=True))
+    large = materialize(csv_lines(run_predictions(runs.where(is_large))))
+
+    # The lines of a small run already lie together, so each is a chunk of its own.
+    chunks = small.toDF("run_id", "chunk", "text").unionByName(spread(_chunks(large), "run_id"))
+    in_file_order = chunks.sortWithinPartitions("run_id", "chunk").drop("chunk")
     export_files(forecasts.sparkSession, path, in_file_order.write.partitionBy("run_id").text, ".csv")
-    return lines
+    return small.unionByName(large)
+
+
+def _chunks(lines: DataFrame) -> DataFrame:
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"], "\n")
+    return lines.groupBy("run_id", clock.floor_div("line_no", LINES_PER_CHUNK).alias("chunk")).agg(text.alias("text"))
 
 
 def backfill_daily_forecasts(

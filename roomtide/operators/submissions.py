@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtide.functions import clock
@@ -54,16 +54,22 @@ def latest_forecasts(forecasts: DataFrame) -> DataFrame:
 
 def run_predictions(forecasts: DataFrame) -> DataFrame:
     """One usable prediction per run, time and device; where a run contradicts itself, the higher one."""
+    # A window can share its sort with the numbering of the lines; an aggregate would hold the rows in hash maps too.
+    highest_first = Window.partitionBy("run_id", "time", "device").orderBy(F.desc("activation_predicted"))
     return (
         forecasts.where(has_prediction())
-        .groupBy("run_id", "time", "device")
-        .agg(F.max("activation_predicted").alias("activation_predicted"))
+        .withColumn("place", F.row_number().over(highest_first))
+        .where(F.col("place") == 1)
+        .select("run_id", *FORECAST_COLUMNS)
     )
 
 
-def csv_lines(predictions: DataFrame) -> DataFrame:
-    """The numbered lines of each run's CSV file: the header, then its :func:`run_predictions` by time and device."""
-    numbered = number_rows(predictions, ["run_id"], ["time", "device"], "row_no")
+def csv_lines(predictions: DataFrame, small_runs: bool = False) -> DataFrame:
+    """The numbered lines of each run's CSV file: the header, then its :func:`run_predictions` by time and device.
+
+    ``small_runs`` promises that no run is too large for a task. All lines of a run then come out in one partition.
+    """
+    numbered = number_rows(predictions, ["run_id"], ["time", "device"], "row_no", small_groups=small_runs)
     text = F.concat_ws(",", clock.format_hour("time"), quote_field("device"), "activation_predicted")
     line = F.struct((F.col("row_no") + 1).alias("line_no"), text.alias("line_text"))
     header = F.struct(F.col("row_no").alias("line_no"), F.lit(",".join(FORECAST_COLUMNS)).alias("line_text"))

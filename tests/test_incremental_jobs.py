@@ -13,7 +13,7 @@ from roomtide.plans.dates import NIGHTLY_CUTOFF
 from roomtide.sources.tables import load_readings, load_table
 from roomtide.sources.versioned import VersionedTable
 from tests.samples import CUTOFF, weekly_schedule
-from tests.support import assert_same_rows, frame, readings, rows_of, run_sql, sql_of, stopping_before_commit
+from tests.support import assert_same_rows, at, frame, readings, rows_of, run_sql, sql_of, stopping_before_commit, table
 
 
 @pytest.fixture
@@ -103,6 +103,29 @@ def test_each_run_is_one_file_and_a_rerun_replaces_the_files(spark, forecasts, t
     assert written == [(f"run_id_{run}.csv", "\n".join(text) + "\n") for run, text in lines.groupby("run_id").line_text]
 
 
+@pytest.mark.parametrize("lines_per_chunk", [2, 20, 10_000], ids=["all large", "mixed", "all small"])
+def test_large_and_small_runs_treat_odd_rows_alike(spark, tmp_path, monkeypatch, lines_per_chunk):
+    monkeypatch.setattr(serving, "LINES_PER_CHUNK", lines_per_chunk)
+    first, between, second = at("2016-08-08 00:00"), at("2016-08-08 00:30"), at("2016-08-08 01:00")
+    counted = [(second, "a", 0), (first, "b", 0), (first, "b", 1), (first, "", 0), (first, 'c"\n', 1), (first, "B", 0)]
+    ignored = [(None, "a", 1), (first, None, 1), (second, "a", None), (second, "a", 2), (between, "a", 1)]
+    runs = {1: counted + ignored, 2: (counted + ignored) * 3, 3: ignored, 4: ignored * 6, None: counted * 5}
+    rows = [(run, "team", first, *row, None) for run, own in runs.items() for row in own]
+    lines = serving.export_runs(table(spark, "submitted_forecasts", rows), str(tmp_path))
+
+    expected = [
+        "time,device,activation_predicted",
+        '2016-08-08 00:00:00,"",0',
+        "2016-08-08 00:00:00,B,0",
+        "2016-08-08 00:00:00,b,1",
+        '2016-08-08 00:00:00,"c""\n",1',
+        "2016-08-08 01:00:00,a,0",
+    ]
+    assert rows_of(lines) == [(run, *line) for run in (1, 2) for line in enumerate(expected, 1)]
+    written = {file.name: file.read_text() for file in tmp_path.glob("*.csv")}
+    assert written == {f"run_id_{run}.csv": "\n".join(expected) + "\n" for run in (1, 2)}
+
+
 def test_backfill_resumes_after_the_finished_days_and_redoes_single_ones(spark, awkward_dir, tmp_path):
     def backfill(first_day=None, last_day=None, **options):
         history = load_readings(spark, awkward_dir)

@@ -34,6 +34,23 @@ def final_plan(rows, capsys):
     return capsys.readouterr().out.split("== Initial Plan ==")[0]
 
 
+def stored_plans(spark, job, capsys):
+    """The plan of each step in which ``job`` checkpoints or writes at least one row."""
+    kind = type(spark.range(0))
+
+    def explained(step):
+        def explain_first(rows):
+            if not rows.isEmpty():
+                rows.explain()
+            return step(rows)
+
+        return explain_first
+
+    with patch.multiple(kind, checkpoint=explained(kind.checkpoint), write=property(explained(kind.write.fget))):
+        job()
+    return capsys.readouterr().out.split("== Physical Plan ==")[1:]
+
+
 def test_the_scan_reads_two_columns_and_combines_before_its_shuffle(spark, small_dir, capsys):
     plan = final_plan(active_days(kept_readings(load_readings(spark, small_dir), CUTOFF)), capsys)
     assert "ReadSchema: struct<time:timestamp_ntz,device:string>" in plan
@@ -93,6 +110,19 @@ def test_the_lines_of_a_huge_run_are_sorted_by_many_tasks(spark, tmp_path):
     assert len(written) == 30_000 and written == sorted(written)
 
 
+def test_small_runs_are_exported_with_one_shuffle(spark, small_dir, capsys):
+    lines, files = stored_plans(spark, lambda: QUERIES["export_forecast_csv"](spark, small_dir), capsys)
+    assert re.findall(r" (Sort|Exchange|\w+Aggregate|\w+Join)\b", lines) == ["Sort", "Exchange"]
+    assert "Exchange" not in files.split("Scan ExistingRDD")[0]
+
+
+def test_a_key_is_heavy_only_with_many_rows_and_a_large_share(spark):
+    rows = spark.range(10_000).selectExpr("if(id < 2000, -1, id % 400) AS run_id")
+    assert partitioning.heavy_keys(rows, "run_id", harmless_rows=1) == [-1]
+    assert partitioning.heavy_keys(rows, "run_id", harmless_rows=2_000) == []
+    assert partitioning.heavy_keys(rows.limit(0), "run_id", harmless_rows=1) == []
+
+
 def test_numbered_ranges_stay_apart_when_their_offsets_turn_out_small(spark):
     rows = spark.range(0, 30_000, 1, 8).selectExpr("id % 50 AS run_id", "md5(string(id)) AS device")
     broadcast_found_late = {

@@ -10,7 +10,7 @@ from roomtide.operators import isotonic, roc
 from roomtide.operators.ranking import running_totals
 from roomtide.plans.shared_sql import JUDGED
 from roomtide.session import small_table
-from tests.support import QUERIES, auc, frame, rows_of, settings, sql_frame
+from tests.support import QUERIES, assert_same_rows, auc, frame, rows_of, settings, sql_frame
 
 MANY_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -52,6 +52,13 @@ def test_running_totals_continue_across_ranges(spark):
     assert (found.sum_total == found.groupby("key").id.transform("sum")).all()
 
 
+def test_running_totals_of_small_groups_equal_those_by_ranges(spark):
+    rows = spark.range(3000).selectExpr("id", "id % 50 AS key")
+    arguments = rows, ["key"], [F.desc("id")], {"sum": F.col("id"), "count": F.lit(1)}
+    with settings(spark, MANY_RANGES):
+        assert_same_rows(running_totals(*arguments, small_groups=True), running_totals(*arguments))
+
+
 def assert_close_to_true_curves(found, scored):
     scored = scored[scored.groupby("predictor").actual.transform("nunique") == 2]
     assert len(found) == 101 * scored.predictor.nunique()
