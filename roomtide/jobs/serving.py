upsert_latest_forecasts: merge each batch in one shuffle instead of three

Symptom: Upserting 6 MB of forecasts (2.07 million rows) in two batches wrote and read 56 MB of shuffle data.
Evidence: Each batch was shuffled to pick its own winners, again by the same keys to meet the stored rows, and a third time by date for the writer, at about 9 MB each.
Fix: The usable rows of a batch go straight into one aggregation with the stored rows of their dates. The checkpoint moves behind that merge, and the files are written from its partitions, one per date and partition.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 596 -> 529 s, shuffle 0.90 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.14 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 1962 -> 1984 s, shuffle 5.41 -> 2.32 GB, spill 0.14 -> 0.00 GB, read 0.77 -> 0.99 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 805 -> 570 MB; with hot keys, at 1 GB of input CPU 668 -> 627 s, shuffle 0.98 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.17 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 268 -> 168 MB.

@@ -12,7 +12,8 @@ from roomtide.functions.clock import DAYS_PER_WEEK, Moment
 from roomtide.models.rules import weekly_rate_forecasts
 from roomtide.operators.activity import Activity
 from roomtide.operators.partitioning import heavy_keys, spread
-from roomtide.operators.submissions import csv_lines, latest_forecasts, run_predictions
+from roomtide.operators.scoring import has_prediction
+from roomtide.operators.submissions import LATEST_COLUMNS, csv_lines, latest_forecasts, run_predictions
 from roomtide.sources.exports import export_files
 from roomtide.sources.versioned import VersionedTable
 from roomtide.sources.workspace import materialize
@@ -20,17 +21,21 @@ from roomtide.sources.workspace import materialize
 LINES_PER_CHUNK = 10_000
 
 
-def forecasts_by_date(spark: SparkSession, path: str) -> VersionedTable:
+def forecasts_by_date(spark: SparkSession, path: str, rebalance: bool = True) -> VersionedTable:
     """A stored table of forecasts with one folder per forecast date."""
-    return VersionedTable(spark, path, partition=F.col("time").cast("date"))
+    return VersionedTable(spark, path, partition=F.col("time").cast("date"), rebalance=rebalance)
 
 
 def upsert_latest_forecasts(runs: DataFrame, path: str) -> DataFrame:
     """Merge a batch of runs into the table of each predictor's newest forecasts, and return that table.
 
-    The winner of an hour is a maximum, so batches may come in any order and any number of times.
+    The winner of an hour is a maximum, so batches may come in any order and any number of times. The batch and the
+    stored rows of its dates meet in a single shuffle, each partition of which gives one file per date.
     """
-    return forecasts_by_date(runs.sparkSession, path).upsert(latest_forecasts(runs), latest_forecasts).read()
+    table = forecasts_by_date(runs.sparkSession, path, rebalance=False)
+    changes = runs.where(has_prediction()).select(*LATEST_COLUMNS)
+    # With the winners checkpointed, no task holds the sort of the merge and that of the writer at once.
+    return table.upsert(changes, lambda rows: materialize(latest_forecasts(rows)), reread=True).read()
 
 
 def export_runs(forecasts: DataFrame, path: str) -> DataFrame:

@@ -12,6 +12,7 @@ from roomtide.operators.ranking import number_rows
 from roomtide.operators.scoring import has_prediction
 from roomtide.sources.csv_files import FORECAST_COLUMNS
 
+LATEST_COLUMNS = ("predictor", "device", "time", "cutoff", "run_id", "activation_predicted")
 DEFECTS = ("stray_rows", "bad_values", "missing_keys", "repeated_keys", "conflicting_keys")
 
 

@@ -110,13 +110,14 @@ class VersionedTable:
         return self._publish(rows, {**current, **grown}, properties)
 
     def upsert(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **properties: Any
+        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], reread: bool = False, **properties: Any
     ) -> VersionedTable:
         """Merge ``changes`` into the partitions they touch, and note those in the property ``touched``.
 
         ``combine`` receives the stored rows of these partitions together with the changes and returns their new rows.
+        The changes are needed twice; ``reread`` spares their checkpoint where they come straight from files.
         """
-        changes = materialize(changes)
+        changes = changes if reread else materialize(changes)
         touched = sorted(name for (name,) in changes.select(self._partition.cast("string")).distinct().collect())
         rows = self.read(touched).unionByName(changes) if self.exists else changes
         return self.replace_partitions(combine(rows), touched, touched=touched, **properties)

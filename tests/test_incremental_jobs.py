@@ -95,6 +95,21 @@ def test_the_newest_forecast_wins_in_any_order_and_survives_a_stop(spark, awkwar
         assert_same_rows(served, run_sql(awkward_dir, sql_of("upsert_latest_forecasts")))
 
 
+def test_repeated_rows_are_served_once_and_unusable_ones_touch_nothing(spark, tmp_path):
+    def upsert(rows):
+        served = serving.upsert_latest_forecasts(table(spark, "submitted_forecasts", rows), str(tmp_path))
+        return rows_of(served), VersionedTable(spark, str(tmp_path)).folders()
+
+    early, late, hour = at("2016-08-06"), at("2016-08-07"), at("2016-08-08 10:00")
+    assert upsert([]) == ([], [])
+    claims = [(9, early, 1), (1, late, 1), (2, late, 0), (2, late, 1), (2, late, 1)]
+    stored = upsert([(run, "team", cutoff, hour, "a", value, None) for run, cutoff, value in claims])
+    assert stored[0] == [("team", "a", hour, late, 2, 1)]
+
+    unusable = [(None, "a", 0), (hour, None, 0), (hour, "a", None), (hour, "a", 2), (at("2016-08-08 10:30"), "a", 0)]
+    assert upsert([(3, "team", late, *row, None) for row in unusable]) == stored
+
+
 def test_each_run_is_one_file_and_a_rerun_replaces_the_files(spark, forecasts, tmp_path, monkeypatch):
     monkeypatch.setattr(serving, "LINES_PER_CHUNK", 7)
     serving.export_runs(forecasts, str(tmp_path))

@@ -7,14 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomtide.functions import clock
-from roomtide.jobs.serving import export_runs
+from roomtide.jobs.serving import export_runs, upsert_latest_forecasts
 from roomtide.models import forecaster
 from roomtide.models.classifier import TrainingSet, make_classifier
 from roomtide.operators import panel, partitioning, scoring, uploads
 from roomtide.operators.activity import active_days, kept_readings
 from roomtide.operators.features import FLEET_RATES, HISTORY_FEATURES, modelling_table
 from roomtide.operators.ranking import number_rows
-from roomtide.sources.tables import load_readings
+from roomtide.sources.tables import load_readings, load_table
 from roomtide.sources.workspace import materialize
 from tests.samples import CUTOFF, HEADER
 from tests.support import QUERIES, assert_same_rows, settings
@@ -137,6 +137,14 @@ def test_numbered_ranges_stay_apart_when_their_offsets_turn_out_small(spark):
     assert numbered.where("row_no BETWEEN 1 AND 600").select("run_id", "row_no").distinct().count() == 30_000
 
 
+def test_a_batch_of_runs_is_upserted_with_one_shuffle(spark, small_dir, tmp_path, capsys):
+    runs = load_table(spark, small_dir, "submitted_forecasts")
+    for _ in range(2):
+        merge, files = stored_plans(spark, lambda: upsert_latest_forecasts(runs, str(tmp_path)), capsys)
+        assert re.findall(r"Exchange|partial_max", merge) == ["Exchange", "partial_max"]
+        assert "Exchange" not in files and "Aggregate" not in files
+
+
 def test_a_top_ten_is_cut_before_its_shuffle(spark, small_dir, capsys):
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(QUERIES["hardest_devices"](spark, small_dir), capsys))
 
