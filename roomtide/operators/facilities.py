peak_concurrent_rooms: merge visits and sweep them in one shuffle

Symptom: Finding the peaks in 94 MB of readings (10.1 million rows) wrote and read 188 MB of shuffle data.
Evidence: After the join to their rooms, 1.6 to 2.0 million rows were shuffled four times: by room and quarter (53 MB), by room (35 MB), by moment (20 MB) and by building and hour (27 MB).
Fix: Shuffle the bursts once by building and hour, repeating those that reach into the next hour, and both merge each room's visits and sweep them there. That stage gets twice the session's partitions to keep its tasks small.
Effect: at 1 GB of input CPU 652 -> 606 s, shuffle 2.03 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 472 -> 472 MB; at 6 GB of input CPU 2825 -> 2470 s, shuffle 15.15 -> 9.73 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 3.07 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 973 -> 537 MB; with hot keys, at 1 GB of input CPU 701 -> 562 s, shuffle 1.95 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 470 -> 405 MB.

@@ -88,34 +88,25 @@ def lighting_hours(readings: DataFrame, places: DataFrame) -> DataFrame:
 def peak_concurrent_rooms(readings: DataFrame, places: DataFrame) -> DataFrame:
     """Per building and date: the most rooms in use at one moment, and the earliest such moment.
 
-    The sweep over starts and ends runs within each hour first, and then over the 24 results of a day, so that a large
+    Visits are merged and their starts and ends swept within each hour, and the best hour of a day wins, so that a large
     building is not swept by one task.
     """
+    hour_start, hour_end = clock.hour_start("hour"), clock.hour_start(F.col("hour") + 1)
     edges = F.array(
-        F.struct(F.col("from").alias("moment"), F.lit(1).alias("change")),
+        F.struct(F.greatest("from", hour_start).alias("moment"), F.lit(1).alias("change")),
         F.struct(F.col("until").alias("moment"), F.lit(-1).alias("change")),
     )
     building_day = ["building_id", "day"]
     changes = (
-        _daily_use(quarter_bursts(readings), places)
-        .select(*building_day, F.inline(edges))
-        .groupBy(*building_day, "moment")
-        .agg(F.sum("change").alias("change"))
-        .withColumn("hour", clock.epoch_hour("moment"))
+        _daily_use(quarter_bursts(readings), places, by_hour=True)
+        .where(F.col("until") > hour_start)
+        .select(*building_day, "hour", F.inline(edges))
+        .where(F.col("moment") < hour_end)
     )
+    # The frame takes in all changes of a moment, so a use that ends just as another begins does not overlap it.
     in_hour = Window.partitionBy(*building_day, "hour").orderBy("moment")
-    hours = (
-        changes.withColumn("rise", F.sum("change").over(in_hour))
-        .groupBy(*building_day, "hour")
-        .agg(
-            F.sum("change").alias("change"),
-            F.max("rise").alias("rise"),
-            F.min(F.struct(-F.col("rise"), "moment"))["moment"].alias("moment"),
-        )
-    )
-    at_start = F.sum("change").over(Window.partitionBy(*building_day).orderBy("hour")) - F.col("change")
     return (
-        hours.withColumn("rooms", at_start + F.col("rise"))
+        changes.withColumn("rooms", F.sum("change").over(in_hour))
         .groupBy(*building_day)
         .agg(
             F.max("rooms").alias("peak_rooms"),
@@ -125,9 +116,9 @@ def peak_concurrent_rooms(readings: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
-def _daily_use(bursts: DataFrame, places: DataFrame) -> DataFrame:
+def _daily_use(bursts: DataFrame, places: DataFrame, by_hour: bool = False) -> DataFrame:
     """Each room's periods of use, from a visit's ``start`` to 15 minutes after its end, cut at midnight."""
-    periods = room_visits(bursts, places).withColumn("end", F.col("end") + longest_pause())
+    periods = room_visits(bursts, places, by_hour).withColumn("end", F.col("end") + longest_pause())
     days = periods.withColumn("day", F.explode(F.sequence(clock.epoch_day("start"), clock.epoch_day("end"))))
     return days.withColumns(
         {

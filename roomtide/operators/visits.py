@@ -40,10 +40,20 @@ def merge_bursts(bursts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _combine(numbered, *keys, "visit").drop("visit")
 
 
-def room_visits(bursts: DataFrame, places: DataFrame) -> DataFrame:
-    """``building_id, room_id, start, end, readings`` for the visits that a room's sensors saw together."""
-    room = ["building_id", "room_id"]
-    return merge_bursts(_combine(bursts.join(places, "device"), *room, "quarter"), room)
+def room_visits(bursts: DataFrame, places: DataFrame, by_hour: bool = False) -> DataFrame:
+    """``building_id, room_id, start, end, readings`` for the visits that a room's sensors saw together.
+
+    ``by_hour`` finds them for each epoch ``hour`` on its own, from the bursts in it or at most the longest pause before
+    it. They come partitioned by hour and building, so that comparing a building's rooms takes no further shuffle.
+    """
+    room, placed = ["building_id", "room_id"], bursts.join(places, "device")
+    if not by_hour:
+        return merge_bursts(_combine(placed, *room, "quarter"), room)
+    hours = F.sequence(clock.epoch_hour("start"), clock.epoch_hour(F.col("end") + longest_pause()))
+    # A task that both merges visits and compares them holds two sorts, so it gets half the usual rows.
+    tasks = 2 * int(bursts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hourly = placed.withColumn("hour", F.explode(hours)).repartition(tasks, "hour", "building_id")
+    return merge_bursts(hourly, ["hour", *room])
 
 
 def _combine(bursts: DataFrame, *keys: str) -> DataFrame:

@@ -145,6 +145,15 @@ def test_a_batch_of_runs_is_upserted_with_one_shuffle(spark, small_dir, tmp_path
         assert "Exchange" not in files and "Aggregate" not in files
 
 
+def test_visits_and_their_sweep_share_one_shuffle_and_nothing_is_broadcast(spark, small_dir, capsys):
+    with settings(spark, AS_IF_LARGE):
+        plan = final_plan(QUERIES["peak_concurrent_rooms"](spark, small_dir), capsys)
+    after_join = plan.split("Join")[0]
+    keys = [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange (.*)", after_join)]
+    assert keys == [["building_id", "day"], ["hour", "building_id"]]
+    assert after_join.count(" Sort ") == 3 and "Broadcast" not in plan
+
+
 def test_a_top_ten_is_cut_before_its_shuffle(spark, small_dir, capsys):
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(QUERIES["hardest_devices"](spark, small_dir), capsys))
 
